@@ -253,16 +253,33 @@ def fit_logistic(
 ) -> LinearModel:
     """Binary logistic regression without intercept by full-batch descent.
 
+    Unscaled descent with a large step is chaotic: the rounding of a floating-point sum, which
+    depends on how rows are partitioned, changes the final weights. Each gradient term is
+    therefore rounded once to ``decimal(38,18)`` and summed exactly, which makes every iteration --
+    and the fit -- independent of partitioning and row order.
+
     The training frame is persisted for the iterations (recomputed from its source if an executor
     is lost) and released afterwards; each iteration is one aggregate over it.
     """
-    data = df.select(label, col).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _iteration_frame(df.select(F.col(label).alias("label"), F.col(col).alias("features")))
     try:
+        n = data.count()
+
         def grad(w: np.ndarray) -> np.ndarray:
-            p = sigmoid(dot(F.col(col), list(w)))
-            r = p - F.col(label)
-            row = data.agg(*[F.avg(r * F.col(col).getItem(j)).alias(f"g{j}") for j in range(width)]).first()
-            return np.array([np.nan if row[f"g{j}"] is None else row[f"g{j}"] for j in range(width)], dtype=float)
+            if n == 0 or not np.all(np.isfinite(w)):
+                return np.full(width, np.nan)
+            weights = "array(" + ", ".join(repr(float(v)) for v in w) + ")"
+            z = f"aggregate(zip_with(features, {weights}, (a, b) -> a * b), 0D, (acc, x) -> acc + x)"
+            # The residual is computed once per row in a projection, then reused by every term.
+            resid = data.selectExpr(f"(1D / (1D + exp(-({z}))) - label) AS r", "features")
+            terms = [f"try_cast(r * features[{j}] AS DECIMAL(38,18))" for j in range(width)]
+            row = resid.selectExpr(
+                *[f"sum({t}) AS g{j}" for j, t in enumerate(terms)],
+                *[f"count({t}) AS c{j}" for j, t in enumerate(terms)],
+            ).first()
+            if any(row[f"c{j}"] != n for j in range(width)):
+                return np.full(width, np.nan)
+            return np.array([float(row[f"g{j}"]) / n for j in range(width)], dtype=float)
 
         w, ran = descend(grad, np.zeros(width), iterations, step, reg)
     finally:
@@ -270,5 +287,16 @@ def fit_logistic(
     return LinearModel(w, None, ran, step, reg, iterations)
 
 
+def _iteration_frame(df: DataFrame) -> DataFrame:
+    """The input of an iterative fit, with its lineage cut.
+
+    Checkpointed to the shared checkpoint folder when one is configured (durable if executors are
+    lost, and every iteration then plans against a plain scan); otherwise persisted.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def predict_logistic_score(model: LinearModel, features: Column) -> Column:
     return sigmoid(dot(features, list(model.weights)))
