@@ -22,14 +22,15 @@ def project_positions(features: Column, positions: Sequence[int]) -> Column:
 
 
 def densify(indices: Column, values: Column, width: int) -> Column:
-    """Sparse (0-based ``indices``, ``values``) to a dense array of ``width`` with 0.0 elsewhere."""
+    """Sparse (0-based ``indices``, ``values``) to a dense array of ``width`` with 0.0 elsewhere.
+
+    One fixed-position lookup per element, no lambda function, so the expression is generated
+    code. Callers that reuse the result should select it into a column first.
+    """
     if width <= 0:
         return F.array().cast("array<double>")
     as_map = F.map_from_arrays(indices, values)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda j: F.coalesce(F.try_element_at(as_map, j), F.lit(0.0)),
-    )
+    return F.array(*[F.coalesce(F.try_element_at(as_map, F.lit(j)), F.lit(0.0)) for j in range(width)])
 
 
 def scale_array(features: Column, scale: Sequence[float | None], shift: Sequence[float | None] | None = None) -> Column:

@@ -73,7 +73,8 @@ def _partition_grams(width: int, label: str, col: str, key: str | None):
                 z[:, width + 1] = part[label].to_numpy(dtype=float)
                 prod = z.T @ z
                 acc[k] = acc[k] + prod if k in acc else prod
-        yield pd.DataFrame({"key": [k for k in acc], "part": [m.ravel() for m in acc.values()]})
+        if acc:
+            yield pd.DataFrame({"key": list(acc), "part": [m.ravel().tolist() for m in acc.values()]})
 
     return run
 

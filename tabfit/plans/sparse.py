@@ -70,7 +70,10 @@ def vector_width(points: DataFrame) -> int:
 
 
 def densified(points: DataFrame, width: int) -> DataFrame:
-    return points.select("line_id", "label", densify(F.col("indices"), F.col("values"), width).alias("features"))
+    """Dense ``features`` of length ``width``; the index->value map is built once per row."""
+    staged = points.select("line_id", "label", F.map_from_arrays("indices", "values").alias("_m"))
+    feats = [F.coalesce(F.try_element_at(F.col("_m"), F.lit(j)), F.lit(0.0)) for j in range(width)]
+    return staged.select("line_id", "label", (F.array(*feats) if width else F.array().cast("array<double>")).alias("features"))
 
 
 def sparse_densified(spark: SparkSession, tables: str) -> DataFrame:

@@ -39,26 +39,32 @@ def classify_census_lines(lines: DataFrame) -> DataFrame:
     base = distinct_lines(lines.select("line_id", "split", "file_name", "line_no", "line"))
     parts = F.split(F.col("line"), ",", -1)
     staged = base.select("line_id", "split", "file_name", "line_no", "line", parts.alias("_p"))
-    numeric = {
-        name: strip_chars(F.try_element_at(F.col("_p"), F.lit(CENSUS_FIELDS.index(name) + 1)), ASCII_SPACE)
-        for name in NUMERIC_FIELDS
-    }
+    # One projection extracts every field once (numeric ones stripped), so later expressions
+    # only reference columns and nothing is re-evaluated per use.
+    fields = []
+    for i, name in enumerate(CENSUS_FIELDS):
+        raw = F.try_element_at(F.col("_p"), F.lit(i + 1))
+        fields.append((strip_chars(raw, ASCII_SPACE) if name in NUMERIC_FIELDS else raw).alias(f"_{name}"))
+    staged = staged.select(
+        "line_id", "split", "file_name", "line_no",
+        is_blank(F.col("line")).alias("_blank"), F.size("_p").alias("_n"), *fields,
+    )
     ok_numbers = None
-    for text in numeric.values():
-        ok_numbers = is_number(text) if ok_numbers is None else ok_numbers & is_number(text)
+    for name in NUMERIC_FIELDS:
+        ok = is_number(F.col(f"_{name}"))
+        ok_numbers = ok if ok_numbers is None else ok_numbers & ok
     reason = (
-        F.when(is_blank(F.col("line")), F.lit("empty"))
-        .when(F.size("_p") != len(CENSUS_FIELDS), F.lit("wrong_field_count"))
+        F.when(F.col("_blank"), F.lit("empty"))
+        .when(F.col("_n") != len(CENSUS_FIELDS), F.lit("wrong_field_count"))
         .when(~ok_numbers, F.lit("bad_number"))
     )
-    valid = reason.isNull()
+    staged = staged.select("*", reason.alias("reason"))
+    valid = F.col("reason").isNull()
     cols = []
-    for i, name in enumerate(CENSUS_FIELDS):
-        if name in numeric:
-            cols.append(F.when(valid, numeric[name].try_cast("double")).alias(name))
-        else:
-            cols.append(F.when(valid, F.try_element_at(F.col("_p"), F.lit(i + 1))).alias(name))
-    return staged.select("line_id", "split", "file_name", "line_no", reason.alias("reason"), *cols)
+    for name in CENSUS_FIELDS:
+        value = F.col(f"_{name}").try_cast("double") if name in NUMERIC_FIELDS else F.col(f"_{name}")
+        cols.append(F.when(valid, value).alias(name))
+    return staged.select("line_id", "split", "file_name", "line_no", "reason", *cols)
 
 
 def census_records(lines: DataFrame) -> DataFrame:
