@@ -214,21 +214,16 @@ def label_centroids(df: DataFrame, width: int, label: str = "label", col: str =
 
 
 def nearest_centre(df: DataFrame, names: Sequence[float], centres: np.ndarray, keep: Sequence[str], col: str = "features") -> DataFrame:
-    """Add ``nearest`` (name of the closest centre, first on ties) and ``distance`` (Euclidean)."""
-    cs = np.asarray(centres, dtype=float)
-    nm = np.asarray(names, dtype=float)
-    fields = ", ".join(f"{k} {t}" for k, t in df.select(*keep).dtypes)
+    """Add ``nearest`` (name of the closest centre, first on ties) and ``distance`` (Euclidean).
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf[col].to_numpy()) if len(pdf) else np.zeros((0, cs.shape[1]))
-            d2 = ((x[:, None, :] - cs[None, :, :]) ** 2).sum(axis=2)
-            idx = d2.argmin(axis=1)
-            out = pdf[list(keep)].copy()
-            out["nearest"] = nm[idx]
-            out["distance"] = np.sqrt(d2[np.arange(len(pdf)), idx])
-            yield out
-
-    return df.select(*keep, col).mapInPandas(run, f"{fields}, nearest double, distance double")
+    Centres are inlined as literals and the distances are plain arithmetic, so scoring stays in
+    generated JVM code; a point needs no join with the centres.
+    """
+    from tabfit.functions.vectors import argmin_index, squared_distance
+
+    cs = np.asarray(centres, dtype=float)
+    d2 = [squared_distance(F.col(col), list(c)) for c in cs]
+    staged = df.select(*keep, F.array(*d2).alias("_d2"))
+    idx, best = argmin_index([F.col("_d2").getItem(i) for i in range(len(cs))])
+    name = F.element_at(F.array(*[F.lit(float(n)) for n in names]), idx + 1)
+    return staged.select(*keep, name.alias("nearest"), F.sqrt(best).alias("distance"))
