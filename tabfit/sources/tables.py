@@ -2,8 +2,9 @@
 
 A keyed table is a folder of numbered versions (``v=000001``, ...). A merge reads the newest
 committed version, replaces or inserts rows by key (an anti-join plus union, shuffled on the
-key), and commits the result as the next version; readers always take the newest version that
-Spark committed (``_SUCCESS`` present). Older versions are left in place for readers in flight.
+key), writes the result as the next version and then records that version in a commit log;
+readers always take the newest logged version. Older versions are left in place for readers in
+flight.
 """
 
 from __future__ import annotations
@@ -29,17 +30,11 @@ def try_read(spark: SparkSession, path: str, fmt: str = "parquet", schema: str |
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers of a keyed table, ascending."""
-    marks = try_read(spark, f"{root}/v=*/_SUCCESS", "binaryFile")
-    if marks is None:
+    """Committed version numbers of a keyed table, ascending (from its commit log)."""
+    log = try_read(spark, f"{root}/commits/*", "text")
+    if log is None:
         return []
-    paths = [r["path"] for r in marks.select("path").collect()]
-    out = []
-    for p in paths:
-        part = [s for s in p.split("/") if s.startswith("v=")]
-        if part:
-            out.append(int(part[-1][2:]))
-    return sorted(set(out))
+    return sorted({int(r["value"]) for r in log.collect()})
 
 
 def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
@@ -52,7 +47,9 @@ def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
 def merge_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str) -> DataFrame:
     """Insert new keys and replace existing ones; returns the newly committed version.
 
-    ``updates`` may repeat a key only with identical rows (they are de-duplicated first).
+    ``updates`` may repeat a key only with identical rows (they are de-duplicated first). The new
+    version is written completely before its number is appended to the commit log, so a failed
+    merge leaves the previous version current.
     """
     updates = updates.dropDuplicates([key])
     current = read_keyed(spark, root)
@@ -61,4 +58,7 @@ def merge_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str) -
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{root}/v={nxt:06d}"
     merged.repartition(F.col(key)).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(str(nxt),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{root}/commits/{nxt:06d}"
+    )
     return spark.read.parquet(path)
