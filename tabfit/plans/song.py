@@ -281,3 +281,25 @@ def song_ridge_closed_form(spark: SparkSession, tables: str) -> DataFrame:
     pts = standardize_by_train(split_points(spark, tables), WIDTH)
     model = ridge_closed_form(gram(_split(pts, "train"), WIDTH), BASE_REG)
     return spark.createDataFrame(model.terms(), "term string, value double")
+
+
+# ---------------------------------------------------------------------------------------------
+# Upload quality
+
+
+def song_upload_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected lines per upload file and reason, with the file's line count and reject share.
+
+    One aggregate per (file, reason) -- at most four rows per file -- then a per-file window over
+    those few rows, so no file's lines are ever gathered in one task.
+    """
+    from pyspark.sql import Window
+
+    c = song_source.classify_song_lines(lines(spark, tables), WIDTH)
+    per = c.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("file_name"))
+    return (
+        per.withColumn("lines", total)
+        .where(F.col("reason").isNotNull())
+        .select("file_name", "reason", F.col("n").alias("rejects"), "lines", (F.col("n") / F.col("lines")).alias("share"))
+    )

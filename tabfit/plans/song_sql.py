@@ -82,7 +82,15 @@ LEFT JOIN (SELECT * FROM split_points WHERE split = 'validation') v ON true
 GROUP BY m.train_mean
 """
 
+SONG_UPLOAD_QUALITY_SQL = _CLASSIFIED + """
+SELECT file_name, reason, rejects, lines, rejects / lines AS share FROM (
+  SELECT file_name, reason, count(*) AS rejects, sum(count(*)) OVER (PARTITION BY file_name) AS lines
+  FROM c GROUP BY file_name, reason)
+WHERE reason IS NOT NULL
+"""
+
 ORACLE_SQL = {
+    "song_upload_quality": SONG_UPLOAD_QUALITY_SQL,
     "song_points": SONG_POINTS_SQL,
     "song_line_rejects": SONG_LINE_REJECTS_SQL,
     "song_width_profile": SONG_WIDTH_PROFILE_SQL,

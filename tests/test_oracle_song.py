@@ -19,6 +19,7 @@ KEYS = {
     "song_split_assignment": ["line_id"],
     "song_split_counts": ["split"],
     "song_mean_baseline_mse": ["rows"],
+    "song_upload_quality": ["file_name", "reason"],
 }
 
 
