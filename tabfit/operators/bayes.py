@@ -1,8 +1,7 @@
 """Multinomial naive Bayes with Laplace smoothing.
 
-Fitting is one grouped aggregate: per-class row counts and per-class feature sums (the feature
-array is exploded into (position, value) inside the scan stage, then partially aggregated), so
-only classes x features numbers reach the Spark driver. Scoring inlines the log-probabilities as
+Fitting is one grouped aggregate keyed by class: row counts and per-position feature sums
+(partially aggregated in every task), so only classes x features numbers reach the Spark driver. Scoring inlines the log-probabilities as
 literals: a per-row expression with no join.
 
     log_prior_c = ln((n_c + lambda) / (N + C * lambda))
@@ -38,21 +37,23 @@ class NaiveBayesModel:
 
 def fit_naive_bayes(df: DataFrame, width: int, smoothing: float = 1.0, label: str = "label", col: str = "features") -> NaiveBayesModel:
     """Fit from one aggregate pass; raises ValueError when a feature value is negative."""
-    counts = {float(r[label]): int(r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    sums = (
-        df.select(F.col(label).alias("_c"), F.posexplode(col).alias("feature", "x"))
-        .groupBy("_c", "feature")
-        .agg(F.sum("x").alias("s"), F.min("x").alias("lo"))
+    x = F.col(col)
+    rows = (
+        df.groupBy(F.col(label).alias("_c"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.sum(x.getItem(j)).alias(f"s{j}") for j in range(width)],
+            *[F.min(x.getItem(j)).alias(f"lo{j}") for j in range(width)],
+        )
         .collect()
     )
-    if any(r["lo"] is not None and r["lo"] < 0 for r in sums):
+    if any(r[f"lo{j}"] is not None and r[f"lo{j}"] < 0 for r in rows for j in range(width)):
         raise ValueError("naive Bayes needs non-negative feature values")
+    counts = {float(r["_c"]): int(r["n"]) for r in rows}
     labels = sorted(counts)
     total = sum(counts.values())
     k = len(labels)
-    s = {lab: [0.0] * width for lab in labels}
-    for r in sums:
-        s[float(r["_c"])][int(r["feature"])] = float(r["s"])
+    s = {float(r["_c"]): [float(r[f"s{j}"] or 0.0) for j in range(width)] for r in rows}
     log_prior = [math.log((counts[lab] + smoothing) / (total + k * smoothing)) for lab in labels]
     log_prob = []
     for lab in labels:
