@@ -1,7 +1,7 @@
-"""Clustering: Gaussian mixtures and k-means through ``pyspark.ml``, plus distance-based scoring.
+"""Clustering: Gaussian mixtures by distributed EM, k-means through ``pyspark.ml``, and
+distance-based scoring.
 
-The estimators are Spark's own (distributed EM and Lloyd iterations). Around them this module
-adds what the reports need: restarts over several seeds (fitted concurrently, since each fit is
+k-means is Spark's own estimator. Around it this module adds what the reports need: restarts over several seeds (fitted concurrently, since each fit is
 a sequence of small Spark jobs), exact costs of final centres, nearest-centre assignment and
 per-label centroids. Centres are model-sized (k x d numbers) and are shipped to tasks as small
 NumPy arrays; point data never leaves the executors.
@@ -15,8 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,72 +27,185 @@ from tabfit.functions.vectors import array_argmax
 # Gaussian mixture
 
 
-def fit_gmm(df: DataFrame, k: int = 5, tol: float = 1e-3, max_iter: int = 1000, seed: int = 42, col: str = "features") -> GaussianMixtureModel:
-    """EM with full covariances on an ``array<double>`` column."""
-    data = df.select(array_to_vector(F.col(col)).alias("_vec"))
-    est = GaussianMixture(featuresCol="_vec", k=k, tol=tol, maxIter=max_iter, seed=seed)
-    return est.fit(data)
+@dataclass
+class Mixture:
+    """A fitted Gaussian mixture with full covariances."""
 
+    weights: np.ndarray
+    means: np.ndarray
+    covs: np.ndarray
+    log_likelihood: float = float("nan")
+    iterations: int = 0
 
-def gmm_components(spark: SparkSession, model: GaussianMixtureModel) -> DataFrame:
-    """``component, weight, mean, covariance`` (covariance as d rows of length d)."""
-    rows = []
-    for i, (w, g) in enumerate(zip(model.weights, model.gaussians)):
-        mean = [float(v) for v in g.mean.toArray()]
-        cov = g.cov.toArray()
-        cov = (cov + cov.T) / 2.0  # exact symmetry against rounding in the packed form
-        rows.append((i, float(w), mean, [[float(v) for v in r] for r in cov]))
-    return spark.createDataFrame(
-        rows, "component int, weight double, mean array<double>, covariance array<array<double>>"
-    )
+    def _terms(self):
+        d = self.means.shape[1]
+        out = []
+        for w, mu, cov in zip(self.weights, self.means, self.covs):
+            chol = np.linalg.cholesky(cov)
+            logdet = 2.0 * float(np.sum(np.log(np.diag(chol))))
+            out.append((float(np.log(w)) if w > 0 else -np.inf, mu, chol, -0.5 * (d * np.log(2 * np.pi) + logdet)))
+        return out
 
 
-def gmm_probabilities(model: GaussianMixtureModel, df: DataFrame, col: str = "features", keep: Sequence[str] = ("line_id",)) -> DataFrame:
-    """Posterior membership probabilities per row: ``keep..., probabilities``."""
-    m = model.copy()
-    m.setFeaturesCol("_vec").setPredictionCol("_pred").setProbabilityCol("_prob")
-    scored = m.transform(df.select(*keep, array_to_vector(F.col(col)).alias("_vec")))
-    return scored.select(*keep, vector_to_array("_prob").alias("probabilities"))
 
+def _density_helpers():
+    """(log_joint, logsumexp) defined inside a function so task closures carry them by value."""
 
-def most_probable(probabilities: DataFrame, k: int) -> DataFrame:
-    """Add ``component``: the position of the largest probability (smaller index on ties)."""
-    return probabilities.withColumn("component", array_argmax(F.col("probabilities"), k))
+    def log_joint(x, terms):
+        out = np.empty((x.shape[0], len(terms)))
+        for c, (logw, mu, chol, const) in enumerate(terms):
+            y = np.linalg.solve(chol, (x - mu).T)
+            out[:, c] = logw + const - 0.5 * np.sum(y * y, axis=0)
+        return out
+
+    def logsumexp(a):
+        m = np.max(a, axis=1, keepdims=True)
+        m = np.where(np.isfinite(m), m, 0.0)
+        return (m + np.log(np.sum(np.exp(a - m), axis=1, keepdims=True)))[:, 0]
+
+    return log_joint, logsumexp
 
 
-def gaussian_mean_loglik(df: DataFrame, weights, means, covs, col: str = "features") -> float:
-    """Mean log-likelihood of the rows under a Gaussian mixture given by its parameters."""
-    w = np.asarray(weights, dtype=float)
-    mus = [np.asarray(m, dtype=float) for m in means]
-    prec, logdet = [], []
-    for c in covs:
-        c = np.asarray(c, dtype=float)
-        vals, vecs = np.linalg.eigh(c)
-        tol = 1e-12 * max(1.0, float(np.max(np.abs(vals))) if len(vals) else 1.0)
-        keep = vals > tol
-        inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T
-        prec.append(inv)
-        logdet.append((float(np.sum(np.log(vals[keep]))), int(keep.sum())))
+def _em_pass(df: DataFrame, mix: Mixture, col: str) -> tuple[float, np.ndarray, np.ndarray, np.ndarray, int]:
+    """One distributed E-step: (log-likelihood, N_c, sum_c x, sum_c x x', rows)."""
+    k, d = mix.means.shape
+    terms = mix._terms()
+    log_joint, logsumexp = _density_helpers()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, n = 0.0, 0
+        ll, n = 0.0, 0
+        nk = np.zeros(k)
+        sk = np.zeros((k, d))
+        qk = np.zeros((k, d, d))
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = np.stack(pdf[col].to_numpy())
-            comp = []
-            for wi, mu, p, (ld, r) in zip(w, mus, prec, logdet):
-                d = x - mu
-                q = np.einsum("ij,jk,ik->i", d, p, d)
-                comp.append(np.log(wi) - 0.5 * (r * np.log(2 * np.pi) + ld + q))
-            comp = np.stack(comp, axis=1)
-            mx = comp.max(axis=1, keepdims=True)
-            total += float(np.sum(mx[:, 0] + np.log(np.exp(comp - mx).sum(axis=1))))
+            lj = log_joint(x, terms)
+            lse = logsumexp(lj)
+            resp = np.exp(lj - lse[:, None])
+            ll += float(lse.sum())
             n += len(pdf)
-        yield pd.DataFrame({"ll": [total], "n": [n]})
+            nk += resp.sum(axis=0)
+            sk += resp.T @ x
+            qk += np.einsum("nc,ni,nj->cij", resp, x, x)
+        if n:
+            flat = np.concatenate([[ll, float(n)], nk, sk.ravel(), qk.ravel()])
+            yield pd.DataFrame({"part": [flat.tolist()]})
+
+    cells = (
+        df.select(col)
+        .mapInPandas(run, "part array<double>")
+        .select(F.posexplode("part").alias("cell", "v"))
+        .groupBy("cell")
+        .agg(F.sum("v").alias("v"))
+        .collect()
+    )
+    size = 2 + k + k * d + k * d * d
+    flat = np.zeros(size)
+    for r in cells:
+        flat[r["cell"]] = r["v"]
+    ll, n = flat[0], int(round(flat[1]))
+    nk = flat[2 : 2 + k]
+    sk = flat[2 + k : 2 + k + k * d].reshape(k, d)
+    qk = flat[2 + k + k * d :].reshape(k, d, d)
+    return ll, nk, sk, qk, n
+
+
+def fit_gmm(
+    df: DataFrame,
+    k: int = 5,
+    tol: float = 1e-3,
+    max_iter: int = 1000,
+    seed: int = 42,
+    col: str = "features",
+    reg_covar: float = 1e-6,
+) -> Mixture:
+    """Maximum-likelihood Gaussian mixture with full covariances, by distributed EM.
+
+    Starts from k-means|| centres (Spark's k-means, seeded), equal weights and the overall
+    covariance; each iteration is one pass in which every task folds its rows' responsibilities
+    into per-component sufficient statistics (counts, sums, sums of outer products) -- the
+    partials are summed by a grouped aggregate and only k x d x d numbers reach the Spark driver.
+    ``reg_covar`` is added to every covariance diagonal so a component that sees a constant
+    feature stays non-singular. Stops when the total log-likelihood changes by less than ``tol``.
+    """
+    data = df.select(F.col(col).alias(col)).persist()
+    try:
+        vec = data.select(array_to_vector(F.col(col)).alias("_vec"))
+        km = KMeans(featuresCol="_vec", k=k, seed=seed, initMode="k-means||", maxIter=20).fit(vec)
+        centres = np.array(km.clusterCenters(), dtype=float)
+        d = centres.shape[1]
+        one = Mixture(np.ones(1), np.zeros((1, d)), np.eye(d)[None, :, :])
+        _, nk, sk, qk, n = _em_pass(data, one, col)
+        mean = sk[0] / max(n, 1)
+        cov = qk[0] / max(n, 1) - np.outer(mean, mean) + reg_covar * np.eye(d)
+        kk = len(centres)
+        mix = Mixture(np.full(kk, 1.0 / kk), centres, np.repeat(cov[None, :, :], kk, axis=0))
+        prev = -np.inf
+        for it in range(1, max_iter + 1):
+            ll, nk, sk, qk, n = _em_pass(data, mix, col)
+            w = nk / n
+            means = np.where(nk[:, None] > 0, sk / np.maximum(nk, 1e-300)[:, None], mix.means)
+            covs = []
+            for c in range(kk):
+                if nk[c] > 0:
+                    cv = qk[c] / nk[c] - np.outer(means[c], means[c])
+                else:
+                    cv = mix.covs[c]
+                cv = (cv + cv.T) / 2.0 + reg_covar * np.eye(d)
+                covs.append(cv)
+            mix = Mixture(w, means, np.array(covs), ll, it)
+            if abs(ll - prev) < tol:
+                break
+            prev = ll
+        final_ll, *_ = _em_pass(data, mix, col)
+        mix.log_likelihood = final_ll
+        return mix
+    finally:
+        data.unpersist()
+
+
+def gmm_components(spark: SparkSession, model: Mixture) -> DataFrame:
+    """``component, weight, mean, covariance`` (covariance as d rows of length d)."""
+    rows = []
+    for i, (w, mu, cov) in enumerate(zip(model.weights, model.means, model.covs)):
+        rows.append((i, float(w), [float(v) for v in mu], [[float(v) for v in r] for r in cov]))
+    return spark.createDataFrame(
+        rows, "component int, weight double, mean array<double>, covariance array<array<double>>"
+    )
+
+
+def gmm_probabilities(model: Mixture, df: DataFrame, col: str = "features", keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Posterior membership probabilities per row: ``keep..., probabilities`` (vectorised per batch)."""
+    terms = model._terms()
+    log_joint, logsumexp = _density_helpers()
+    fields = ", ".join(f"{c} {t}" for c, t in df.select(*keep).dtypes)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf[col].to_numpy())
+            lj = log_joint(x, terms)
+            resp = np.exp(lj - logsumexp(lj)[:, None])
+            resp = resp / resp.sum(axis=1, keepdims=True)
+            out = pdf[list(keep)].copy()
+            out["probabilities"] = [r.tolist() for r in resp]
+            yield out
+
+    return df.select(*keep, col).mapInPandas(run, f"{fields}, probabilities array<double>")
+
+
+def most_probable(probabilities: DataFrame, k: int) -> DataFrame:
+    """Add ``component``: the position of the largest probability (smaller index on ties)."""
+    return probabilities.withColumn("component", array_argmax(F.col("probabilities"), k))
+
 
-    row = df.select(col).mapInPandas(run, "ll double, n long").agg(F.sum("ll").alias("ll"), F.sum("n").alias("n")).first()
-    return float(row["ll"]) / row["n"] if row["n"] else float("nan")
+def mean_log_likelihood(model: Mixture, df: DataFrame, col: str = "features") -> float:
+    """Mean log-likelihood of the rows under the mixture (one pass)."""
+    ll, _, _, _, n = _em_pass(df, model, col)
+    return ll / n if n else float("nan")
 
 
 # ---------------------------------------------------------------------------------------------

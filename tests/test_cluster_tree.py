@@ -59,10 +59,25 @@ def test_gmm_invariants(spark):
     for r in comps:
         cov = np.array(r["covariance"])
         assert np.allclose(cov, cov.T) and np.linalg.eigvalsh(cov).min() >= -1e-12
+    assert sorted(r["mean"][0] for r in comps) == pytest.approx([-10.0, 10.0])
+    assert [r["covariance"][0][0] for r in comps] == pytest.approx([2 / 3, 2 / 3], abs=1e-5)
     probs = gmm_probabilities(model, df).collect()
     assert all(abs(sum(r["probabilities"]) - 1) < 1e-9 for r in probs)
 
 
+def test_gmm_beats_a_single_gaussian(spark):
+    from tabfit.operators.cluster import Mixture, mean_log_likelihood
+
+    rng = np.random.RandomState(0)
+    pts = np.vstack([rng.normal(loc=c, scale=0.5, size=(40, 3)) for c in (0.0, 4.0, 8.0)])
+    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "line_id bigint, features array<double>")
+    model = fit_gmm(df, 3, 1e-3, 200, 42)
+    single = Mixture(np.ones(1), pts.mean(axis=0)[None, :], np.cov(pts.T, bias=True)[None, :, :])
+    assert mean_log_likelihood(model, df) >= mean_log_likelihood(single, df) - 1e-6
+    sizes = sorted(int(round(n)) for n in model.weights * len(pts))
+    assert sizes == [40, 40, 40]
+
+
 def test_tree_stump(spark):
     df = spark.createDataFrame([(i, float(l), [float(x)]) for i, (x, l) in enumerate([(1, 0), (2, 0), (3, 1), (4, 1)])], "line_id bigint, label double, features array<double>")
     model = fit_tree(df, "gini", 10, 32)
