@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions.numbers import ASCII_SPACE, is_blank, is_number, strip_chars
+from tabfit.functions.plan import evaluate_once
 
 # Field names of a census record, in file order.
 CENSUS_FIELDS = [
@@ -44,11 +45,10 @@ def classify_census_lines(lines: DataFrame) -> DataFrame:
     fields = []
     for i, name in enumerate(CENSUS_FIELDS):
         raw = F.try_element_at(F.col("_p"), F.lit(i + 1))
-        fields.append((strip_chars(raw, ASCII_SPACE) if name in NUMERIC_FIELDS else raw).alias(f"_{name}"))
-    staged = staged.select(
-        "line_id", "split", "file_name", "line_no",
-        is_blank(F.col("line")).alias("_blank"), F.size("_p").alias("_n"), *fields,
-    )
+        fields.append(strip_chars(raw, ASCII_SPACE) if name in NUMERIC_FIELDS else raw)
+    cols = {"_blank": is_blank(F.col("line")), "_n": F.size("_p")}
+    cols.update({f"_{name}": f for name, f in zip(CENSUS_FIELDS, fields)})
+    staged = evaluate_once(staged, ["line_id", "split", "file_name", "line_no"], cols)
     ok_numbers = None
     for name in NUMERIC_FIELDS:
         ok = is_number(F.col(f"_{name}"))

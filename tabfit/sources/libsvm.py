@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions.numbers import ASCII_SPACE, NUMBER, all_finite, is_number, strip_chars
+from tabfit.functions.plan import evaluate_once
 
 _GAP = r"[ \t\r]+"
 _ITEM = r"[0-9]+:" + NUMBER
@@ -30,13 +31,15 @@ def classify_sparse_lines(lines: DataFrame) -> DataFrame:
     shape_ok = F.col("_t").rlike(rf"^[^ \t\r]+({_GAP}{_ITEM})*$")
     idx = F.regexp_extract_all(F.col("_t"), F.lit(r"[ \t\r]([0-9]+):"), 1).try_cast("array<int>")
     vals = F.regexp_extract_all(F.col("_t"), F.lit(r":([^ \t\r]+)"), 1).try_cast("array<double>")
-    staged = staged.select(
-        "line_id", "file_name", "line_no",
-        is_number(label_text).alias("_label_ok"),
-        label_text.try_cast("double").alias("_label"),
-        shape_ok.alias("_shape_ok"),
-        idx.alias("_idx"),
-        vals.alias("_vals"),
+    staged = evaluate_once(
+        staged, ["line_id", "file_name", "line_no"],
+        {
+            "_label_ok": is_number(label_text),
+            "_label": label_text.try_cast("double"),
+            "_shape_ok": shape_ok,
+            "_idx": idx,
+            "_vals": vals,
+        },
     )
     idx_c = F.col("_idx")
     items_ok = (

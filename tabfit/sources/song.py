@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions.numbers import SPACE_TAB_CR, delimited_numbers, is_blank
+from tabfit.functions.plan import evaluate_once
 
 DEFAULT_WIDTH = 90
 ROUND_DIGITS = 4
@@ -26,9 +27,9 @@ def classify_song_lines(lines: DataFrame, width: int = DEFAULT_WIDTH, digits: in
     zero; the label is kept as written.
     """
     numeric, values = delimited_numbers(F.col("line"), ",", SPACE_TAB_CR)
-    staged = lines.select(
-        "line_id", "file_name", "line_no",
-        is_blank(F.col("line")).alias("_blank"), numeric.alias("_num"), values.alias("_v"),
+    staged = evaluate_once(
+        lines, ["line_id", "file_name", "line_no"],
+        {"_blank": is_blank(F.col("line")), "_num": numeric, "_v": values},
     )
     reason = (
         F.when(F.col("_blank"), F.lit("empty"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions.numbers import TAB_CR, delimited_numbers, is_blank
+from tabfit.functions.plan import evaluate_once
 
 DEFAULT_WIDTH = 8
 
@@ -21,9 +22,9 @@ def classify_vector_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataF
     stripping tabs and CRs), 'wrong_width' (all numbers but not ``width`` of them).
     """
     numeric, values = delimited_numbers(F.col("line"), " ", TAB_CR)
-    staged = lines.select(
-        "line_id", "file_name", "line_no",
-        is_blank(F.col("line")).alias("_blank"), numeric.alias("_num"), values.alias("_v"),
+    staged = evaluate_once(
+        lines, ["line_id", "file_name", "line_no"],
+        {"_blank": is_blank(F.col("line")), "_num": numeric, "_v": values},
     )
     reason = (
         F.when(F.col("_blank"), F.lit("empty"))
