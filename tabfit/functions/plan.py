@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,3 +21,17 @@ def evaluate_once(df: DataFrame, keep: Sequence[str], columns: dict[str, Column]
     """
     fields = [expr.alias(name) for name, expr in columns.items()]
     return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` cached (memory, spilling to disk) while a block makes several passes over it.
+
+    Lost cached blocks are recomputed from lineage, so this only saves work; it is released when
+    the block ends.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()

@@ -48,9 +48,11 @@ _RULE = re.compile(r"^(\s*)(.*)$")
 
 def tree_rules(spark: SparkSession, model: DecisionTreeClassificationModel) -> DataFrame:
     """The learned if/else rules, one line per node: ``line_no, depth, rule``."""
-    lines = model.toDebugString.splitlines()[1:]
+    lines = [t for t in model.toDebugString.splitlines()[1:] if t.strip()]
+    indents = [len(_RULE.match(t).group(1)) for t in lines]
+    base = min(indents) if indents else 0
     rows = []
     for i, text in enumerate(lines, start=1):
         indent, rule = _RULE.match(text).groups()
-        rows.append((i, len(indent) // 1 - 1 if indent else 0, rule))
+        rows.append((i, len(indent) - base, rule))
     return spark.createDataFrame(rows, "line_no int, depth int, rule string")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabfit.functions.plan import persisted
 from tabfit.operators import stats
 from tabfit.operators.features import keyed_split, project_positions, random_split_column, scale_array
 from tabfit.operators.linear import (
@@ -263,23 +264,27 @@ def fit_standardized(pts: DataFrame, width: int) -> tuple[LinearModel, dict[str,
 
 
 def song_standardized_regression(spark: SparkSession, tables: str) -> DataFrame:
-    model, g = fit_standardized(split_points(spark, tables), WIDTH)
+    with persisted(split_points(spark, tables)) as pts:
+        model, g = fit_standardized(pts, WIDTH)
     rows = [(s, int(g[s].n), gram_mse(g[s], model)) for s in SPLITS]
     return spark.createDataFrame(rows, "split string, rows bigint, mse double")
 
 
 def song_regression_on_selected(spark: SparkSession, tables: str) -> DataFrame:
-    positions = selected_positions(spark, tables)
-    k = len(positions)
-    pts = split_points(spark, tables).withColumn("features", project_positions(F.col("features"), positions))
-    model, g = fit_standardized(pts, k)
+    with persisted(split_points(spark, tables)) as all_pts:
+        corr = stats.select_correlated(stats.label_correlations(all_pts, WIDTH), CORRELATION_THRESHOLD)
+        positions = sorted(int(r["feature"]) for r in corr.select("feature").collect())
+        k = len(positions)
+        pts = all_pts.withColumn("features", project_positions(F.col("features"), positions))
+        model, g = fit_standardized(pts, k)
     rows = [(s, k, int(g[s].n), gram_mse(g[s], model)) for s in SPLITS]
     return spark.createDataFrame(rows, "split string, features int, rows bigint, mse double")
 
 
 def song_ridge_closed_form(spark: SparkSession, tables: str) -> DataFrame:
-    pts = standardize_by_train(split_points(spark, tables), WIDTH)
-    model = ridge_closed_form(gram(_split(pts, "train"), WIDTH), BASE_REG)
+    with persisted(split_points(spark, tables)) as raw:
+        pts = standardize_by_train(raw, WIDTH)
+        model = ridge_closed_form(gram(_split(pts, "train"), WIDTH), BASE_REG)
     return spark.createDataFrame(model.terms(), "term string, value double")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.functions.plan import persisted
 from tabfit.operators import stats
 from tabfit.operators.cluster import (
     best_run,
@@ -95,10 +96,10 @@ def _moments(dense: DataFrame, d: int) -> tuple[list, list]:
 def unit_variance(spark: SparkSession, tables: str) -> tuple[DataFrame, int]:
     """Dense vectors divided by each position's sample deviation (no centring)."""
     pts = sparse_points(spark, tables)
-    d = vector_width(pts)
-    dense = densified(pts, d)
-    _, stds = _moments(dense, d)
-    return dense.withColumn("features", scale_array(F.col("features"), stds)), d
+    with persisted(pts) as cached:
+        d = vector_width(cached)
+        _, stds = _moments(densified(cached, d), d)
+    return densified(pts, d).withColumn("features", scale_array(F.col("features"), stds)), d
 
 
 def sparse_unit_variance(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,7 +125,8 @@ def sparse_label_counts(spark: SparkSession, tables: str) -> DataFrame:
 def sparse_nearest_label_centroid(spark: SparkSession, tables: str) -> DataFrame:
     """Nearest per-label mean of the unit-variance vectors, with the Euclidean distance."""
     uv, d = unit_variance(spark, tables)
-    labels, centres = label_centroids(uv, d)
+    with persisted(uv) as cached:
+        labels, centres = label_centroids(cached, d)
     if not labels:
         return spark.createDataFrame([], "line_id bigint, label double, nearest_label double, distance double")
     out = nearest_centre(uv, labels, centres, ["line_id", "label"])
