@@ -1,16 +1,15 @@
-"""Clustering: Gaussian mixtures by distributed EM, k-means through ``pyspark.ml``, and
-distance-based scoring.
+"""Clustering: Gaussian mixtures by distributed EM, batched k-means restarts, and distance-based
+scoring.
 
-k-means is Spark's own estimator. Around it this module adds what the reports need: restarts over several seeds (fitted concurrently, since each fit is
-a sequence of small Spark jobs), exact costs of final centres, nearest-centre assignment and
-per-label centroids. Centres are model-sized (k x d numbers) and are shipped to tasks as small
+k-means runs many random restarts and several k at once, one pass per Lloyd iteration for all of
+them; around it sit exact costs of final centres, nearest-centre assignment and per-label
+centroids. Centres are model-sized (k x d numbers) and are shipped to tasks as small
 NumPy arrays; point data never leaves the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -222,12 +221,6 @@ class KMeansRun:
     sum_distance: float | None = None
 
 
-def _fit_kmeans_centres(data: DataFrame, k: int, max_iter: int, seed: int) -> np.ndarray:
-    est = KMeans(featuresCol="_vec", k=k, maxIter=max_iter, initMode="random", seed=seed)
-    model = est.fit(data)
-    return np.array([c for c in model.clusterCenters()], dtype=float)
-
-
 def cluster_costs(df: DataFrame, centre_sets: Sequence[np.ndarray], col: str = "features") -> list[tuple[float, float]]:
     """(sse, sum of distances) to the nearest centre, for every centre set, in one pass.
 
@@ -260,6 +253,82 @@ def cluster_costs(df: DataFrame, centre_sets: Sequence[np.ndarray], col: str = "
     return [got.get(i, (0.0, 0.0)) for i in range(len(sets))]
 
 
+def _random_starts(data: DataFrame, key: str, col: str, seeds: Sequence[int], count: int, n: int) -> dict[int, np.ndarray]:
+    """For each seed, ``count`` distinct rows chosen uniformly at random (smallest seeded hash of the key).
+
+    A row passes a loose hash threshold first (about 20 * count rows per seed are expected to),
+    so only a small candidate set is ranked; the threshold is relaxed if too few pass.
+    """
+    frac = min(1.0, 20.0 * count / max(n, 1))
+    while True:
+        parts = []
+        for s in seeds:
+            h = F.xxhash64(F.lit(int(s)), F.col(key))
+            u = (h.cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
+            parts.append(
+                data.select(F.lit(int(s)).alias("_seed"), h.alias("_h"), F.col(col).alias("_x")).where(u < F.lit(frac))
+            )
+        cand = parts[0]
+        for p in parts[1:]:
+            cand = cand.unionByName(p)
+        from pyspark.sql import Window
+
+        rank = F.row_number().over(Window.partitionBy("_seed").orderBy("_h"))
+        rows = cand.select("_seed", "_h", "_x", rank.alias("_r")).where(F.col("_r") <= count).collect()
+        got: dict[int, list] = {int(s): [] for s in seeds}
+        for r in sorted(rows, key=lambda r: (r["_seed"], r["_r"])):
+            got[int(r["_seed"])].append(r["_x"])
+        if frac >= 1.0 or all(len(v) >= min(count, n) for v in got.values()):
+            return {s: np.array(v, dtype=float) for s, v in got.items()}
+        frac = min(1.0, frac * 10)
+
+
+def _lloyd_pass(data: DataFrame, centre_sets: Sequence[np.ndarray], col: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    """One assignment pass for many runs at once: per run, (counts, sums) per centre."""
+    sets = [np.asarray(c, dtype=float) for c in centre_sets]
+    sizes = [c.shape[0] for c in sets]
+    d = sets[0].shape[1]
+    offsets = np.cumsum([0] + [k * (d + 1) for k in sizes])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = np.zeros(offsets[-1])
+        seen = False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            seen = True
+            x = np.stack(pdf[col].to_numpy())
+            xx = np.einsum("ij,ij->i", x, x)
+            for i, c in enumerate(sets):
+                d2 = xx[:, None] - 2.0 * x @ c.T + np.einsum("ij,ij->i", c, c)[None, :]
+                near = d2.argmin(axis=1)
+                k = c.shape[0]
+                cnt = np.bincount(near, minlength=k).astype(float)
+                sums = np.zeros((k, d))
+                np.add.at(sums, near, x)
+                block = np.concatenate([cnt[:, None], sums], axis=1).ravel()
+                acc[offsets[i] : offsets[i + 1]] += block
+        if seen:
+            yield pd.DataFrame({"part": [acc.tolist()]})
+
+    cells = (
+        data.select(col)
+        .mapInPandas(run, "part array<double>")
+        .select(F.posexplode("part").alias("cell", "v"))
+        .groupBy("cell")
+        .agg(F.sum("v").alias("v"))
+        .collect()
+    )
+    flat = np.zeros(offsets[-1])
+    for r in cells:
+        flat[r["cell"]] = r["v"]
+    out = []
+    for i, k in enumerate(sizes):
+        block = flat[offsets[i] : offsets[i + 1]].reshape(k, d + 1)
+        out.append((block[:, 0], block[:, 1:]))
+    return out
+
+
 def kmeans_restarts(
     df: DataFrame,
     ks: Sequence[int],
@@ -267,23 +336,43 @@ def kmeans_restarts(
     max_iter: int = 10,
     seed: int = 42,
     col: str = "features",
-    parallelism: int = 4,
+    key: str = "line_id",
+    tol: float = 1e-4,
 ) -> list[KMeansRun]:
-    """Random-initialised k-means for every k and ``starts`` seeds (seed, seed + 1, ...).
-
-    Fits run concurrently from a thread pool (each is a chain of small Spark jobs over the same
-    persisted frame); their exact final-centre costs are then computed in one pass.
+    """Random-initialised k-means (Lloyd) for every k and ``starts`` seeds (seed, seed + 1, ...).
+
+    All runs advance together: each iteration is one pass over the data in which every task
+    assigns its rows to the nearest centre of every run and folds them into per-run, per-centre
+    counts and sums (summed by a grouped aggregate). A sweep over ten k with ten starts therefore
+    costs about a dozen passes instead of one chain of passes per fit. Start s draws its centres
+    as the rows with the smallest hash of (seed + s - 1, key); a run whose centres all move less
+    than ``tol`` stops changing; an empty cluster keeps its centre. Final costs are exact for the
+    final centres.
     """
-    data = df.select(array_to_vector(F.col(col)).alias("_vec"), F.col(col).alias(col)).persist()
+    data = df.select(F.col(key), F.col(col)).persist()
     try:
-        jobs = [(k, s) for k in ks for s in range(1, starts + 1)]
-
-        def one(job):
-            k, s = job
-            return KMeansRun(s, seed + s - 1, k, _fit_kmeans_centres(data.select("_vec"), k, max_iter, seed + s - 1))
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            runs = list(pool.map(one, jobs))
+        n = data.count()
+        seeds = [seed + s - 1 for s in range(1, starts + 1)]
+        kmax = max(ks)
+        init = _random_starts(data, key, col, seeds, kmax, n)
+        runs = []
+        for k in ks:
+            for s in range(1, starts + 1):
+                c = init[seeds[s - 1]][:k]
+                runs.append(KMeansRun(s, seeds[s - 1], k, np.array(c, dtype=float)))
+        active = [len(r.centres) > 0 for r in runs]
+        for _ in range(max_iter):
+            idx = [i for i, a in enumerate(active) if a]
+            if not idx:
+                break
+            stats_ = _lloyd_pass(data.select(col), [runs[i].centres for i in idx], col)
+            for i, (cnt, sums) in zip(idx, stats_):
+                old = runs[i].centres
+                new = np.where(cnt[:, None] > 0, sums / np.maximum(cnt, 1.0)[:, None], old)
+                moved = np.sqrt(((new - old) ** 2).sum(axis=1)).max() if len(old) else 0.0
+                runs[i].centres = new
+                if moved <= tol:
+                    active[i] = False
         costs = cluster_costs(data.select(col), [r.centres for r in runs], col)
     finally:
         data.unpersist()

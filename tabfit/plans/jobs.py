@@ -7,6 +7,7 @@ reports from that copy. Output folders default to a fresh folder below ``spark.c
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import numpy as np
@@ -278,7 +279,8 @@ def census_score_upsert(spark: SparkSession, tables: str, table: str | None = No
     the same input folder, so repeated runs update it in place.
     """
     lines = read_table(spark, tables, CENSUS_LINES)
-    table = table or f"{checkpoint_root(spark)}/census_predictions/{abs(hash(tables.rstrip('/'))) % 10**12:012d}"
+    digest = hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:16]
+    table = table or f"{checkpoint_root(spark)}/census_predictions/{digest}"
     classified = census_source.classify_census_lines(lines)
     records = classified.where(F.col("reason").isNull())
     enc = encode_census(records.select(*census_source.RECORD_COLUMNS)).join(

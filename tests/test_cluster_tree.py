@@ -32,8 +32,8 @@ def test_cluster_costs(square):
 
 
 def test_kmeans_restarts_find_the_best(square):
-    runs = kmeans_restarts(square, [2], starts=4, max_iter=10, seed=42, parallelism=2)
-    assert len(runs) == 4
+    runs = kmeans_restarts(square, [2], starts=6, max_iter=10, seed=42)
+    assert len(runs) == 6
     best = best_run(runs)
     assert best.sse == pytest.approx(16.0)
     assert ordered_centres(best.centres) == [[0.0, 2.0], [20.0, 2.0]]
