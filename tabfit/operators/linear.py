@@ -18,6 +18,7 @@ takes one aggregate pass per iteration over a persisted frame, with the weights
 
 from __future__ import annotations
 
+import decimal
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -256,15 +257,23 @@ def fit_logistic(
 
     Unscaled descent with a large step is chaotic: the rounding of a floating-point sum, which
     depends on how rows are partitioned, changes the final weights. Each gradient term is
-    therefore rounded once to ``decimal(38,18)`` and summed exactly, which makes every iteration --
-    and the fit -- independent of partitioning and row order.
+    therefore rounded once to 18 decimals and summed exactly, which makes every iteration -- and
+    the fit -- independent of partitioning and row order.
 
     The training frame is persisted for the iterations (recomputed from its source if an executor
     is lost) and released afterwards; each iteration is one aggregate over it.
     """
-    data = _iteration_frame(df.select(F.col(label).alias("label"), F.col(col).alias("features")))
+    # Identical (label, features) rows contribute identical terms, so they are collapsed to one row
+    # with a count before iterating: every pass then scans distinct rows only, and because each
+    # term is rounded the same way and summed exactly, the gradient is unchanged bit for bit.
+    distinct = (
+        df.select(F.col(label).alias("label"), F.col(col).alias("features"))
+        .groupBy("label", "features")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    data = _iteration_frame(distinct)
     try:
-        n = data.count()
+        n = int(data.agg(F.sum("cnt")).first()[0] or 0)
 
         def grad(w: np.ndarray) -> np.ndarray:
             if n == 0 or not np.all(np.isfinite(w)):
@@ -272,15 +281,28 @@ def fit_logistic(
             weights = "array(" + ", ".join(repr(float(v)) for v in w) + ")"
             z = f"aggregate(zip_with(features, {weights}, (a, b) -> a * b), 0D, (acc, x) -> acc + x)"
             # The residual is computed once per row in a projection, then reused by every term.
-            resid = data.selectExpr(f"(1D / (1D + exp(-({z}))) - label) AS r", "features")
-            terms = [f"try_cast(r * features[{j}] AS DECIMAL(38,18))" for j in range(width)]
+            # Terms are rounded to 18 decimals; the count is split into two 9-digit halves so each
+            # product fits Spark's 38-digit decimals exactly, and the halves are recombined in
+            # Python's arbitrary-precision Decimal.
+            resid = data.selectExpr(
+                f"(1D / (1D + exp(-({z}))) - label) AS r",
+                "features",
+                "cnt",
+                "CAST(cnt % 1000000000 AS DECIMAL(9,0)) AS lo",
+                "CAST(cnt DIV 1000000000 AS DECIMAL(9,0)) AS hi",
+            )
+            terms = [f"try_cast(r * features[{j}] AS DECIMAL(28,18))" for j in range(width)]
             row = resid.selectExpr(
-                *[f"sum({t}) AS g{j}" for j, t in enumerate(terms)],
-                *[f"count({t}) AS c{j}" for j, t in enumerate(terms)],
+                *[f"sum({t} * lo) AS lo{j}" for j, t in enumerate(terms)],
+                *[f"sum({t} * hi) AS hi{j}" for j, t in enumerate(terms)],
+                *[f"sum(CASE WHEN {t} IS NULL THEN 0 ELSE cnt END) AS c{j}" for j, t in enumerate(terms)],
             ).first()
             if any(row[f"c{j}"] != n for j in range(width)):
                 return np.full(width, np.nan)
-            return np.array([float(row[f"g{j}"]) / n for j in range(width)], dtype=float)
+            with decimal.localcontext() as ctx:
+                ctx.prec = 80
+                sums = [row[f"lo{j}"] + row[f"hi{j}"] * decimal.Decimal(10**9) for j in range(width)]
+            return np.array([float(v) / n for v in sums], dtype=float)
 
         w, ran = descend(grad, np.zeros(width), iterations, step, reg)
     finally:

@@ -257,7 +257,7 @@ def census_tree_job(spark: SparkSession, tables: str, out: str | None = None) ->
     pred = _write(predict_tree(model, enc).select("line_id", "split", "label", "prediction"), f"{out}/predictions_all")
     _write(pred.where(F.col("split") == "test"), f"{out}/predictions")
     _write(tree_rules(spark, model), f"{out}/rules")
-    return census_plan.split_errors(pred)
+    return census_plan.split_errors(pred).select("train_rows", "test_rows", "train_error", "test_error")
 
 
 def census_logistic_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
