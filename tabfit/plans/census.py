@@ -288,3 +288,26 @@ def census_majority_baseline_from(enc: DataFrame) -> DataFrame:
         F.when(F.col("train_pos") * 2 >= F.col("train_rows"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("majority_label"),
         "test_rows",
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Profiles
+
+
+def census_feature_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per split and numeric field: records, mean and sample deviation -- a quick drift check.
+
+    The six numeric fields are unpivoted inside the scan stage and aggregated per (split, field),
+    so one pass with a partial aggregate serves every field.
+    """
+    recs = census_records(spark, tables)
+    fields = census_source.NUMERIC_FIELDS
+    long = recs.select(
+        "split",
+        F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("x")) for f in fields])),
+    )
+    return long.groupBy("split", "field").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("std"),
+    )

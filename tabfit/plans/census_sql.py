@@ -117,7 +117,13 @@ FROM nb_pred
 CENSUS_NAIVE_BAYES_CONFUSION_SQL = _CLASSIFIED + "SELECT label, prediction, count(*) AS rows FROM nb_pred GROUP BY label, prediction"
 CENSUS_MISCLASSIFIED_SQL = _CLASSIFIED + "SELECT line_id, label, prediction FROM nb_pred WHERE label <> prediction"
 
+CENSUS_FEATURE_PROFILE_SQL = _CLASSIFIED + " UNION ALL ".join(
+    f"SELECT split, '{n}' AS field, count(*) AS records, avg({n}) AS mean, stddev_samp({n}) AS std FROM records GROUP BY split"
+    for n in _NUMERIC
+)
+
 ORACLE_SQL = {
+    "census_feature_profile": CENSUS_FEATURE_PROFILE_SQL,
     "census_records": CENSUS_RECORDS_SQL,
     "census_line_rejects": CENSUS_LINE_REJECTS_SQL,
     "census_encoded": CENSUS_ENCODED_SQL,

@@ -51,6 +51,17 @@ SPARSE_FEATURE_MOMENTS_SQL = _SPARSE + """
 SELECT CAST(feature AS INTEGER) AS feature, avg(x) AS mean, stddev_samp(x) AS std FROM dense GROUP BY feature
 """
 
+SPARSE_UPLOAD_QUALITY_SQL = _SPARSE + """
+, judged AS (
+  SELECT l.file_name, CASE WHEN j.line_id IS NULL THEN 'skipped' ELSE j.reason END AS reason
+  FROM sparse_lines l LEFT JOIN j ON l.line_id = j.line_id
+)
+SELECT file_name, reason, rejects, lines, rejects / lines AS share FROM (
+  SELECT file_name, reason, count(*) AS rejects, sum(count(*)) OVER (PARTITION BY file_name) AS lines
+  FROM judged GROUP BY file_name, reason)
+WHERE reason IS NOT NULL
+"""
+
 _VECTORS = rf"""
 WITH s AS (
   SELECT line_id, line IS NULL OR regexp_full_match(line, '\s*') AS blank,
@@ -78,6 +89,7 @@ GROUP BY feature
 """
 
 ORACLE_SQL = {
+    "sparse_upload_quality": SPARSE_UPLOAD_QUALITY_SQL,
     "sparse_points": SPARSE_POINTS_SQL,
     "sparse_line_rejects": SPARSE_LINE_REJECTS_SQL,
     "sparse_label_counts": SPARSE_LABEL_COUNTS_SQL,

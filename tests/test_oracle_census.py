@@ -21,6 +21,7 @@ KEYS = {
     "census_naive_bayes_accuracy": ["rows"],
     "census_naive_bayes_confusion": ["label", "prediction"],
     "census_misclassified": ["line_id"],
+    "census_feature_profile": ["split", "field"],
 }
 
 

@@ -13,6 +13,7 @@ KEYS = {
     "sparse_label_counts": (sparse, ["label"]),
     "sparse_width_profile": (sparse, ["points"]),
     "sparse_feature_moments": (sparse, ["feature"]),
+    "sparse_upload_quality": (sparse, ["file_name", "reason"]),
     "dense_vectors": (vectors, ["line_id"]),
     "vector_line_rejects": (vectors, ["line_id"]),
     "vector_feature_moments": (vectors, ["feature"]),
