@@ -11,6 +11,8 @@ per-field lambda functions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def delimited_numbers(line: Column, sep: str, pad: str) -> tuple[Column, Column]
     split is the same as stripping each field.
     """
     pad_cls = char_class(pad)
-    sep_re = sep if sep != " " else " "
+    sep_re = re.escape(sep)
     field = f"{pad_cls}*{NUMBER}{pad_cls}*"
     shape_ok = line.rlike(f"^{field}({sep_re}{field})*$")
     values = F.split(F.regexp_replace(line, f"{pad_cls}+", ""), sep_re, -1).try_cast("array<double>")

@@ -12,10 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def lit_array(values: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
-
-
 def dot(features: Column, weights: Sequence[float]) -> Column:
     """sum_j features[j] * weights[j], as a plain codegen-friendly arithmetic expression."""
     if len(weights) == 0:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import decimal
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -230,16 +230,6 @@ def squared_error(label: Column, prediction: Column) -> Column:
     return finite_or_null(F.pow(label - prediction, 2))
 
 
-def mse_columns(label: Column, predictions: Sequence[Column], prefix: str = "mse") -> list[Column]:
-    """One MSE aggregate per prediction column; null when any row's error is null or the mean is not finite."""
-    out = []
-    for i, p in enumerate(predictions):
-        se = squared_error(label, p)
-        mse = F.when(F.count(se) == F.count(F.lit(1)), finite_or_null(F.avg(se)))
-        out.append(mse.alias(f"{prefix}{i}"))
-    return out
-
-
 def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 

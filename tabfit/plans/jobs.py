@@ -31,7 +31,7 @@ from tabfit.sources import census as census_source
 from tabfit.sources import libsvm
 from tabfit.sources import song as song_source
 from tabfit.sources.landing import CENSUS_LINES, SONG_LINES, SPARSE_LINES, read_table
-from tabfit.sources.tables import merge_by_key, read_keyed, try_read
+from tabfit.sources.tables import merge_by_key, try_read
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,6 @@ import numpy as np
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabfit.functions.plan import persisted
 from tabfit.operators import stats

@@ -7,7 +7,6 @@ import time
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tabfit.plans import census, jobs
 from tabfit.plans import song as song_plan
