@@ -29,6 +29,7 @@ TREE_BINS = 32
 
 
 def lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The census_lines landing table."""
     return read_table(spark, tables, CENSUS_LINES)
 
 
@@ -53,10 +54,12 @@ def census_encoded_trimmed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def census_split_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Records per split plus an "all" row."""
     return stats.counts_with_total(census_records(spark, tables), "split", "records")
 
 
 def census_label_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Encoded records per split and label."""
     return census_encoded(spark, tables).groupBy("split", "label").agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -115,6 +118,7 @@ def _split(df: DataFrame, name: str) -> DataFrame:
 
 
 def fit_nb(enc: DataFrame) -> NaiveBayesModel:
+    """Naive Bayes (smoothing 1) on the encoded train records."""
     return fit_naive_bayes(_split(enc, "train"), WIDTH, NB_SMOOTHING)
 
 
@@ -124,21 +128,25 @@ def census_naive_bayes_fit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def nb_predictions(enc: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """Test records scored by a naive Bayes model."""
     return _split(enc, "test").select(
         "line_id", "label", predict_naive_bayes(model, F.col("features")).alias("prediction")
     )
 
 
 def census_naive_bayes_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted income label of each test record (naive Bayes)."""
     enc = census_encoded(spark, tables)
     return nb_predictions(enc, fit_nb(enc))
 
 
 def census_naive_bayes_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of test records naive Bayes predicts correctly."""
     return accuracy(census_naive_bayes_predictions(spark, tables))
 
 
 def census_naive_bayes_confusion(spark: SparkSession, tables: str) -> DataFrame:
+    """Naive Bayes test predictions per (label, prediction) cell."""
     return confusion_counts(census_naive_bayes_predictions(spark, tables))
 
 
@@ -154,10 +162,12 @@ def classification_residuals(pred: DataFrame) -> DataFrame:
 
 
 def census_naive_bayes_residuals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per test record: actual, predicted, 0/1 squared error and its min-max scaling."""
     return classification_residuals(census_naive_bayes_predictions(spark, tables))
 
 
 def census_misclassified(spark: SparkSession, tables: str) -> DataFrame:
+    """Test records naive Bayes gets wrong."""
     return census_naive_bayes_predictions(spark, tables).where(F.col("label") != F.col("prediction"))
 
 
@@ -166,16 +176,19 @@ def census_misclassified(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fit_lr(enc: DataFrame) -> LinearModel:
+    """Logistic descent (100 iterations, step 1, L2 0.01, no intercept) on the encoded train records."""
     return fit_logistic(_split(enc, "train"), WIDTH, LOGISTIC_ITERATIONS, LOGISTIC_STEP, LOGISTIC_REG)
 
 
 def census_logistic_fit(spark: SparkSession, tables: str) -> DataFrame:
+    """Logistic weights per feature position, with the number of updates made."""
     model = fit_lr(census_encoded(spark, tables))
     rows = [(j, float(w), int(model.iterations_run)) for j, w in enumerate(model.weights)]
     return spark.createDataFrame(rows, "feature int, weight double, iterations_run int")
 
 
 def lr_predictions(enc: DataFrame, model: LinearModel) -> DataFrame:
+    """Test records with the logistic score and a 0.5-threshold prediction."""
     score = predict_logistic_score(model, F.col("features"))
     return _split(enc, "test").select(
         "line_id",
@@ -185,15 +198,18 @@ def lr_predictions(enc: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def census_logistic_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Logistic score and predicted label of each test record."""
     enc = census_encoded(spark, tables)
     return lr_predictions(enc, fit_lr(enc))
 
 
 def census_logistic_test_error(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of test records the logistic model gets wrong."""
     return error_rate(census_logistic_predictions(spark, tables), "test_error")
 
 
 def census_logistic_confusion(spark: SparkSession, tables: str) -> DataFrame:
+    """Logistic test predictions per (label, prediction) cell."""
     return confusion_counts(census_logistic_predictions(spark, tables))
 
 
@@ -202,11 +218,13 @@ def census_logistic_confusion(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tree_predictions(enc: DataFrame):
+    """The fitted depth-10 gini tree and its predictions for every encoded record."""
     model = fit_tree(_split(enc, "train"), "gini", TREE_DEPTH, TREE_BINS)
     return model, predict_tree(model, enc).select("line_id", "split", "label", "prediction")
 
 
 def census_tree_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Decision-tree prediction for every encoded record of both splits."""
     return tree_predictions(census_encoded(spark, tables))[1]
 
 
@@ -228,6 +246,7 @@ def split_errors(pred: DataFrame) -> DataFrame:
 
 
 def census_tree_test_error(spark: SparkSession, tables: str) -> DataFrame:
+    """Decision-tree error on the train and test splits."""
     return split_errors(census_tree_predictions(spark, tables))
 
 
@@ -276,6 +295,7 @@ def census_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def census_majority_baseline_from(enc: DataFrame) -> DataFrame:
+    """Majority train label and the test row count, from encoded records."""
     is_train = F.col("split") == "train"
     is_test = F.col("split") == "test"
     pos = F.col("label") == 1.0

@@ -239,6 +239,7 @@ def _split_counts(enc: DataFrame) -> tuple[int, int]:
 
 
 def census_naive_bayes_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Encode, fit naive Bayes, score the test split; writes rejects, predictions, confusion and residuals."""
     out = out or fresh_path(spark, "census_naive_bayes")
     enc = _census_encoded(spark, read_table(spark, tables, CENSUS_LINES), out)
     model = fit_naive_bayes(enc.where(F.col("split") == "train"), census_plan.WIDTH, census_plan.NB_SMOOTHING)
@@ -251,6 +252,7 @@ def census_naive_bayes_job(spark: SparkSession, tables: str, out: str | None = N
 
 
 def census_tree_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Encode, fit the depth-10 gini tree, score both splits; writes rejects, test predictions and the rules."""
     out = out or fresh_path(spark, "census_tree")
     enc = _census_encoded(spark, read_table(spark, tables, CENSUS_LINES), out)
     model = fit_tree(enc.where(F.col("split") == "train"), "gini", census_plan.TREE_DEPTH, census_plan.TREE_BINS)
@@ -261,6 +263,7 @@ def census_tree_job(spark: SparkSession, tables: str, out: str | None = None) ->
 
 
 def census_logistic_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Encode, fit logistic descent, score the test split; writes rejects, weights and predictions."""
     out = out or fresh_path(spark, "census_logistic")
     enc = _census_encoded(spark, read_table(spark, tables, CENSUS_LINES), out)
     model = census_plan.fit_lr(enc)
@@ -298,6 +301,7 @@ def census_score_upsert(spark: SparkSession, tables: str, table: str | None = No
 
 
 def sparse_clustering_job(spark: SparkSession, tables: str, k: int = sparse_plan.GMM_K, out: str | None = None) -> DataFrame:
+    """Parse, scale to unit variance and fit the mixture; writes rejects, moments and cluster sizes."""
     out = out or fresh_path(spark, "sparse_clustering")
     lines = read_table(spark, tables, SPARSE_LINES)
     classified = _write(libsvm.classify_sparse_lines(lines), f"{out}/classified")

@@ -48,6 +48,7 @@ SWEEP_ITERATIONS = (5, 500)
 
 
 def lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The song_lines landing table."""
     return read_table(spark, tables, SONG_LINES)
 
 
@@ -97,10 +98,12 @@ def split_points(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def song_split_assignment(spark: SparkSession, tables: str) -> DataFrame:
+    """Each valid point's split (train / validation / test) by a keyed hash of its line_id."""
     return split_points(spark, tables).select("line_id", "split")
 
 
 def song_split_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Points per split plus an "all" row, from one rollup."""
     return stats.counts_with_total(split_points(spark, tables), "split", "points")
 
 
@@ -116,6 +119,7 @@ def selected_positions(spark: SparkSession, tables: str) -> list[int]:
 
 
 def song_selected_projection(spark: SparkSession, tables: str) -> DataFrame:
+    """Each point with only its year-correlated feature positions, in ascending order."""
     positions = selected_positions(spark, tables)
     return song_points(spark, tables).select(
         "line_id", "label", project_positions(F.col("features"), positions).alias("features")
@@ -145,6 +149,7 @@ def coefficients_frame(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 
 def fit_base_model(spark: SparkSession, tables: str, iterations: int = BASE_ITERATIONS) -> LinearModel:
+    """The unscaled descent fit on the train split (step 1.0, L2 0.1)."""
     train = gram(_split(split_points(spark, tables), "train"), WIDTH)
     return fit_linear_from_gram(train, iterations, BASE_STEP, BASE_REG)
 
@@ -155,6 +160,7 @@ def song_linear_fit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scored(df: DataFrame, model: LinearModel) -> DataFrame:
+    """``line_id, label, prediction, squared_error`` of a linear model (nulls where not finite)."""
     pred = predict_linear(model, F.col("features"))
     return df.select(
         "line_id", "label", pred.alias("prediction")
@@ -162,6 +168,7 @@ def scored(df: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def song_linear_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Validation points scored by the base model, with squared errors."""
     model = fit_base_model(spark, tables)
     return scored(_split(split_points(spark, tables), "validation"), model)
 
@@ -192,6 +199,7 @@ def song_mean_baseline_mse(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tuning(spark: SparkSession, tables: str, iterations: int = BASE_ITERATIONS) -> tuple[dict[str, Gram], DataFrame, list[Candidate]]:
+    """Split Gram summaries, the split points and the four tuning candidates (one marked chosen)."""
     pts = split_points(spark, tables)
     g = split_grams(pts, WIDTH)
     cands = tune_regularization(g["train"], g["validation"], iterations, BASE_REG, TUNING_REGS, BASE_STEP, BASE_ITERATIONS)
@@ -212,10 +220,12 @@ def song_reg_tuning(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def chosen(cands: list[Candidate]) -> Candidate:
+    """The candidate marked chosen."""
     return next(c for c in cands if c.chosen)
 
 
 def song_step_iteration_sweep(spark: SparkSession, tables: str) -> DataFrame:
+    """Validation MSE for each (step, iterations) pair at the chosen penalty."""
     g, _, cands = tuning(spark, tables)
     sweep = sweep_step_iterations(g["train"], g["validation"], chosen(cands).model.reg, SWEEP_STEPS, SWEEP_ITERATIONS)
     rows = [(c.model.step, c.model.iterations, c.model.iterations_run, c.mse) for c in sweep]
@@ -223,6 +233,7 @@ def song_step_iteration_sweep(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def residual_table(df: DataFrame, model: LinearModel) -> DataFrame:
+    """Actual, predicted, squared and min-max scaled error per row under a model."""
     s = scored(df, model).select(
         "line_id",
         F.col("label").alias("actual"),
@@ -233,11 +244,13 @@ def residual_table(df: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def song_residual_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Validation residuals of the chosen model, scaled for plotting."""
     _, pts, cands = tuning(spark, tables)
     return residual_table(_split(pts, "validation"), chosen(cands).model)
 
 
 def song_test_mse(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out test MSE of the chosen model."""
     g, _, cands = tuning(spark, tables)
     test = g["test"]
     return spark.createDataFrame([(int(test.n), gram_mse(test, chosen(cands).model))], "rows bigint, mse double")
@@ -263,6 +276,7 @@ def fit_standardized(pts: DataFrame, width: int) -> tuple[LinearModel, dict[str,
 
 
 def song_standardized_regression(spark: SparkSession, tables: str) -> DataFrame:
+    """Fit on train-standardised features; MSE per split."""
     with persisted(split_points(spark, tables)) as pts:
         model, g = fit_standardized(pts, WIDTH)
     rows = [(s, int(g[s].n), gram_mse(g[s], model)) for s in SPLITS]
@@ -270,6 +284,7 @@ def song_standardized_regression(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def song_regression_on_selected(spark: SparkSession, tables: str) -> DataFrame:
+    """Standardised fit on the year-correlated positions only; MSE per split."""
     with persisted(split_points(spark, tables)) as all_pts:
         corr = stats.select_correlated(stats.label_correlations(all_pts, WIDTH), CORRELATION_THRESHOLD)
         positions = sorted(int(r["feature"]) for r in corr.select("feature").collect())
@@ -281,6 +296,7 @@ def song_regression_on_selected(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def song_ridge_closed_form(spark: SparkSession, tables: str) -> DataFrame:
+    """The exact L2-penalised least-squares solution on train-standardised features."""
     with persisted(split_points(spark, tables)) as raw:
         pts = standardize_by_train(raw, WIDTH)
         model = ridge_closed_form(gram(_split(pts, "train"), WIDTH), BASE_REG)

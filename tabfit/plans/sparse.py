@@ -37,6 +37,7 @@ ELBOW_KS = tuple(range(2, 21, 2))
 
 
 def lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The sparse_lines landing table."""
     return read_table(spark, tables, SPARSE_LINES)
 
 
@@ -51,6 +52,7 @@ def sparse_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def width_profile(points: DataFrame) -> DataFrame:
+    """Points, vector width and stored entries per point, from one aggregate."""
     n = F.size("indices")
     return points.agg(
         F.count(F.lit(1)).alias("points"),
@@ -62,10 +64,12 @@ def width_profile(points: DataFrame) -> DataFrame:
 
 
 def sparse_width_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Vector width and stored-entry counts over all valid points."""
     return width_profile(sparse_points(spark, tables))
 
 
 def vector_width(points: DataFrame) -> int:
+    """The common vector width (largest index + 1, 0 when no entries)."""
     return int(width_profile(points).select("width").first()[0])
 
 
@@ -77,11 +81,13 @@ def densified(points: DataFrame, width: int) -> DataFrame:
 
 
 def sparse_densified(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid points as dense vectors of the common width."""
     pts = sparse_points(spark, tables)
     return densified(pts, vector_width(pts))
 
 
 def sparse_feature_moments(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean and sample deviation per position of the densified vectors."""
     pts = sparse_points(spark, tables)
     d = vector_width(pts)
     return stats.vector_moments(densified(pts, d), d)
@@ -102,10 +108,12 @@ def unit_variance(spark: SparkSession, tables: str) -> tuple[DataFrame, int]:
 
 
 def sparse_unit_variance(spark: SparkSession, tables: str) -> DataFrame:
+    """Dense vectors scaled to unit variance per position (no centring)."""
     return unit_variance(spark, tables)[0]
 
 
 def sparse_standardized(spark: SparkSession, tables: str) -> DataFrame:
+    """Dense vectors centred and scaled per position."""
     pts = sparse_points(spark, tables)
     d = vector_width(pts)
     dense = densified(pts, d)
@@ -114,6 +122,7 @@ def sparse_standardized(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sparse_label_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid points per label."""
     return stats.value_counts(sparse_points(spark, tables), "label", "points")
 
 
@@ -133,6 +142,7 @@ def sparse_nearest_label_centroid(spark: SparkSession, tables: str) -> DataFrame
 
 
 def sparse_label_centroid_cost(spark: SparkSession, tables: str) -> DataFrame:
+    """Points, summed distance, summed squared distance and label agreement of the per-label centres."""
     near = sparse_nearest_label_centroid(spark, tables)
     return near.agg(
         F.count(F.lit(1)).alias("points"),
@@ -147,6 +157,7 @@ def sparse_label_centroid_cost(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fitted_mixture(spark: SparkSession, tables: str, k: int = GMM_K):
+    """A five-component mixture fitted to the unit-variance vectors (which stay cached)."""
     uv, d = unit_variance(spark, tables)
     uv = uv.persist()
     model = fit_gmm(uv, k, GMM_TOL, GMM_MAX_ITER, SEED)
@@ -154,6 +165,7 @@ def fitted_mixture(spark: SparkSession, tables: str, k: int = GMM_K):
 
 
 def sparse_gmm_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Weight, mean and covariance of each mixture component."""
     model, uv, _ = fitted_mixture(spark, tables)
     out = gmm_components(spark, model)
     uv.unpersist()
@@ -161,11 +173,13 @@ def sparse_gmm_components(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sparse_gmm_soft_assignments(spark: SparkSession, tables: str) -> DataFrame:
+    """Posterior component probabilities of every point."""
     model, uv, _ = fitted_mixture(spark, tables)
     return gmm_probabilities(model, uv)
 
 
 def sparse_gmm_cluster_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Points per most probable component."""
     model, uv, _ = fitted_mixture(spark, tables)
     probs = most_probable(gmm_probabilities(model, uv), GMM_K)
     return probs.groupBy("component").agg(F.count(F.lit(1)).alias("points"))
@@ -181,17 +195,20 @@ def _restarts(spark: SparkSession, tables: str, ks):
 
 
 def sparse_kmeans_centres(spark: SparkSession, tables: str) -> DataFrame:
+    """Centres of the best of ten random k-means starts (k = 5), in coordinate order."""
     best = best_run(_restarts(spark, tables, [KMEANS_K]))
     rows = [(i, c) for i, c in enumerate(ordered_centres(best.centres))]
     return spark.createDataFrame(rows, "centre int, coordinates array<double>")
 
 
 def sparse_kmeans_restart_costs(spark: SparkSession, tables: str) -> DataFrame:
+    """Final cost of each of the ten random starts."""
     runs = _restarts(spark, tables, [KMEANS_K])
     return spark.createDataFrame([(r.start, r.sse) for r in runs], "start int, cost double")
 
 
 def kmeans_elbow_sweep(spark: SparkSession, tables: str) -> DataFrame:
+    """Best-of-ten k-means costs for k = 2, 4, ..., 20."""
     runs = _restarts(spark, tables, ELBOW_KS)
     rows = []
     for k in ELBOW_KS:

@@ -12,6 +12,7 @@ WIDTH = vector_source.DEFAULT_WIDTH
 
 
 def lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The vector_lines landing table."""
     return read_table(spark, tables, VECTOR_LINES)
 
 
@@ -26,4 +27,5 @@ def vector_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def vector_feature_moments(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean and sample deviation per position of the valid vectors."""
     return stats.vector_moments(dense_vectors(spark, tables), WIDTH)
