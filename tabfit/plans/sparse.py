@@ -220,17 +220,14 @@ def kmeans_elbow_sweep(spark: SparkSession, tables: str) -> DataFrame:
 def sparse_upload_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected and skipped LIBSVM lines per upload file and reason, with the file's line count and share.
 
-    Skipped lines (null, blank, ``#`` comments) are reported with reason 'skipped'. One aggregate
-    per (file, reason) -- a handful of rows per file -- then a per-file window over those rows.
+    Skipped lines (null, blank, ``#`` comments) are reported with reason 'skipped'. One pass: the
+    classifier labels every line, one aggregate per (file, reason) -- a handful of rows per file --
+    then a per-file window over those rows.
     """
     from pyspark.sql import Window
 
-    raw = lines(spark, tables)
-    judged = raw.select("line_id", "file_name").join(
-        libsvm.classify_sparse_lines(raw).select("line_id", "reason", F.lit(True).alias("_seen")), "line_id", "left"
-    )
-    reason = F.when(F.col("_seen").isNull(), F.lit("skipped")).otherwise(F.col("reason"))
-    per = judged.groupBy("file_name", reason.alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+    judged = libsvm.classify_sparse_lines(lines(spark, tables), keep_skipped=True)
+    per = judged.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("file_name"))
     return (
         per.withColumn("lines", total)

@@ -18,21 +18,25 @@ _GAP = r"[ \t\r]+"
 _ITEM = r"[0-9]+:" + NUMBER
 
 
-def classify_sparse_lines(lines: DataFrame) -> DataFrame:
+def classify_sparse_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     """One row per non-skipped line: ``line_id, file_name, line_no, reason, label, indices, values``.
 
     reason: 'bad_label' (first item not a finite decimal), 'bad_item' (an item is not ``i:v`` with
-    an integer i >= 1 and a finite decimal v), 'unordered' (indices not strictly ascending).
+    an integer i >= 1 and a finite decimal v), 'unordered' (indices not strictly ascending). With
+    ``keep_skipped`` blank and comment lines stay too, with reason 'skipped'.
     """
     text = strip_chars(F.col("line"), ASCII_SPACE)
     staged = lines.select("line_id", "file_name", "line_no", "line", text.alias("_t"))
-    staged = staged.where(F.col("line").isNotNull() & (F.col("_t") != "") & ~F.col("_t").startswith("#"))
+    skipped = F.col("line").isNull() | (F.col("_t") == "") | F.col("_t").startswith("#")
+    staged = staged.withColumn("_skip", F.coalesce(skipped, F.lit(True)))
+    if not keep_skipped:
+        staged = staged.where(~F.col("_skip"))
     label_text = F.regexp_extract(F.col("_t"), r"^([^ \t\r]+)", 1)
     shape_ok = F.col("_t").rlike(rf"^[^ \t\r]+({_GAP}{_ITEM})*$")
     idx = F.regexp_extract_all(F.col("_t"), F.lit(r"[ \t\r]([0-9]+):"), 1).try_cast("array<int>")
     vals = F.regexp_extract_all(F.col("_t"), F.lit(r":([^ \t\r]+)"), 1).try_cast("array<double>")
     staged = evaluate_once(
-        staged, ["line_id", "file_name", "line_no"],
+        staged, ["line_id", "file_name", "line_no", "_skip"],
         {
             "_label_ok": is_number(label_text),
             "_label": label_text.try_cast("double"),
@@ -50,7 +54,8 @@ def classify_sparse_lines(lines: DataFrame) -> DataFrame:
     )
     ascending = (idx_c == F.array_sort(idx_c)) & (F.size(F.array_distinct(idx_c)) == F.size(idx_c))
     reason = (
-        F.when(~F.col("_label_ok"), F.lit("bad_label"))
+        F.when(F.col("_skip"), F.lit("skipped"))
+        .when(~F.col("_label_ok"), F.lit("bad_label"))
         .when(~items_ok, F.lit("bad_item"))
         .when(~ascending, F.lit("unordered"))
     )
