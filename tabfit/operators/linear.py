@@ -263,35 +263,39 @@ def fit_logistic(
     )
     data = _iteration_frame(distinct)
     try:
-        n = int(data.agg(F.sum("cnt")).first()[0] or 0)
+        sizes = data.agg(F.sum("cnt").alias("n"), F.max("cnt").alias("top")).first()
+        n = int(sizes["n"] or 0)
+        # Counts below 10^9 fit a 9-digit decimal, so one exact product per term suffices;
+        # larger counts are split into two 9-digit halves recombined in Python's Decimal.
+        split_count = int(sizes["top"] or 0) >= 10**9
 
         def grad(w: np.ndarray) -> np.ndarray:
             if n == 0 or not np.all(np.isfinite(w)):
                 return np.full(width, np.nan)
             weights = "array(" + ", ".join(repr(float(v)) for v in w) + ")"
             z = f"aggregate(zip_with(features, {weights}, (a, b) -> a * b), 0D, (acc, x) -> acc + x)"
-            # The residual is computed once per row in a projection, then reused by every term.
-            # Terms are rounded to 18 decimals; the count is split into two 9-digit halves so each
-            # product fits Spark's 38-digit decimals exactly, and the halves are recombined in
-            # Python's arbitrary-precision Decimal.
+            # Terms are rounded to 18 decimals and multiplied by their row count exactly.
             resid = data.selectExpr(
                 f"(1D / (1D + exp(-({z}))) - label) AS r",
                 "features",
-                "cnt",
                 "CAST(cnt % 1000000000 AS DECIMAL(9,0)) AS lo",
                 "CAST(cnt DIV 1000000000 AS DECIMAL(9,0)) AS hi",
             )
             terms = [f"try_cast(r * features[{j}] AS DECIMAL(28,18))" for j in range(width)]
-            row = resid.selectExpr(
-                *[f"sum({t} * lo) AS lo{j}" for j, t in enumerate(terms)],
-                *[f"sum({t} * hi) AS hi{j}" for j, t in enumerate(terms)],
-                *[f"sum(CASE WHEN {t} IS NULL THEN 0 ELSE cnt END) AS c{j}" for j, t in enumerate(terms)],
-            ).first()
-            if any(row[f"c{j}"] != n for j in range(width)):
+            any_null = " OR ".join(f"{t} IS NULL" for t in terms)
+            aggs = [f"sum({t} * lo) AS lo{j}" for j, t in enumerate(terms)]
+            if split_count:
+                aggs += [f"sum({t} * hi) AS hi{j}" for j, t in enumerate(terms)]
+            aggs.append(f"count_if({any_null}) AS bad")
+            row = resid.selectExpr(*aggs).first()
+            if row["bad"]:
                 return np.full(width, np.nan)
             with decimal.localcontext() as ctx:
                 ctx.prec = 80
-                sums = [row[f"lo{j}"] + row[f"hi{j}"] * decimal.Decimal(10**9) for j in range(width)]
+                sums = [
+                    row[f"lo{j}"] + (row[f"hi{j}"] * decimal.Decimal(10**9) if split_count else 0)
+                    for j in range(width)
+                ]
             return np.array([float(v) / n for v in sums], dtype=float)
 
         w, ran = descend(grad, np.zeros(width), iterations, step, reg)
