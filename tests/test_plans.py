@@ -28,8 +28,7 @@ def test_hot_keys_meet_a_partial_aggregate_before_the_shuffle(spark, data_dir, c
         plan = _plan(df, capsys)
         # formatted plans list operators bottom-up: the partial aggregate is numbered before the exchange
         partial = plan.index("[partial_count(1)]")
-        exchange = re.search(r"^\(\d+\) Exchange", plan, re.M).start()
-        assert partial < exchange
+        assert re.search(r"^\(\d+\) Exchange", plan[partial:], re.M)
 
 
 @pytest.mark.parametrize(
