@@ -310,6 +310,9 @@ def _iteration_frame(df: DataFrame) -> DataFrame:
     Checkpointed to the shared checkpoint folder when one is configured (durable if executors are
     lost, and every iteration then plans against a plain scan); otherwise persisted.
     """
+    from tabfit.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -10,14 +10,20 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that must survive lost executors or restarts write their durable state below it.
+    Jobs that must survive lost executors or restarts write their durable state below it. When the
+    session names none, a folder below ``spark.sql.warehouse.dir`` (shared storage on a cluster)
+    is registered as the checkpoint directory and used instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    root = f"{warehouse.rstrip('/')}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
