@@ -331,3 +331,21 @@ def census_feature_profile(spark: SparkSession, tables: str) -> DataFrame:
         F.avg("x").alias("mean"),
         F.stddev_samp("x").alias("std"),
     )
+
+
+def census_upload_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected census lines per upload file and reason, with the file's distinct line count and share.
+
+    Lines are counted once per line_id (reloaded copies collapse first). One aggregate per
+    (file, reason), then a per-file window over those few rows.
+    """
+    from pyspark.sql import Window
+
+    c = census_source.classify_census_lines(lines(spark, tables))
+    per = c.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("file_name"))
+    return (
+        per.withColumn("lines", total)
+        .where(F.col("reason").isNotNull())
+        .select("file_name", "reason", F.col("n").alias("rejects"), "lines", (F.col("n") / F.col("lines")).alias("share"))
+    )

@@ -122,7 +122,15 @@ CENSUS_FEATURE_PROFILE_SQL = _CLASSIFIED + " UNION ALL ".join(
     for n in _NUMERIC
 )
 
+CENSUS_UPLOAD_QUALITY_SQL = _CLASSIFIED + """
+SELECT file_name, reason, rejects, lines, rejects / lines AS share FROM (
+  SELECT file_name, reason, count(*) AS rejects, sum(count(*)) OVER (PARTITION BY file_name) AS lines
+  FROM c GROUP BY file_name, reason)
+WHERE reason IS NOT NULL
+"""
+
 ORACLE_SQL = {
+    "census_upload_quality": CENSUS_UPLOAD_QUALITY_SQL,
     "census_feature_profile": CENSUS_FEATURE_PROFILE_SQL,
     "census_records": CENSUS_RECORDS_SQL,
     "census_line_rejects": CENSUS_LINE_REJECTS_SQL,

@@ -22,6 +22,7 @@ KEYS = {
     "census_naive_bayes_confusion": ["label", "prediction"],
     "census_misclassified": ["line_id"],
     "census_feature_profile": ["split", "field"],
+    "census_upload_quality": ["file_name", "reason"],
 }
 
 
