@@ -6,7 +6,7 @@ comes from a sample: each rule's cost (seconds to evaluate it) and selectivity (
 that it rejects) give the rejections per second, and the most productive rule runs first. ``CASE
 WHEN`` then stops at the first rule that rejects.
 
-Defined results: a null text has no words. Null conditions do not reject. Repeated rows are judged
+Defined results: a null text has no words; a text without words is rejected. Null conditions do not reject. Repeated rows are judged
 alike. An empty table stays empty. Extra columns are carried along.
 """
 
@@ -26,21 +26,21 @@ SYMBOLS = r"[#*$%&|<>]+"
 Rules = dict[str, Callable[[Column], Column]]
 
 
-def _share(text: Column, pattern: str) -> Column:
+def share(text: Column, pattern: str) -> Column:
     """Share of a text's characters that match a pattern of runs."""
-    return 1 - F.length(F.regexp_replace(text, pattern, "")) / F.length(text)
+    return 1 - F.try_divide(F.length(F.regexp_replace(text, pattern, "")), F.length(text))
 
 
 def _repeated_line_share(text: Column) -> Column:
     """Share of a text's characters that stand in lines equal to an earlier line."""
     lines = F.split(text, "\n")
-    return 1 - F.length(F.array_join(F.array_distinct(lines), "\n")) / F.length(text)
+    return 1 - F.try_divide(F.length(F.array_join(F.array_distinct(lines), "\n")), F.length(text))
 
 
 #: Thresholds follow public web-text filters, widened for languages with long compound words.
 DEFAULT_RULES: Rules = {
-    "symbols": lambda text: _share(text, SYMBOLS) > 0.05,
-    "digits and marks": lambda text: _share(text, r"[!-@\[-`{-~]+") > 0.3,
+    "symbols": lambda text: share(text, SYMBOLS) > 0.05,
+    "digits and marks": lambda text: share(text, r"[!-@\[-`{-~]+") > 0.3,
     "repeated lines": lambda text: _repeated_line_share(text) > 0.3,
     "repeated words": lambda text: let(
         words(text), lambda tokens: repeated_window_words(tokens) > 0.5 * F.size(tokens)
@@ -68,7 +68,8 @@ def order_rules(docs: DataFrame, rules: Rules, text_col: str = "text", sample_ro
 def cascade(text: Column, rules: Rules, order: list[str]) -> Column:
     """True when no rule rejects the text; evaluation stops at the first that does."""
     steps = ((rules[name](text), F.lit(False)) for name in order)
-    return reduce(lambda case, step: case.when(*step), steps, F.when(text.isNull(), False)).otherwise(True)
+    empty = ~F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return reduce(lambda case, step: case.when(*step), steps, F.when(empty, False)).otherwise(True)
 
 
 def repeated_window_words(tokens: Column) -> Column:

@@ -44,7 +44,7 @@ def test_statistics_equal_a_plain_count(spark):
 
 def test_cascade_keeps_clean_rows_whatever_the_order(spark):
     clean = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)} other" for i in range(100))
-    texts = [clean, clean, clean.replace("other", "***$$$"), "line of text\n" * 50, None, "1 2 3, " * 40]
+    texts = [clean, clean, clean.replace("other", "***$$$"), "line of text\n" * 50, None, "1 2 3, " * 40, "", " \n"]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, extra string")
     assert [r.doc_id for r in quality.keep_good(docs).orderBy("doc_id").collect()] == [0, 1]
     names = list(quality.DEFAULT_RULES)
