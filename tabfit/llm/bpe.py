@@ -18,10 +18,11 @@ import hashlib
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -125,12 +126,12 @@ class Codec:
                 found += map(self.encoded.__getitem__, PIECES.findall(lower))
         return found
 
-    def encode(self, text: str | None) -> list[int]:
-        return [int(i) for word in self.encode_words(text) for i in word.split(" ")]
+    def encode(self, text: str | None) -> np.ndarray:
+        return np.array(" ".join(self.encode_words(text)).split(), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The tokens' texts, separated by blanks: this vocabulary keeps no white space."""
-        return " ".join(self.tokens[i] for i in ids)
+        return " ".join(map(self.tokens.__getitem__, ids))
 
 
 @lru_cache(maxsize=1)
@@ -152,7 +153,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text_col: str = "text") -
         own = codec(vocabulary)
         for batch in texts:
             ids = [own.encode(text) for text in batch]
-            yield pd.DataFrame({"token_ids": ids, "decoded": map(own.decode, ids)})
+            yield pd.DataFrame({"token_ids": ids, "decoded": [own.decode(i.tolist()) for i in ids]})
 
     return docs.withColumn("token_ids", encode(text_col)).withColumns(
         {"decoded": F.col("token_ids.decoded"), "token_ids": F.col("token_ids.token_ids")}

@@ -29,7 +29,7 @@ def test_ids_and_text_equal_the_library(library):
     drawn = ["".join(random.choices(chars, k=random.randint(1, 60))) for _ in range(1500)]
     for text in TEXTS + drawn:
         want = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text) == want, text[:80]
+        assert own.encode(text).tolist() == want, text[:80]
         assert own.decode(want) == library.decode(want, skip_special_tokens=False)
 
 
