@@ -9,7 +9,8 @@ smaller id, or earlier in the same one. Windows of that length are compared in t
 2. Runs with equal content are settled at once: all but the first go.
 3. Different runs with a common mark may share some windows. They are sorted by suffix: each shard of
    runs has its Burrows-Wheeler transform, and the transforms are merged by refining their interleaving
-   one symbol at a time. After ``LENGTH`` rounds, the suffixes that still lie together are equal windows.
+   by a few letters at a time. Once ``LENGTH`` letters are used, the suffixes that still lie together are
+   equal windows.
 
 Marks meet in joins and sums over all documents. Tasks receive only bitmaps of a fixed size, which say
 which marks may be worth a look; a wrong yes costs work and no result.
@@ -31,10 +32,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tabfit.llm.storage import stored
 from tabfit.llm.texts import documents
 
-#: Bytes of a repeated string and of the grams that mark it.
-LENGTH, GRAM = 100, 32
+#: Bytes of a repeated string, of the grams that mark it, and letters in one step of a merge.
+LENGTH, GRAM, STEP = 100, 32, 4
 #: Bits of a bitmap as a power of 2; bytes of runs that one task merges, on average, and in one shard.
-BITMAP_BITS, GROUP_BYTES, SHARD_BYTES = 27, 4_000_000, 500_000
+BITMAP_BITS, GROUP_BYTES, SHARD_BYTES = 27, 300_000, 100_000
 ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -104,56 +105,73 @@ def _each_text(docs: DataFrame, schema: str, rows: Callable[[int, bytes], list[n
     return docs.mapInPandas(run, schema)
 
 
-def transform(fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Burrows-Wheeler transform of several texts, each closed by a 0, and the place of each suffix.
+def letter_groups(fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix of the texts, each closed by an end: the rank of its first STEP letters, and its length.
 
-    Letters are byte values plus 1. Ranks of suffixes are doubled in length until they cover a fragment.
+    Letters are byte values plus 1, which UTF-8 keeps below 256; an end and what follows it are 0.
     """
     sizes = np.array([len(f) + 1 for f in fragments])
-    letters = np.frombuffer(b"\0".join(fragments) + b"\0", np.uint8).astype(np.int64) + 1
-    ends = np.cumsum(sizes) - 1
-    letters[ends] = 0
-    left = np.repeat(ends, sizes) - np.arange(len(letters))
-    rank, depth = letters, 1
+    letters = np.frombuffer(b"\0".join(fragments) + b"\0" * STEP, np.uint8).astype(np.uint32) + 1
+    total = sizes.sum()
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(total)
+    packed = np.zeros(total, np.uint32)
+    for i in range(STEP):
+        packed = packed << 8 | np.where(left > i + 1, letters[i : i + total], 0)
+    kinds, rank = np.unique(packed, return_inverse=True)
+    return rank.astype(np.uint16 if len(kinds) < 1 << 16 else np.uint32), left  # small numbers sort in linear time
+
+
+def transform(group: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of a shard's suffixes, and its Burrows-Wheeler transform with groups of STEP letters.
+
+    The transform has 1 + the rank of the letters before each suffix, or 0 near the start of a text.
+    Ranks of suffixes are doubled in length until they cover the longest text.
+    """
+    rank, depth = group.astype(np.int64), STEP
     while True:
-        ahead = np.zeros(len(letters), np.int64)
-        ahead[:-depth] = np.where(left[:-depth] >= depth, rank[depth:] + 1, 0)
-        key = rank * (len(letters) + 300) + ahead
+        ahead = np.zeros(len(rank), np.int64)
+        ahead[:-depth] = np.where(left[:-depth] > depth, rank[depth:] + 1, 0)
+        key = rank * (max(len(rank), 1 << 16) + 2) + ahead
         order = np.argsort(key, kind="stable")
-        new = np.empty_like(rank)
-        new[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
-        rank, depth = new, 2 * depth
-        if depth > sizes.max():
+        if (depth := 2 * depth) > left.max():
             break
-    before = np.roll(letters, 1)
-    before[ends - sizes + 1] = 0
-    return before[order].astype(np.uint16), order
+        rank = np.empty_like(rank)
+        rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
+    before = np.zeros(len(rank), np.int64)
+    before[STEP:] = np.where(left[:-STEP] > STEP, group[:-STEP].astype(np.int64) + 1, 0)
+    return order, before[order]
 
 
-def equal_windows(shards: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """For each suffix in merged order, its place in the joined shards and the number of its block.
+def equal_windows(fragments: list[bytes], shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix in merged order, its place in the joined fragments and the number of its block.
 
-    Suffixes share a block when their first LENGTH letters are equal and none of them is an end.
+    ``shard`` numbers the fragments' shards in rising order. Suffixes share a block when their first LENGTH
+    letters are equal and none of them is an end.
     """
-    parts = [transform(s) for s in shards]
-    sizes = np.array([len(b) for b, _ in parts])
-    letters = np.concatenate([b for b, _ in parts])
-    source = np.repeat(np.arange(len(parts), dtype=np.uint16), sizes)
-    ends = np.repeat(np.arange(len(parts), dtype=np.uint16), [len(s) for s in shards])
-    block = np.zeros(len(letters), np.int32)
-    seen = np.empty_like(letters)
-    for _ in range(LENGTH):
-        seen[np.argsort(source, kind="stable")] = letters
-        moved = np.argsort(seen, kind="stable")
-        source, block, sorted_letters = source[moved], block[moved], seen[moved]
-        source[: len(ends)] = ends
-        new = (np.diff(block) != 0) | (np.diff(sorted_letters) != 0)
-        new[: len(ends)] = True
+    group, left = letter_groups(fragments)
+    cuts = np.cumsum([len(f) + 1 for f in fragments])[np.flatnonzero(np.diff(shard, append=-1))]
+    parts = [transform(group[a:b], left[a:b]) for a, b in zip([0, *cuts], cuts)]
+    sizes = np.array([len(order) for order, _ in parts])
+    before = np.concatenate([b for _, b in parts])
+    before = before.astype(np.uint16 if before.max() < 1 << 16 else np.uint32)
+    shards = np.arange(len(parts), dtype=np.uint8 if len(parts) < 256 else np.uint16)
+    source = np.repeat(shards, sizes)
+    last = np.flatnonzero(left <= STEP)  # suffixes that no other one continues
+    last_source, last_group = source[last], group[last].astype(before.dtype) + 1
+    last_block = len(group) + np.arange(len(last), dtype=np.int32)
+    block, seen = np.zeros(len(group), np.int32), np.empty_like(before)
+    for _ in range(LENGTH // STEP):
+        seen[np.argsort(source, kind="stable")] = before
+        go = np.flatnonzero(seen)
+        letters = np.concatenate([last_group, seen[go]])
+        moved = np.argsort(letters, kind="stable")
+        letters = letters[moved]
+        source = np.concatenate([last_source, source[go]])[moved]
+        block = np.concatenate([last_block, block[go]])[moved]
+        new = (block[1:] != block[:-1]) | (letters[1:] != letters[:-1])
         block = np.concatenate([[0], np.cumsum(new, dtype=np.int32)]).astype(np.int32)
-    places = np.empty(len(letters), np.int64)
-    places[np.argsort(source, kind="stable")] = np.concatenate(
-        [order + shift for (_, order), shift in zip(parts, np.cumsum(sizes) - sizes)]
-    )
+    places = np.empty(len(group), np.int64)
+    places[np.argsort(source, kind="stable")] = np.concatenate([o + s for (o, _), s in zip(parts, np.cumsum(sizes) - sizes)])
     return places, block
 
 
@@ -163,7 +181,7 @@ def repeated_windows(group: pd.DataFrame) -> pd.DataFrame:
     fragments = list(group["content"])
     size = np.array([len(f) + 1 for f in fragments])
     shard = (np.cumsum(size) - size) // SHARD_BYTES
-    places, block = equal_windows([[fragments[i] for i in np.flatnonzero(shard == s)] for s in np.unique(shard)])
+    places, block = equal_windows(fragments, shard)
     owner = np.repeat(np.arange(len(fragments)), size)[places]
     offset = places - (np.cumsum(size) - size)[owner]
     real = offset < group["n"].to_numpy()[owner]
@@ -178,9 +196,8 @@ def repeated_windows(group: pd.DataFrame) -> pd.DataFrame:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Runs of ``n`` windows from ``start`` on, by doc_id, whose text also starts earlier in the corpus."""
     context = docs.sparkSession.sparkContext
-    marks = _each_text(docs, "key long", lambda i, t: [np.unique(runs(t)[2])])
-    inner = _each_text(docs, "key long", lambda i, t: [_twice(runs(t)[2])])
-    shared = marks.groupBy("key").count().where("count > 1").select("key").union(inner)
+    marks = _each_text(docs, "key long", lambda i, t: [runs(t)[2]])
+    shared = marks.groupBy("key").count().where("count > 1").select("key")
     known = context.broadcast(bitmap(shared))
 
     def candidates(doc_id: int, text: bytes) -> list[np.ndarray]:
@@ -217,12 +234,6 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return copies.select("doc_id", "start", "n").union(windows)
 
 
-def _twice(marks: np.ndarray) -> np.ndarray:
-    """Values that occur more than once."""
-    ordered = np.sort(marks)
-    return np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-
-
 def spans(ranges: np.ndarray) -> list[tuple[int, int]]:
     """Maximal runs of bytes under ranges of windows, given as rows of start and n."""
     found: list[tuple[int, int]] = []
