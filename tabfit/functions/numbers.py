@@ -17,8 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal: optional sign, digits, optional point with fraction digits, optional exponent.
-NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-NUMBER_PATTERN = "^" + NUMBER + "$"
+NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = r"\A" + NUMBER + r"\z"
 
 # Character sets used when stripping fields.
 ASCII_SPACE = " \t\r\n\x0b\x0c"  # space, tab, CR, LF, vertical tab, form feed
@@ -37,12 +37,12 @@ def char_class(chars: str) -> str:
 def strip_chars(col: Column, chars: str = ASCII_SPACE) -> Column:
     """Remove leading and trailing characters of ``chars`` (ASCII only; a no-break space stays)."""
     cls = char_class(chars)
-    return F.regexp_replace(col, f"^{cls}+|{cls}+$", "")
+    return F.regexp_replace(col, rf"\A{cls}+|{cls}+\z", "")
 
 
 def is_blank(col: Column) -> Column:
     """True for null or a value made only of white space."""
-    return col.isNull() | col.rlike(r"^\s*$")
+    return col.isNull() | col.rlike(r"\A\s*\z")
 
 
 def is_number(text: Column) -> Column:
@@ -61,7 +61,8 @@ def delimited_numbers(line: Column, sep: str, pad: str) -> tuple[Column, Column]
     pad_cls = char_class(pad)
     sep_re = re.escape(sep)
     field = f"{pad_cls}*{NUMBER}{pad_cls}*"
-    shape_ok = line.rlike(f"^{field}({sep_re}{field})*$")
+    # The possessive group never backtracks, so a line may have any number of fields.
+    shape_ok = line.rlike(rf"\A{field}(?:{sep_re}{field})*+\z")
     values = F.split(F.regexp_replace(line, f"{pad_cls}+", ""), sep_re, -1).try_cast("array<double>")
     return shape_ok & all_finite(values), values
 

@@ -36,24 +36,14 @@ def squared_distance(features: Column, centre: Sequence[float]) -> Column:
 
 def argmin_index(values: Sequence[Column]) -> tuple[Column, Column]:
     """(index of the smallest value, that value); ties go to the smaller index."""
-    best_i = F.lit(0)
-    best_v = values[0]
-    for i, v in enumerate(values[1:], start=1):
-        better = v < best_v
-        best_i = F.when(better, F.lit(i)).otherwise(best_i)
-        best_v = F.when(better, v).otherwise(best_v)
-    return best_i, best_v
+    held = F.array(*values)
+    return F.array_position(held, F.array_min(held)).cast("int") - 1, F.array_min(held)
 
 
 def argmax_index(values: Sequence[Column]) -> tuple[Column, Column]:
     """(index of the largest value, that value); ties go to the smaller index."""
-    best_i = F.lit(0)
-    best_v = values[0]
-    for i, v in enumerate(values[1:], start=1):
-        better = v > best_v
-        best_i = F.when(better, F.lit(i)).otherwise(best_i)
-        best_v = F.when(better, v).otherwise(best_v)
-    return best_i, best_v
+    held = F.array(*values)
+    return F.array_position(held, F.array_max(held)).cast("int") - 1, F.array_max(held)
 
 
 def array_argmax(arr: Column, size: int) -> Column:

@@ -18,7 +18,6 @@ takes one aggregate pass per iteration over a persisted frame, with the weights
 
 from __future__ import annotations
 
-import decimal
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -157,8 +156,12 @@ def descend(
     iterations: int,
     step: float,
     reg: float,
+    path: list[np.ndarray] | None = None,
 ) -> tuple[np.ndarray, int]:
-    """Run the shared update rule with gradient function ``grad``; returns (weights, updates made)."""
+    """Run the shared update rule with gradient function ``grad``; returns (weights, updates made).
+
+    The weights after each update are added to ``path`` if given.
+    """
     w = start.astype(float).copy()
     ran = 0
     with np.errstate(all="ignore"):
@@ -170,6 +173,8 @@ def descend(
             diff = float(np.linalg.norm(w_new - w))
             scale = max(float(np.linalg.norm(w_new)), 1.0)
             w = w_new
+            if path is not None:
+                path.append(w)
             if t > 1 and diff < STOP_TOLERANCE * scale:
                 break
     return w, ran
@@ -256,18 +261,24 @@ def fit_logistic(
     # Identical (label, features) rows contribute identical terms, so they are collapsed to one row
     # with a count before iterating: every pass then scans distinct rows only, and because each
     # term is rounded the same way and summed exactly, the gradient is unchanged bit for bit.
+    # A count is cut into parts of at most nine digits, which keeps its products exact.
+    most = 10**9 - 1
     distinct = (
         df.select(F.col(label).alias("label"), F.col(col).alias("features"))
         .groupBy("label", "features")
         .agg(F.count(F.lit(1)).alias("cnt"))
+        .selectExpr(
+            "label", "features",
+            f"explode(transform(sequence(0, (cnt - 1) DIV {most}), i -> least({most}, cnt - i * {most}))) AS cnt",
+        )
     )
     data = _iteration_frame(distinct)
     try:
-        sizes = data.agg(F.sum("cnt").alias("n"), F.max("cnt").alias("top")).first()
+        tops = [F.max(F.abs(F.get("features", F.lit(j)))).alias(f"top{j}") for j in range(width)]
+        sizes = data.agg(F.sum("cnt").alias("n"), *tops).first()
         n = int(sizes["n"] or 0)
-        # Counts below 10^9 fit a 9-digit decimal, so one exact product per term suffices;
-        # larger counts are split into two 9-digit halves recombined in Python's Decimal.
-        split_count = int(sizes["top"] or 0) >= 10**9
+        # Features beyond a million are divided by a power of two, so that their terms fit the decimals.
+        scales = [2.0 ** max(0, math.frexp((sizes[f"top{j}"] or 0.0) / 1e6)[1]) for j in range(width)]
 
         def grad(w: np.ndarray) -> np.ndarray:
             if n == 0 or not np.all(np.isfinite(w)):
@@ -278,30 +289,21 @@ def fit_logistic(
             resid = data.selectExpr(
                 f"(1D / (1D + exp(-({z}))) - label) AS r",
                 "features",
-                "CAST(cnt % 1000000000 AS DECIMAL(9,0)) AS lo",
-                "CAST(cnt DIV 1000000000 AS DECIMAL(9,0)) AS hi",
+                "CAST(cnt AS DECIMAL(9,0)) AS cnt",
             )
-            terms = [f"try_cast(r * features[{j}] AS DECIMAL(28,18))" for j in range(width)]
+            terms = [f"try_cast(r * (features[{j}] / {s!r}D) AS DECIMAL(28,18))" for j, s in enumerate(scales)]
             any_null = " OR ".join(f"{t} IS NULL" for t in terms)
-            aggs = [f"sum({t} * lo) AS lo{j}" for j, t in enumerate(terms)]
-            if split_count:
-                aggs += [f"sum({t} * hi) AS hi{j}" for j, t in enumerate(terms)]
-            aggs.append(f"count_if({any_null}) AS bad")
-            row = resid.selectExpr(*aggs).first()
+            aggs = [f"sum({t} * cnt) AS s{j}" for j, t in enumerate(terms)]
+            row = resid.selectExpr(*aggs, f"count_if({any_null}) AS bad").first()
             if row["bad"]:
                 return np.full(width, np.nan)
-            with decimal.localcontext() as ctx:
-                ctx.prec = 80
-                sums = [
-                    row[f"lo{j}"] + (row[f"hi{j}"] * decimal.Decimal(10**9) if split_count else 0)
-                    for j in range(width)
-                ]
-            return np.array([float(v) / n for v in sums], dtype=float)
-
-        w, ran = descend(grad, np.zeros(width), iterations, step, reg)
+            return np.array([float(row[f"s{j}"]) * s / n for j, s in enumerate(scales)], dtype=float)
+
+        path: list[np.ndarray] = []
+        w, ran = descend(grad, np.zeros(width), iterations, step, reg, path)
     finally:
         data.unpersist()
-    return LinearModel(w, None, ran, step, reg, iterations)
+    return LinearModel(w, None, ran, step, reg, iterations, {"path": path})
 
 
 def _iteration_frame(df: DataFrame) -> DataFrame:

@@ -30,9 +30,17 @@ def _per_position(df: DataFrame, width: int, col: str, keep: list[str], aggs: li
 def vector_moments(df: DataFrame, width: int, col: str = "features") -> DataFrame:
     """``feature, mean, std`` per position: mean and sample standard deviation (n - 1).
 
-    std is null with fewer than two rows; mean is null with none.
+    std is null with fewer than two rows; mean is null with none. A position with one value
+    throughout has that value as its mean and a deviation of exactly 0, however it is summed.
     """
-    out = _per_position(df, width, col, [], [F.avg("x").alias("mean"), F.stddev_samp("x").alias("std")])
+    same = F.min("x") == F.max("x")
+    out = _per_position(
+        df, width, col, [],
+        [
+            F.when(same, F.min("x")).otherwise(F.avg("x")).alias("mean"),
+            F.when(same & (F.count("x") > 1), 0.0).otherwise(F.stddev_samp("x")).alias("std"),
+        ],
+    )
     return out.select("feature", "mean", "std")
 
 
@@ -48,10 +56,11 @@ def label_correlations(df: DataFrame, width: int, label: str = "label", col: str
             F.covar_samp("_y", "x").alias("c"),
             F.stddev_samp("_y").alias("sy"),
             F.stddev_samp("x").alias("sx"),
+            ((F.min("x") < F.max("x")) & (F.min("_y") < F.max("_y"))).alias("varies"),
         ],
     )
     raw = F.try_divide(F.col("c"), F.col("sy") * F.col("sx"))
-    valid = (F.col("sy") > 0) & (F.col("sx") > 0)
+    valid = F.col("varies") & (F.col("sy") > 0) & (F.col("sx") > 0)
     r = F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
     return out.select("feature", r.alias("r"))
 
@@ -67,10 +76,13 @@ def value_counts(df: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def counts_with_total(df: DataFrame, key: str, name: str, total_label: str = "all") -> DataFrame:
-    """Rows per value of ``key`` plus one total row, from a single rollup pass."""
+    """Rows per value of ``key`` plus one total row, from a single rollup pass; the total may be 0."""
+    rolled = df.rollup(key).agg(F.count(F.lit(1)).alias(name), F.grouping(key).alias("_g"))
+    nothing = df.sparkSession.range(1).select(F.lit(None).cast(df.schema[key].dataType).alias(key), F.lit(0).alias(name), F.lit(1).alias("_g"))
     return (
-        df.rollup(key)
-        .agg(F.count(F.lit(1)).alias(name), F.grouping(key).alias("_g"))
+        rolled.unionByName(nothing)
+        .groupBy(key, "_g")
+        .agg(F.sum(name).alias(name))
         .select(F.when(F.col("_g") == 1, F.lit(total_label)).otherwise(F.col(key)).alias(key), name)
     )
 

@@ -7,6 +7,7 @@ Reloaded files repeat ``line_id`` with identical content, so every job works on
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,10 +182,11 @@ def fit_lr(enc: DataFrame) -> LinearModel:
 
 
 def census_logistic_fit(spark: SparkSession, tables: str) -> DataFrame:
-    """Logistic weights per feature position, with the number of updates made."""
+    """Logistic weights per feature position, the number of updates made and the weight after each."""
     model = fit_lr(census_encoded(spark, tables))
-    rows = [(j, float(w), int(model.iterations_run)) for j, w in enumerate(model.weights)]
-    return spark.createDataFrame(rows, "feature int, weight double, iterations_run int")
+    path = np.array(model.extra["path"]).T.tolist()
+    rows = [(j, float(w), int(model.iterations_run), path[j]) for j, w in enumerate(model.weights)]
+    return spark.createDataFrame(rows, "feature int, weight double, iterations_run int, path array<double>")
 
 
 def lr_predictions(enc: DataFrame, model: LinearModel) -> DataFrame:

@@ -31,8 +31,8 @@ def classify_sparse_lines(lines: DataFrame, keep_skipped: bool = False) -> DataF
     staged = staged.withColumn("_skip", F.coalesce(skipped, F.lit(True)))
     if not keep_skipped:
         staged = staged.where(~F.col("_skip"))
-    label_text = F.regexp_extract(F.col("_t"), r"^([^ \t\r]+)", 1)
-    shape_ok = F.col("_t").rlike(rf"^[^ \t\r]+({_GAP}{_ITEM})*$")
+    label_text = F.regexp_extract(F.col("_t"), r"\A([^ \t\r]+)", 1)
+    shape_ok = F.col("_t").rlike(rf"\A[^ \t\r]+(?:{_GAP}{_ITEM})*+\z")
     idx = F.regexp_extract_all(F.col("_t"), F.lit(r"[ \t\r]([0-9]+):"), 1).try_cast("array<int>")
     vals = F.regexp_extract_all(F.col("_t"), F.lit(r":([^ \t\r]+)"), 1).try_cast("array<double>")
     staged = evaluate_once(
