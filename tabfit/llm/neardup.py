@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_
     clusters = components(banded.join(buckets, "band").select(F.col("first").alias("a"), F.col("least").alias("b")))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = clusters.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(members, "doc_id")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(members.hint("merge"), "doc_id")
     sets = stored(texts.select("doc_id", "cluster", "blocks", shingles(F.col("text"), shingle_words).alias("set")), "candidates")
     confirmed = confirm(sets.dropDuplicates(["doc_id"])).select(F.col("node").alias("first"), "component")
 
