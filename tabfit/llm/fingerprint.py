@@ -58,16 +58,17 @@ class Lexicon:
             mixed = (self.hashes ^ np.uint64(k + 1)) * np.uint64(0x9E3779B97F4A7C15)
             mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
             self.held.append(mixed >> np.uint64(64 - 2 * density) == 0)
-        self.held = np.array(self.held).reshape(len(DENSITIES) * SUBSETS, len(found))
+        self.subsets = len(self.held)
+        self.held = np.ascontiguousarray(np.array(self.held).reshape(self.subsets, len(found)).T)  # a row for each word
 
     def fingerprint(self, text: str | None) -> str:
         """DIGITS hexadecimal digits for each subset; dashes where the text has no word of it."""
         text = text or ""
         known = {self.place[w] for w in set(WORD.findall(text)) & self.place.keys()}
         if not known:
-            return blake2b(text.encode("utf-8", "replace"), digest_size=DIGITS // 2).hexdigest() * len(self.held)
+            return blake2b(text.encode("utf-8", "replace"), digest_size=DIGITS // 2).hexdigest() * self.subsets
         terms = np.array(sorted(known))
-        hashes, held = self.hashes[terms], self.held[:, terms]
+        hashes, held = self.hashes[terms], self.held[terms].T
         return "".join(blake2b(hashes[own].tobytes(), digest_size=DIGITS // 2).hexdigest() if own.any() else EMPTY for own in held)
 
 
