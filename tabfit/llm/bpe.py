@@ -33,7 +33,7 @@ from tabfit.llm.texts import documents
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 WORD_END = "</w>"
 #: Encoded words that a task remembers at most.
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 
 
 def byte_letters() -> list[str]:
