@@ -351,3 +351,18 @@ def census_upload_quality(spark: SparkSession, tables: str) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("file_name", "reason", F.col("n").alias("rejects"), "lines", (F.col("n") / F.col("lines")).alias("share"))
     )
+
+
+def census_reload_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines that the loader delivered more than once, and their extra copies, per upload date.
+
+    The date is the folder before the file's name; files without a real date form one group.
+    """
+    folder = F.regexp_extract("file_name", r"(?:\A|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*\z", 1)
+    lines = read_table(spark, tables, CENSUS_LINES).select("line_id", folder.try_cast("date").alias("upload_date"))
+    return (
+        lines.groupBy("upload_date", "line_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("upload_date")
+        .agg(F.count_if(F.col("n") > 1).alias("reloaded_lines"), F.sum(F.col("n") - 1).alias("extra_copies"))
+    )
