@@ -323,3 +323,21 @@ def song_upload_quality(spark: SparkSession, tables: str) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("file_name", "reason", F.col("n").alias("rejects"), "lines", (F.col("n") / F.col("lines")).alias("share"))
     )
+
+
+def song_feature_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean of each song feature per upload month, to see whether later uploads shift the model's inputs.
+
+    The month comes from the date folder before the file's name; points without a real date form one group.
+    """
+    folder = F.regexp_extract("file_name", r"(?:\A|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*\z", 1)
+    months = spark.read.parquet(f"{tables}/song_lines.parquet").select(
+        "line_id", F.date_format(folder.try_cast("date"), "yyyy-MM").alias("upload_month")
+    )
+    return (
+        song_points(spark, tables)
+        .join(months, "line_id")
+        .select("upload_month", F.posexplode("features").alias("feature", "x"))
+        .groupBy("upload_month", "feature")
+        .agg(F.avg("x").alias("mean"))
+    )
