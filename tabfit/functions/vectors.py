@@ -1,4 +1,4 @@
-"""Array-of-double helpers: dot products with model weights, distances, argmax.
+"""Array-of-double helpers: dot products with model weights, distances, smallest values.
 
 Model weights are small (one value per feature) and are inlined as literals, so scoring needs no
 join or broadcast and the plan does not grow with the data.
@@ -38,15 +38,3 @@ def argmin_index(values: Sequence[Column]) -> tuple[Column, Column]:
     """(index of the smallest value, that value); ties go to the smaller index."""
     held = F.array(*values)
     return F.array_position(held, F.array_min(held)).cast("int") - 1, F.array_min(held)
-
-
-def argmax_index(values: Sequence[Column]) -> tuple[Column, Column]:
-    """(index of the largest value, that value); ties go to the smaller index."""
-    held = F.array(*values)
-    return F.array_position(held, F.array_max(held)).cast("int") - 1, F.array_max(held)
-
-
-def array_argmax(arr: Column, size: int) -> Column:
-    """Position of the largest element of a fixed-size array (first on ties)."""
-    idx, _ = argmax_index([arr.getItem(i) for i in range(size)])
-    return idx

@@ -1,210 +1,77 @@
-"""Clustering: Gaussian mixtures by distributed EM, batched k-means restarts, and distance-based
-scoring.
+"""Clustering: Gaussian mixtures and k-means by Spark's estimators with several starts, and
+distance-based scoring.
 
-k-means runs many random restarts and several k at once, one pass per Lloyd iteration for all of
-them; around it sit exact costs of final centres, nearest-centre assignment and per-label
-centroids. Centres are model-sized (k x d numbers) and are shipped to tasks as small
-NumPy arrays; point data never leaves the executors.
+Around the fits sit exact costs of final centres, nearest-centre assignment and per-label
+centroids. Centres are model-sized (k x d numbers) and are shipped to tasks as small NumPy arrays;
+point data never leaves the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.vectors import array_argmax
+from tabfit.functions.vectors import argmin_index, squared_distance
+
+#: Mixtures are fitted to values divided by this unit. Spark adds about 2e-16 to each density. With
+#: dozens of unit-variance features, densities lie far below that and all components would look alike.
+#: A much larger unit blows up the densities of components that are flat in some direction.
+UNIT = 3.0
+#: Random starts of a mixture, and k-means fits that run side by side.
+MIXTURE_STARTS, PARALLEL_FITS = 3, 4
 
 
 # ---------------------------------------------------------------------------------------------
 # Gaussian mixture
 
 
-@dataclass
-class Mixture:
-    """A fitted Gaussian mixture with full covariances."""
-
-    weights: np.ndarray
-    means: np.ndarray
-    covs: np.ndarray
-    log_likelihood: float = float("nan")
-    iterations: int = 0
-
-    def _terms(self):
-        d = self.means.shape[1]
-        out = []
-        for w, mu, cov in zip(self.weights, self.means, self.covs):
-            chol = np.linalg.cholesky(cov)
-            logdet = 2.0 * float(np.sum(np.log(np.diag(chol))))
-            out.append((float(np.log(w)) if w > 0 else -np.inf, mu, chol, -0.5 * (d * np.log(2 * np.pi) + logdet)))
-        return out
-
-
-
-def _density_helpers():
-    """(log_joint, logsumexp) defined inside a function so task closures carry them by value."""
-
-    def log_joint(x, terms):
-        out = np.empty((x.shape[0], len(terms)))
-        for c, (logw, mu, chol, const) in enumerate(terms):
-            y = np.linalg.solve(chol, (x - mu).T)
-            out[:, c] = logw + const - 0.5 * np.sum(y * y, axis=0)
-        return out
-
-    def logsumexp(a):
-        m = np.max(a, axis=1, keepdims=True)
-        m = np.where(np.isfinite(m), m, 0.0)
-        return (m + np.log(np.sum(np.exp(a - m), axis=1, keepdims=True)))[:, 0]
-
-    return log_joint, logsumexp
-
-
-def _em_pass(df: DataFrame, mix: Mixture, col: str) -> tuple[float, np.ndarray, np.ndarray, np.ndarray, int]:
-    """One distributed E-step: (log-likelihood, N_c, sum_c x, sum_c x x', rows)."""
-    k, d = mix.means.shape
-    terms = mix._terms()
-    log_joint, logsumexp = _density_helpers()
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ll, n = 0.0, 0
-        nk = np.zeros(k)
-        sk = np.zeros((k, d))
-        qk = np.zeros((k, d, d))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf[col].to_numpy())
-            lj = log_joint(x, terms)
-            lse = logsumexp(lj)
-            resp = np.exp(lj - lse[:, None])
-            ll += float(lse.sum())
-            n += len(pdf)
-            nk += resp.sum(axis=0)
-            sk += resp.T @ x
-            qk += np.einsum("nc,ni,nj->cij", resp, x, x)
-        if n:
-            flat = np.concatenate([[ll, float(n)], nk, sk.ravel(), qk.ravel()])
-            yield pd.DataFrame({"part": [flat.tolist()]})
-
-    cells = (
-        df.select(col)
-        .mapInPandas(run, "part array<double>")
-        .select(F.posexplode("part").alias("cell", "v"))
-        .groupBy("cell")
-        .agg(F.sum("v").alias("v"))
-        .collect()
-    )
-    size = 2 + k + k * d + k * d * d
-    flat = np.zeros(size)
-    for r in cells:
-        flat[r["cell"]] = r["v"]
-    ll, n = flat[0], int(round(flat[1]))
-    nk = flat[2 : 2 + k]
-    sk = flat[2 + k : 2 + k + k * d].reshape(k, d)
-    qk = flat[2 + k + k * d :].reshape(k, d, d)
-    return ll, nk, sk, qk, n
+def _in_units(col: str) -> Column:
+    return array_to_vector(F.transform(col, lambda x: x / UNIT)).alias("vector")
 
 
 def fit_gmm(
-    df: DataFrame,
-    k: int = 5,
-    tol: float = 1e-3,
-    max_iter: int = 1000,
-    seed: int = 42,
-    col: str = "features",
-    reg_covar: float = 1e-6,
-) -> Mixture:
-    """Maximum-likelihood Gaussian mixture with full covariances, by distributed EM.
-
-    Starts from k-means|| centres (Spark's k-means, seeded), equal weights and the overall
-    covariance; each iteration is one pass in which every task folds its rows' responsibilities
-    into per-component sufficient statistics (counts, sums, sums of outer products) -- the
-    partials are summed by a grouped aggregate and only k x d x d numbers reach the Spark driver.
-    ``reg_covar`` is added to every covariance diagonal so a component that sees a constant
-    feature stays non-singular. Stops when the total log-likelihood changes by less than ``tol``.
-    """
-    data = df.select(F.col(col).alias(col)).persist()
+    df: DataFrame, k: int = 5, tol: float = 1e-3, max_iter: int = 1000, seed: int = 42, col: str = "features"
+) -> GaussianMixtureModel:
+    """The likeliest of several Gaussian mixtures with full covariances, fitted from different seeds."""
+    data = df.select(_in_units(col)).persist()
     try:
-        vec = data.select(array_to_vector(F.col(col)).alias("_vec"))
-        km = KMeans(featuresCol="_vec", k=k, seed=seed, initMode="k-means||", maxIter=20).fit(vec)
-        centres = np.array(km.clusterCenters(), dtype=float)
-        d = centres.shape[1]
-        one = Mixture(np.ones(1), np.zeros((1, d)), np.eye(d)[None, :, :])
-        _, nk, sk, qk, n = _em_pass(data, one, col)
-        mean = sk[0] / max(n, 1)
-        cov = qk[0] / max(n, 1) - np.outer(mean, mean) + reg_covar * np.eye(d)
-        kk = len(centres)
-        mix = Mixture(np.full(kk, 1.0 / kk), centres, np.repeat(cov[None, :, :], kk, axis=0))
-        prev = -np.inf
-        for it in range(1, max_iter + 1):
-            ll, nk, sk, qk, n = _em_pass(data, mix, col)
-            w = nk / n
-            means = np.where(nk[:, None] > 0, sk / np.maximum(nk, 1e-300)[:, None], mix.means)
-            covs = []
-            for c in range(kk):
-                if nk[c] > 0:
-                    cv = qk[c] / nk[c] - np.outer(means[c], means[c])
-                else:
-                    cv = mix.covs[c]
-                cv = (cv + cv.T) / 2.0 + reg_covar * np.eye(d)
-                covs.append(cv)
-            mix = Mixture(w, means, np.array(covs), ll, it)
-            if abs(ll - prev) < tol:
-                break
-            prev = ll
-        final_ll, *_ = _em_pass(data, mix, col)
-        mix.log_likelihood = final_ll
-        return mix
+        fits = [
+            GaussianMixture(featuresCol="vector", k=k, tol=tol, maxIter=max_iter, seed=seed + i).fit(data)
+            for i in range(MIXTURE_STARTS)
+        ]
+        return max(fits, key=lambda m: m.summary.logLikelihood)
     finally:
         data.unpersist()
 
 
-def gmm_components(spark: SparkSession, model: Mixture) -> DataFrame:
+def gmm_components(spark: SparkSession, model: GaussianMixtureModel) -> DataFrame:
     """``component, weight, mean, covariance`` (covariance as d rows of length d)."""
-    rows = []
-    for i, (w, mu, cov) in enumerate(zip(model.weights, model.means, model.covs)):
-        rows.append((i, float(w), [float(v) for v in mu], [[float(v) for v in r] for r in cov]))
+    rows = [
+        (i, float(weight), (part.mean.toArray() * UNIT).tolist(), (part.cov.toArray() * UNIT**2).tolist())
+        for i, (weight, part) in enumerate(zip(model.weights, model.gaussians))
+    ]
     return spark.createDataFrame(
         rows, "component int, weight double, mean array<double>, covariance array<array<double>>"
     )
 
 
-def gmm_probabilities(model: Mixture, df: DataFrame, col: str = "features", keep: Sequence[str] = ("line_id",)) -> DataFrame:
-    """Posterior membership probabilities per row: ``keep..., probabilities`` (vectorised per batch)."""
-    terms = model._terms()
-    log_joint, logsumexp = _density_helpers()
-    fields = ", ".join(f"{c} {t}" for c, t in df.select(*keep).dtypes)
+def gmm_probabilities(model: GaussianMixtureModel, df: DataFrame, col: str = "features", keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Posterior membership probabilities per row: ``keep..., probabilities``."""
+    return model.transform(df.select(*keep, _in_units(col))).select(*keep, vector_to_array("probability").alias("probabilities"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf[col].to_numpy())
-            lj = log_joint(x, terms)
-            resp = np.exp(lj - logsumexp(lj)[:, None])
-            resp = resp / resp.sum(axis=1, keepdims=True)
-            out = pdf[list(keep)].copy()
-            out["probabilities"] = [r.tolist() for r in resp]
-            yield out
 
-    return df.select(*keep, col).mapInPandas(run, f"{fields}, probabilities array<double>")
-
-
-def most_probable(probabilities: DataFrame, k: int) -> DataFrame:
+def most_probable(probabilities: DataFrame) -> DataFrame:
     """Add ``component``: the position of the largest probability (smaller index on ties)."""
-    return probabilities.withColumn("component", array_argmax(F.col("probabilities"), k))
-
-
-def mean_log_likelihood(model: Mixture, df: DataFrame, col: str = "features") -> float:
-    """Mean log-likelihood of the rows under the mixture (one pass)."""
-    ll, _, _, _, n = _em_pass(df, model, col)
-    return ll / n if n else float("nan")
+    held = F.col("probabilities")
+    return probabilities.withColumn("component", F.array_position(held, F.array_max(held)).cast("int") - 1)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -217,8 +84,8 @@ class KMeansRun:
     seed: int
     k: int
     centres: np.ndarray
-    sse: float | None = None
-    sum_distance: float | None = None
+    sse: float = 0.0
+    sum_distance: float = 0.0
 
 
 def cluster_costs(df: DataFrame, centre_sets: Sequence[np.ndarray], col: str = "features") -> list[tuple[float, float]]:
@@ -253,132 +120,31 @@ def cluster_costs(df: DataFrame, centre_sets: Sequence[np.ndarray], col: str = "
     return [got.get(i, (0.0, 0.0)) for i in range(len(sets))]
 
 
-def _random_starts(data: DataFrame, key: str, col: str, seeds: Sequence[int], count: int, n: int) -> dict[int, np.ndarray]:
-    """For each seed, ``count`` distinct rows chosen uniformly at random (smallest seeded hash of the key).
+def kmeans_restarts(
+    df: DataFrame, ks: Sequence[int], starts: int = 10, max_iter: int = 10, seed: int = 42, col: str = "features"
+) -> list[KMeansRun]:
+    """k-means for every k from ``starts`` random starts (seed, seed + 1, ...), with exact final costs.
 
-    A row passes a loose hash threshold first (about 20 * count rows per seed are expected to),
-    so only a small candidate set is ranked; the threshold is relaxed if too few pass.
+    The fits share one cached copy of the points and run a few at a time. The costs of all final
+    centres take one more pass. Without points, every run has no centres and costs 0.
     """
-    frac = min(1.0, 20.0 * count / max(n, 1))
-    while True:
-        parts = []
-        for s in seeds:
-            h = F.xxhash64(F.lit(int(s)), F.col(key))
-            u = (h.cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
-            parts.append(
-                data.select(F.lit(int(s)).alias("_seed"), h.alias("_h"), F.col(col).alias("_x")).where(u < F.lit(frac))
-            )
-        cand = parts[0]
-        for p in parts[1:]:
-            cand = cand.unionByName(p)
-        from pyspark.sql import Window
-
-        rank = F.row_number().over(Window.partitionBy("_seed").orderBy("_h"))
-        rows = cand.select("_seed", "_h", "_x", rank.alias("_r")).where(F.col("_r") <= count).collect()
-        got: dict[int, list] = {int(s): [] for s in seeds}
-        for r in sorted(rows, key=lambda r: (r["_seed"], r["_r"])):
-            got[int(r["_seed"])].append(r["_x"])
-        if frac >= 1.0 or all(len(v) >= min(count, n) for v in got.values()):
-            return {s: np.array(v, dtype=float) for s, v in got.items()}
-        frac = min(1.0, frac * 10)
-
-
-def _lloyd_pass(data: DataFrame, centre_sets: Sequence[np.ndarray], col: str) -> list[tuple[np.ndarray, np.ndarray]]:
-    """One assignment pass for many runs at once: per run, (counts, sums) per centre."""
-    sets = [np.asarray(c, dtype=float) for c in centre_sets]
-    sizes = [c.shape[0] for c in sets]
-    d = sets[0].shape[1]
-    offsets = np.cumsum([0] + [k * (d + 1) for k in sizes])
+    data = df.select(col, array_to_vector(col).alias("vector")).persist()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = np.zeros(offsets[-1])
-        seen = False
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            seen = True
-            x = np.stack(pdf[col].to_numpy())
-            xx = np.einsum("ij,ij->i", x, x)
-            for i, c in enumerate(sets):
-                d2 = xx[:, None] - 2.0 * x @ c.T + np.einsum("ij,ij->i", c, c)[None, :]
-                near = d2.argmin(axis=1)
-                k = c.shape[0]
-                cnt = np.bincount(near, minlength=k).astype(float)
-                sums = np.zeros((k, d))
-                np.add.at(sums, near, x)
-                block = np.concatenate([cnt[:, None], sums], axis=1).ravel()
-                acc[offsets[i] : offsets[i + 1]] += block
-        if seen:
-            yield pd.DataFrame({"part": [acc.tolist()]})
-
-    cells = (
-        data.select(col)
-        .mapInPandas(run, "part array<double>")
-        .select(F.posexplode("part").alias("cell", "v"))
-        .groupBy("cell")
-        .agg(F.sum("v").alias("v"))
-        .collect()
-    )
-    flat = np.zeros(offsets[-1])
-    for r in cells:
-        flat[r["cell"]] = r["v"]
-    out = []
-    for i, k in enumerate(sizes):
-        block = flat[offsets[i] : offsets[i + 1]].reshape(k, d + 1)
-        out.append((block[:, 0], block[:, 1:]))
-    return out
+    def fit(run: KMeansRun) -> None:
+        model = KMeans(featuresCol="vector", k=run.k, initMode="random", maxIter=max_iter, seed=run.seed).fit(data)
+        run.centres = np.array(model.clusterCenters())
 
-
-def kmeans_restarts(
-    df: DataFrame,
-    ks: Sequence[int],
-    starts: int = 10,
-    max_iter: int = 10,
-    seed: int = 42,
-    col: str = "features",
-    key: str = "line_id",
-    tol: float = 1e-4,
-) -> list[KMeansRun]:
-    """Random-initialised k-means (Lloyd) for every k and ``starts`` seeds (seed, seed + 1, ...).
-
-    All runs advance together: each iteration is one pass over the data in which every task
-    assigns its rows to the nearest centre of every run and folds them into per-run, per-centre
-    counts and sums (summed by a grouped aggregate). A sweep over ten k with ten starts therefore
-    costs about a dozen passes instead of one chain of passes per fit. Start s draws its centres
-    as the rows with the smallest hash of (seed + s - 1, key); a run whose centres all move less
-    than ``tol`` stops changing; an empty cluster keeps its centre. Final costs are exact for the
-    final centres.
-    """
-    data = df.select(F.col(key), F.col(col)).persist()
+    runs = [KMeansRun(s + 1, seed + s, k, np.zeros((0, 0))) for k in ks for s in range(starts)]
     try:
-        n = data.count()
-        seeds = [seed + s - 1 for s in range(1, starts + 1)]
-        kmax = max(ks)
-        init = _random_starts(data, key, col, seeds, kmax, n)
-        runs = []
-        for k in ks:
-            for s in range(1, starts + 1):
-                c = init[seeds[s - 1]][:k]
-                runs.append(KMeansRun(s, seeds[s - 1], k, np.array(c, dtype=float)))
-        active = [len(r.centres) > 0 for r in runs]
-        for _ in range(max_iter):
-            idx = [i for i, a in enumerate(active) if a]
-            if not idx:
-                break
-            stats_ = _lloyd_pass(data.select(col), [runs[i].centres for i in idx], col)
-            for i, (cnt, sums) in zip(idx, stats_):
-                old = runs[i].centres
-                new = np.where(cnt[:, None] > 0, sums / np.maximum(cnt, 1.0)[:, None], old)
-                moved = np.sqrt(((new - old) ** 2).sum(axis=1)).max() if len(old) else 0.0
-                runs[i].centres = new
-                if moved <= tol:
-                    active[i] = False
-        costs = cluster_costs(data.select(col), [r.centres for r in runs], col)
+        if data.count() == 0:
+            return runs
+        with ThreadPool(PARALLEL_FITS) as pool:
+            pool.map(fit, runs, chunksize=1)
+        for run, (sse, distance) in zip(runs, cluster_costs(data, [r.centres for r in runs], col)):
+            run.sse, run.sum_distance = sse, distance
+        return runs
     finally:
         data.unpersist()
-    for r, (sse, dist) in zip(runs, costs):
-        r.sse, r.sum_distance = sse, dist
-    return runs
 
 
 def best_run(runs: Sequence[KMeansRun]) -> KMeansRun:
@@ -421,8 +187,6 @@ def nearest_centre(df: DataFrame, names: Sequence[float], centres: np.ndarray, k
     Centres are inlined as literals and the distances are plain arithmetic, so scoring stays in
     generated JVM code; a point needs no join with the centres.
     """
-    from tabfit.functions.vectors import argmin_index, squared_distance
-
     cs = np.asarray(centres, dtype=float)
     d2 = [squared_distance(F.col(col), list(c)) for c in cs]
     staged = df.select(*keep, F.array(*d2).alias("_d2"))

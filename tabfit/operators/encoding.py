@@ -51,8 +51,8 @@ def binarize_label(col: Column, positive: str | Sequence[str]) -> Column:
     return F.when(stripped.isin(values), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def encode_census(records: DataFrame, trim: bool = False) -> DataFrame:
-    """Census records -> ``line_id, split, label, features`` (11 doubles, fixed codes).
+def encode_census(records: DataFrame, trim: bool = False, keep: Sequence[str] = ("line_id", "split")) -> DataFrame:
+    """Census records -> the columns ``keep``, ``label`` and ``features`` (11 doubles, fixed codes).
 
     With ``trim`` each coded text field loses surrounding ASCII white space before the lookup, so a
     line written with ', ' separators encodes like the same line written with ','. Matching stays
@@ -67,8 +67,7 @@ def encode_census(records: DataFrame, trim: bool = False) -> DataFrame:
         else:
             feats.append(F.col(name).cast("double"))
     return records.select(
-        "line_id",
-        "split",
+        *keep,
         binarize_label(F.col("income"), CENSUS_POSITIVE_INCOME).alias("label"),
         F.array(*feats).alias("features"),
     )

@@ -22,15 +22,19 @@ def project_positions(features: Column, positions: Sequence[int]) -> Column:
 
 
 def densify(indices: Column, values: Column, width: int) -> Column:
-    """Sparse (0-based ``indices``, ``values``) to a dense array of ``width`` with 0.0 elsewhere.
+    """Sparse entries (ascending 0-based ``indices``, ``values``) as an array of ``width``, 0.0 elsewhere.
 
-    One fixed-position lookup per element, no lambda function, so the expression is generated
-    code. Callers that reuse the result should select it into a column first.
+    Runs of zeros are put between the entries, so the expression stays small at any width.
     """
-    if width <= 0:
-        return F.array().cast("array<double>")
-    as_map = F.map_from_arrays(indices, values)
-    return F.array(*[F.coalesce(F.try_element_at(as_map, F.lit(j)), F.lit(0.0)) for j in range(width)])
+
+    def zeros(n: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), n.cast("int"))
+
+    filled = F.transform(
+        indices,
+        lambda at, i: F.concat(zeros(at - F.coalesce(F.get(indices, i - 1), F.lit(-1)) - 1), F.array(F.get(values, i))),
+    )
+    return F.concat(F.flatten(filled), zeros(width - 1 - F.coalesce(F.array_max(indices), F.lit(-1))))
 
 
 def scale_array(features: Column, scale: Sequence[float | None], shift: Sequence[float | None] | None = None) -> Column:

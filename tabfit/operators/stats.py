@@ -44,6 +44,27 @@ def vector_moments(df: DataFrame, width: int, col: str = "features") -> DataFram
     return out.select("feature", "mean", "std")
 
 
+def sparse_moments(points: DataFrame, rows: int, width: int) -> DataFrame:
+    """``feature, mean, std`` of sparse points (``indices``, ``values``) as if dense, absent entries being 0.
+
+    Only stored entries are read. The zeros of each position follow from ``rows``, the number of points.
+    """
+    entries = points.select(F.explode(F.arrays_zip(F.col("indices").alias("j"), F.col("values").alias("x"))).alias("e"))
+    per = entries.groupBy(F.col("e.j").alias("feature")).agg(
+        F.count("e.x").alias("n"), F.avg("e.x").alias("m"), F.var_pop("e.x").alias("v"), F.min("e.x").alias("low"), F.max("e.x").alias("high")
+    )
+    n, m = F.col("n"), F.col("m")
+    same = (F.col("low") == F.col("high")) & ((n == rows) | (F.col("low") == 0))
+    spread = n * F.col("v") + m * m * n * (rows - n) / rows
+    found = per.select(
+        "feature",
+        F.when(same, F.col("low")).otherwise(m * n / rows).alias("mean"),
+        F.when(same, 0.0).otherwise(F.sqrt(spread / max(rows - 1, 1))).alias("std"),
+    )
+    std = F.coalesce("std", F.lit(0.0)) if rows > 1 else F.lit(None).cast("double")
+    return _positions(points, width).join(found, "feature", "left").select("feature", F.coalesce("mean", F.lit(0.0)).alias("mean"), std.alias("std"))
+
+
 def label_correlations(df: DataFrame, width: int, label: str = "label", col: str = "features") -> DataFrame:
     """Pearson r between the label and each feature position: ``feature, r``.
 

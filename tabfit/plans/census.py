@@ -18,7 +18,7 @@ from tabfit.operators.linear import LinearModel, fit_logistic, predict_logistic_
 from tabfit.operators.metrics import accuracy, confusion_counts, error_rate, min_max_scaled
 from tabfit.operators.tree import fit_tree, predict_tree, tree_rules
 from tabfit.sources import census as census_source
-from tabfit.sources.landing import CENSUS_LINES, read_table
+from tabfit.sources.landing import CENSUS_LINES, read_table, upload_date
 
 WIDTH = len(CENSUS_FEATURES)
 NB_SMOOTHING = 1.0
@@ -358,11 +358,32 @@ def census_reload_profile(spark: SparkSession, tables: str) -> DataFrame:
 
     The date is the folder before the file's name; files without a real date form one group.
     """
-    folder = F.regexp_extract("file_name", r"(?:\A|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*\z", 1)
-    lines = read_table(spark, tables, CENSUS_LINES).select("line_id", folder.try_cast("date").alias("upload_date"))
+    lines = read_table(spark, tables, CENSUS_LINES).select("line_id", upload_date("file_name").alias("upload_date"))
     return (
         lines.groupBy("upload_date", "line_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("upload_date")
         .agg(F.count_if(F.col("n") > 1).alias("reloaded_lines"), F.sum(F.col("n") - 1).alias("extra_copies"))
     )
+
+
+def census_error_slices(spark: SparkSession, tables: str) -> DataFrame:
+    """Naive Bayes test errors per coded field and group of people, to find groups that it serves badly.
+
+    Groups ignore white space around a field; the model sees the fields as written.
+    """
+    records = census_records(spark, tables)
+    plain, trimmed = encode_census(records), encode_census(records, trim=True)
+    codes = F.array(*[
+        F.struct(F.lit(name).alias("field"), F.get("features", F.lit(i)).cast("int").alias("code"))
+        for i, name in enumerate(CENSUS_FEATURES) if name in CENSUS_CODES
+    ])
+    groups = _split(trimmed, "test").select("line_id", codes.alias("codes"))
+    return (
+        nb_predictions(plain, fit_nb(plain))
+        .join(groups, "line_id")
+        .select((F.col("label") != F.col("prediction")).alias("miss"), F.inline("codes"))
+        .groupBy("field", "code")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if("miss").alias("wrong"))
+        .withColumn("error_rate", F.col("wrong") / F.col("rows"))
+    )

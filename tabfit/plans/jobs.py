@@ -286,9 +286,7 @@ def census_score_upsert(spark: SparkSession, tables: str, table: str | None = No
     table = table or f"{checkpoint_root(spark)}/census_predictions/{digest}"
     classified = census_source.classify_census_lines(lines)
     records = classified.where(F.col("reason").isNull())
-    enc = encode_census(records.select(*census_source.RECORD_COLUMNS)).join(
-        records.select("line_id", "file_name"), "line_id"
-    )
+    enc = encode_census(records, keep=("line_id", "split", "file_name"))
     model = fit_naive_bayes(enc.where(F.col("split") == "train"), census_plan.WIDTH, census_plan.NB_SMOOTHING)
     scored = enc.where(F.col("split") == "test").select(
         "line_id", "file_name", "label", predict_naive_bayes(model, F.col("features")).alias("prediction")
@@ -307,15 +305,9 @@ def sparse_clustering_job(spark: SparkSession, tables: str, k: int = sparse_plan
     classified = _write(libsvm.classify_sparse_lines(lines), f"{out}/classified")
     _write(classified.where(F.col("reason").isNotNull()).select("line_id", "reason"), f"{out}/sparse_line_rejects")
     pts = classified.where(F.col("reason").isNull()).select("line_id", "label", "indices", "values")
-    d = sparse_plan.vector_width(pts)
-    dense = sparse_plan.densified(pts, d)
-    moments = _write(stats.vector_moments(dense, d), f"{out}/feature_moments")
-    stds = {int(r["feature"]): r["std"] for r in moments.collect()}
-    from tabfit.operators.features import scale_array
-
-    uv = _write(dense.withColumn("features", scale_array(F.col("features"), [stds[j] for j in range(d)])), f"{out}/unit_variance")
+    rows, width = sparse_plan.point_shape(pts)
+    moments = _write(stats.sparse_moments(pts, rows, width), f"{out}/feature_moments")
+    uv = _write(sparse_plan.scaled(pts, moments, width), f"{out}/unit_variance")
     model = fit_gmm(uv, k, sparse_plan.GMM_TOL, sparse_plan.GMM_MAX_ITER, sparse_plan.SEED)
-    comps = _write(gmm_components(spark, model), f"{out}/components")
-    sizes = most_probable(gmm_probabilities(model, uv), k).groupBy("component").agg(F.count(F.lit(1)).alias("points"))
-    _write(sizes, f"{out}/cluster_sizes")
-    return comps
+    _write(stats.value_counts(most_probable(gmm_probabilities(model, uv)), "component", "points"), f"{out}/cluster_sizes")
+    return _write(gmm_components(spark, model), f"{out}/components")

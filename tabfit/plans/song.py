@@ -30,7 +30,7 @@ from tabfit.operators.linear import (
 from tabfit.operators.metrics import min_max_scaled
 from tabfit.operators.tuning import Candidate, sweep_step_iterations, tune_regularization
 from tabfit.sources import song as song_source
-from tabfit.sources.landing import SONG_LINES, read_table
+from tabfit.sources.landing import SONG_LINES, read_table, upload_date
 
 WIDTH = song_source.DEFAULT_WIDTH
 SPLITS = ("train", "validation", "test")
@@ -330,9 +330,8 @@ def song_feature_drift(spark: SparkSession, tables: str) -> DataFrame:
 
     The month comes from the date folder before the file's name; points without a real date form one group.
     """
-    folder = F.regexp_extract("file_name", r"(?:\A|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*\z", 1)
     months = spark.read.parquet(f"{tables}/song_lines.parquet").select(
-        "line_id", F.date_format(folder.try_cast("date"), "yyyy-MM").alias("upload_month")
+        "line_id", F.date_format(upload_date("file_name"), "yyyy-MM").alias("upload_month")
     )
     return (
         song_points(spark, tables)
@@ -341,3 +340,20 @@ def song_feature_drift(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("upload_month", "feature")
         .agg(F.avg("x").alias("mean"))
     )
+
+
+def song_split_leakage(spark: SparkSession, tables: str) -> DataFrame:
+    """Validation and test songs that also stand in the training split, which flatters the model's error.
+
+    Songs are the same when label and all features are equal as numbers. Equal songs are counted per
+    split before they meet, so a song repeated many times is one row in the comparison.
+    """
+    songs = split_points(spark, tables).groupBy("label", "features").agg(
+        *[F.count_if(F.col("split") == name).alias(name) for name in SPLITS]
+    )
+    held_out = F.array(*[F.struct(F.lit(name).alias("split"), F.col(name).alias("n")) for name in SPLITS[1:]])
+    found = songs.select("train", F.inline(held_out)).groupBy("split").agg(
+        F.sum("n").alias("points"), F.sum(F.when(F.col("train") > 0, F.col("n")).otherwise(0)).alias("also_in_train")
+    )
+    both = spark.createDataFrame([(name,) for name in SPLITS[1:]], "split string").join(found, "split", "left").fillna(0)
+    return both.withColumn("share", F.try_divide("also_in_train", "points"))

@@ -6,6 +6,7 @@ seen), so jobs first read it with one aggregate and then build fixed-width dense
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import GaussianMixtureModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +23,13 @@ from tabfit.operators.cluster import (
     nearest_centre,
     ordered_centres,
 )
-from tabfit.operators.features import scale_array
+from tabfit.operators.features import densify, scale_array
 from tabfit.sources import libsvm
-from tabfit.sources.landing import SPARSE_LINES, read_table
+from tabfit.sources.landing import SPARSE_LINES, read_table, upload_date
 
 GMM_K = 5
 GMM_TOL = 1e-3
-GMM_MAX_ITER = 1000
+GMM_MAX_ITER = 100
 SEED = 42
 KMEANS_K = 5
 KMEANS_STARTS = 10
@@ -68,43 +69,46 @@ def sparse_width_profile(spark: SparkSession, tables: str) -> DataFrame:
     return width_profile(sparse_points(spark, tables))
 
 
-def vector_width(points: DataFrame) -> int:
-    """The common vector width (largest index + 1, 0 when no entries)."""
-    return int(width_profile(points).select("width").first()[0])
+def point_shape(points: DataFrame) -> tuple[int, int]:
+    """Number of points and their common width (largest index + 1, 0 when no entries)."""
+    found = width_profile(points).first()
+    return found["points"], found["width"]
 
 
 def densified(points: DataFrame, width: int) -> DataFrame:
-    """Dense ``features`` of length ``width``; the index->value map is built once per row."""
-    staged = points.select("line_id", "label", F.map_from_arrays("indices", "values").alias("_m"))
-    feats = [F.coalesce(F.try_element_at(F.col("_m"), F.lit(j)), F.lit(0.0)) for j in range(width)]
-    return staged.select("line_id", "label", (F.array(*feats) if width else F.array().cast("array<double>")).alias("features"))
+    """``line_id, label`` and dense ``features`` of length ``width``."""
+    return points.select("line_id", "label", densify(F.col("indices"), F.col("values"), width).alias("features"))
 
 
 def sparse_densified(spark: SparkSession, tables: str) -> DataFrame:
     """Valid points as dense vectors of the common width."""
     pts = sparse_points(spark, tables)
-    return densified(pts, vector_width(pts))
+    return densified(pts, point_shape(pts)[1])
 
 
 def sparse_feature_moments(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean and sample deviation per position of the densified vectors."""
+    """Mean and sample deviation per position, absent entries counted as zero."""
     pts = sparse_points(spark, tables)
-    d = vector_width(pts)
-    return stats.vector_moments(densified(pts, d), d)
+    return stats.sparse_moments(pts, *point_shape(pts))
 
 
-def _moments(dense: DataFrame, d: int) -> tuple[list, list]:
-    rows = {int(r["feature"]): r for r in stats.vector_moments(dense, d).collect()}
-    return [rows[j]["mean"] for j in range(d)], [rows[j]["std"] for j in range(d)]
+def scaled(points: DataFrame, moments: DataFrame, width: int, centred: bool = False) -> DataFrame:
+    """Dense vectors divided by each position's deviation, after its mean is taken off if ``centred``."""
+    found = moments.orderBy("feature").collect()
+    means = [r["mean"] for r in found] if centred else None
+    return densified(points, width).withColumn("features", scale_array(F.col("features"), [r["std"] for r in found], means))
 
 
-def unit_variance(spark: SparkSession, tables: str) -> tuple[DataFrame, int]:
-    """Dense vectors divided by each position's sample deviation (no centring)."""
+def _scaled_points(spark: SparkSession, tables: str, centred: bool) -> tuple[DataFrame, int]:
     pts = sparse_points(spark, tables)
     with persisted(pts) as cached:
-        d = vector_width(cached)
-        _, stds = _moments(densified(cached, d), d)
-    return densified(pts, d).withColumn("features", scale_array(F.col("features"), stds)), d
+        rows, width = point_shape(cached)
+        return scaled(pts, stats.sparse_moments(cached, rows, width), width, centred), width
+
+
+def unit_variance(spark: SparkSession, tables: str) -> tuple[DataFrame, int]:
+    """Dense vectors divided by each position's sample deviation (no centring), and their width."""
+    return _scaled_points(spark, tables, centred=False)
 
 
 def sparse_unit_variance(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,11 +118,7 @@ def sparse_unit_variance(spark: SparkSession, tables: str) -> DataFrame:
 
 def sparse_standardized(spark: SparkSession, tables: str) -> DataFrame:
     """Dense vectors centred and scaled per position."""
-    pts = sparse_points(spark, tables)
-    d = vector_width(pts)
-    dense = densified(pts, d)
-    means, stds = _moments(dense, d)
-    return dense.withColumn("features", scale_array(F.col("features"), stds, means))
+    return _scaled_points(spark, tables, centred=True)[0]
 
 
 def sparse_label_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -156,33 +156,25 @@ def sparse_label_centroid_cost(spark: SparkSession, tables: str) -> DataFrame:
 # Gaussian mixture
 
 
-def fitted_mixture(spark: SparkSession, tables: str, k: int = GMM_K):
-    """A five-component mixture fitted to the unit-variance vectors (which stay cached)."""
-    uv, d = unit_variance(spark, tables)
-    uv = uv.persist()
-    model = fit_gmm(uv, k, GMM_TOL, GMM_MAX_ITER, SEED)
-    return model, uv, d
+def fitted_mixture(spark: SparkSession, tables: str, k: int = GMM_K) -> tuple[GaussianMixtureModel, DataFrame]:
+    """A mixture fitted to the unit-variance vectors, and those vectors."""
+    points, _ = unit_variance(spark, tables)
+    return fit_gmm(points, k, GMM_TOL, GMM_MAX_ITER, SEED), points
 
 
 def sparse_gmm_components(spark: SparkSession, tables: str) -> DataFrame:
     """Weight, mean and covariance of each mixture component."""
-    model, uv, _ = fitted_mixture(spark, tables)
-    out = gmm_components(spark, model)
-    uv.unpersist()
-    return out
+    return gmm_components(spark, fitted_mixture(spark, tables)[0])
 
 
 def sparse_gmm_soft_assignments(spark: SparkSession, tables: str) -> DataFrame:
     """Posterior component probabilities of every point."""
-    model, uv, _ = fitted_mixture(spark, tables)
-    return gmm_probabilities(model, uv)
+    return gmm_probabilities(*fitted_mixture(spark, tables))
 
 
 def sparse_gmm_cluster_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Points per most probable component."""
-    model, uv, _ = fitted_mixture(spark, tables)
-    probs = most_probable(gmm_probabilities(model, uv), GMM_K)
-    return probs.groupBy("component").agg(F.count(F.lit(1)).alias("points"))
+    return stats.value_counts(most_probable(sparse_gmm_soft_assignments(spark, tables)), "component", "points")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -207,6 +199,38 @@ def sparse_kmeans_restart_costs(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([(r.start, r.sse) for r in runs], "start int, cost double")
 
 
+def sparse_cluster_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Points per k-means cluster and label, to see whether clusters found without labels match them."""
+    points, _ = unit_variance(spark, tables)
+    centres = ordered_centres(best_run(kmeans_restarts(points, [KMEANS_K], KMEANS_STARTS, KMEANS_MAX_ITER, SEED)).centres)
+    if not centres:
+        return spark.createDataFrame([], "centre int, label double, points bigint")
+    near = nearest_centre(points, range(len(centres)), centres, ["label"])
+    return near.groupBy(F.col("nearest").cast("int").alias("centre"), "label").agg(F.count(F.lit(1)).alias("points"))
+
+
+def sparse_new_upload_clusters(
+    spark: SparkSession, tables: str, cut: str = "2026-09-01", num_features: int = 40, k: int = KMEANS_K
+) -> DataFrame:
+    """Points uploaded from ``cut`` on, scaled and clustered by what earlier uploads taught.
+
+    Points without an upload date or with an index above ``num_features`` are left out.
+    """
+    dates = lines(spark, tables).select("line_id", upload_date("file_name").alias("day"))
+    fitting = F.coalesce(F.array_max("indices"), F.lit(-1)) < num_features
+    points = sparse_points(spark, tables).where(fitting).join(dates.where("day is not null"), "line_id")
+    old, new = points.where(F.col("day") < F.lit(cut).cast("date")), points.where(F.col("day") >= F.lit(cut).cast("date"))
+    with persisted(old) as known:
+        moments = stats.sparse_moments(known, known.count(), num_features)
+        centres = best_run(kmeans_restarts(scaled(known, moments, num_features), [k], KMEANS_STARTS, KMEANS_MAX_ITER, SEED)).centres
+        found = scaled(new, moments, num_features)
+    if not len(centres):
+        return spark.createDataFrame([], "line_id bigint, features array<double>, centre array<double>, distance double")
+    near = nearest_centre(found, range(len(centres)), centres, ["line_id", "features"])
+    coordinates = F.array(*[F.lit(c) for c in centres.tolist()])
+    return near.select("line_id", "features", F.get(coordinates, F.col("nearest").cast("int")).alias("centre"), "distance")
+
+
 def kmeans_elbow_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """Best-of-ten k-means costs for k = 2, 4, ..., 20."""
     runs = _restarts(spark, tables, ELBOW_KS)

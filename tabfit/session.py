@@ -11,8 +11,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must survive lost executors or restarts write their durable state below it. When the
-    session names none, a folder below ``spark.sql.warehouse.dir`` (shared storage on a cluster)
-    is registered as the checkpoint directory and used instead.
+    session names none, a folder below ``spark.sql.warehouse.dir`` is registered as the checkpoint
+    directory and used instead. On a cluster, that folder must not be on one machine's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     root = f"{warehouse.rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -7,7 +7,7 @@ uses are selected, so Parquet scans read nothing more.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SONG_LINES = "song_lines"
@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def upload_date(file_name: str) -> Column:
+    """Date of the folder right before a file's name; null where that is no real date like 2026-09-01."""
+    return F.regexp_extract(file_name, r"(?:\A|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*\z", 1).try_cast("date")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as landing-style lines: ``line_id``, ``file_name``, ``line``.
 

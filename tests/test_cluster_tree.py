@@ -11,6 +11,7 @@ from tabfit.operators.cluster import (
     gmm_probabilities,
     kmeans_restarts,
     label_centroids,
+    most_probable,
     nearest_centre,
     ordered_centres,
 )
@@ -64,17 +65,25 @@ def test_gmm_invariants(spark):
     assert all(abs(sum(r["probabilities"]) - 1) < 1e-9 for r in probs)
 
 
-def test_gmm_beats_a_single_gaussian(spark):
-    from tabfit.operators.cluster import Mixture, mean_log_likelihood
+def log_density(x, mean, cov):
+    gap = x - mean
+    return -0.5 * (np.einsum("ni,ij,nj->n", gap, np.linalg.inv(cov), gap) + np.linalg.slogdet(2 * np.pi * cov)[1])
 
+
+@pytest.mark.parametrize("width", [3, 40])
+def test_gmm_beats_a_single_gaussian(spark, width):
     rng = np.random.RandomState(0)
-    pts = np.vstack([rng.normal(loc=c, scale=0.5, size=(40, 3)) for c in (0.0, 4.0, 8.0)])
+    pts = np.vstack([rng.normal(loc=c, scale=0.5, size=(40 * width // 3, width)) for c in (0.0, 4.0, 8.0)])
     df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "line_id bigint, features array<double>")
     model = fit_gmm(df, 3, 1e-3, 200, 42)
-    single = Mixture(np.ones(1), pts.mean(axis=0)[None, :], np.cov(pts.T, bias=True)[None, :, :])
-    assert mean_log_likelihood(model, df) >= mean_log_likelihood(single, df) - 1e-6
-    sizes = sorted(int(round(n)) for n in model.weights * len(pts))
-    assert sizes == [40, 40, 40]
+    parts = gmm_components(spark, model).collect()
+    joint = [np.log(p["weight"]) + log_density(pts, np.array(p["mean"]), np.array(p["covariance"])) for p in parts]
+    single = log_density(pts, pts.mean(axis=0), np.cov(pts.T, bias=True))
+    assert np.logaddexp.reduce(joint).mean() >= single.mean() - 1e-6
+    sizes = sorted(int(round(p["weight"] * len(pts))) for p in parts)
+    assert sizes == [len(pts) // 3] * 3
+    found = most_probable(gmm_probabilities(model, df)).groupBy("component").count().collect()
+    assert sorted(r["count"] for r in found) == sizes
 
 
 def test_tree_stump(spark):
