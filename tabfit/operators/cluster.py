@@ -23,10 +23,9 @@ from tabfit.functions.vectors import argmin_index, squared_distance
 
 #: Mixtures are fitted to values divided by this unit. Spark adds about 2e-16 to each density. With
 #: dozens of unit-variance features, densities lie far below that and all components would look alike.
-#: A much larger unit blows up the densities of components that are flat in some direction.
-UNIT = 3.0
+UNIT = 8.0
 #: Random starts of a mixture, and k-means fits that run side by side.
-MIXTURE_STARTS, PARALLEL_FITS = 3, 4
+MIXTURE_STARTS, PARALLEL_FITS = 5, 4
 
 
 # ---------------------------------------------------------------------------------------------
