@@ -21,40 +21,52 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import argmin_index, squared_distance
 
-#: Mixtures are fitted to values divided by this unit. Spark adds about 2e-16 to each density. With
-#: dozens of unit-variance features, densities lie far below that and all components would look alike.
-UNIT = 8.0
-#: Random starts of a mixture, and k-means fits that run side by side.
-MIXTURE_STARTS, PARALLEL_FITS = 5, 4
+#: k-means fits that run side by side.
+PARALLEL_FITS = 4
 
 
 # ---------------------------------------------------------------------------------------------
 # Gaussian mixture
 
 
-def _in_units(col: str) -> Column:
-    return array_to_vector(F.transform(col, lambda x: x / UNIT)).alias("vector")
+@dataclass
+class Mixture:
+    """A fitted mixture, and the unit that values were divided by for it."""
+
+    model: GaussianMixtureModel
+    unit: float
+
+
+def _in_units(col: str, unit: float) -> Column:
+    return array_to_vector(F.transform(col, lambda x: x / unit)).alias("vector")
 
 
 def fit_gmm(
-    df: DataFrame, k: int = 5, tol: float = 1e-3, max_iter: int = 1000, seed: int = 42, col: str = "features"
-) -> GaussianMixtureModel:
-    """The likeliest of several Gaussian mixtures with full covariances, fitted from different seeds."""
-    data = df.select(_in_units(col)).persist()
+    df: DataFrame, k: int = 5, tol: float = 1e-3, max_iter: int = 1000, seed: int = 42, col: str = "features",
+    unit: float = 8.0, starts: int = 5,
+) -> Mixture:
+    """The likeliest of several Gaussian mixtures with full covariances, fitted from different seeds.
+
+    Values are divided by ``unit`` for the fit. Spark adds about 2e-16 to each density, and with dozens of
+    features densities can lie far below that, so that all components look alike. A larger unit raises
+    them; one that is too large slows fits of components that are flat in some direction.
+    """
+    data = df.select(_in_units(col, unit)).persist()
     try:
         fits = [
             GaussianMixture(featuresCol="vector", k=k, tol=tol, maxIter=max_iter, seed=seed + i).fit(data)
-            for i in range(MIXTURE_STARTS)
+            for i in range(starts)
         ]
-        return max(fits, key=lambda m: m.summary.logLikelihood)
+        return Mixture(max(fits, key=lambda m: m.summary.logLikelihood), unit)
     finally:
         data.unpersist()
 
 
-def gmm_components(spark: SparkSession, model: GaussianMixtureModel) -> DataFrame:
+def gmm_components(spark: SparkSession, mixture: Mixture) -> DataFrame:
     """``component, weight, mean, covariance`` (covariance as d rows of length d)."""
+    model, unit = mixture.model, mixture.unit
     rows = [
-        (i, float(weight), (part.mean.toArray() * UNIT).tolist(), (part.cov.toArray() * UNIT**2).tolist())
+        (i, float(weight), (part.mean.toArray() * unit).tolist(), (part.cov.toArray() * unit**2).tolist())
         for i, (weight, part) in enumerate(zip(model.weights, model.gaussians))
     ]
     return spark.createDataFrame(
@@ -62,9 +74,10 @@ def gmm_components(spark: SparkSession, model: GaussianMixtureModel) -> DataFram
     )
 
 
-def gmm_probabilities(model: GaussianMixtureModel, df: DataFrame, col: str = "features", keep: Sequence[str] = ("line_id",)) -> DataFrame:
+def gmm_probabilities(mixture: Mixture, df: DataFrame, col: str = "features", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Posterior membership probabilities per row: ``keep..., probabilities``."""
-    return model.transform(df.select(*keep, _in_units(col))).select(*keep, vector_to_array("probability").alias("probabilities"))
+    scored = mixture.model.transform(df.select(*keep, _in_units(col, mixture.unit)))
+    return scored.select(*keep, vector_to_array("probability").alias("probabilities"))
 
 
 def most_probable(probabilities: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ seen), so jobs first read it with one aggregate and then build fixed-width dense
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import GaussianMixtureModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.plan import persisted
 from tabfit.operators import stats
 from tabfit.operators.cluster import (
+    Mixture,
     best_run,
     fit_gmm,
     gmm_components,
@@ -30,6 +30,8 @@ from tabfit.sources.landing import SPARSE_LINES, read_table, upload_date
 GMM_K = 5
 GMM_TOL = 1e-3
 GMM_MAX_ITER = 100
+GMM_UNIT = 3.0
+GMM_STARTS = 3
 SEED = 42
 KMEANS_K = 5
 KMEANS_STARTS = 10
@@ -156,10 +158,10 @@ def sparse_label_centroid_cost(spark: SparkSession, tables: str) -> DataFrame:
 # Gaussian mixture
 
 
-def fitted_mixture(spark: SparkSession, tables: str, k: int = GMM_K) -> tuple[GaussianMixtureModel, DataFrame]:
+def fitted_mixture(spark: SparkSession, tables: str, k: int = GMM_K) -> tuple[Mixture, DataFrame]:
     """A mixture fitted to the unit-variance vectors, and those vectors."""
     points, _ = unit_variance(spark, tables)
-    return fit_gmm(points, k, GMM_TOL, GMM_MAX_ITER, SEED), points
+    return fit_gmm(points, k, GMM_TOL, GMM_MAX_ITER, SEED, unit=GMM_UNIT, starts=GMM_STARTS), points
 
 
 def sparse_gmm_components(spark: SparkSession, tables: str) -> DataFrame:
