@@ -15,61 +15,68 @@ texts get equal fingerprints, and repeated rows and extra columns do no harm.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tabfit.llm.texts import words
+from tabfit.llm.texts import byte_words, count_words
 
 #: Band of document frequency, as shares of all documents; words of a single document never count.
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
 #: A subset of density d holds one in 4^d words of the lexicon; so many subsets have each density.
 DENSITIES, SUBSETS = (1, 2, 3, 4, 5, 6), 8
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Hexadecimal digits of one subset's hash.
 DIGITS = 4
 EMPTY = "-" * DIGITS
+ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 def build_lexicon(docs: DataFrame, text_col: str = "text") -> list[str]:
     """Sorted words whose document frequency over all documents lies in the band."""
     total = docs.count()
-    seen = docs.select(F.explode(F.array_distinct(words(F.col(text_col)))).alias("word")).groupBy("word").count()
-    band = seen.where(F.col("count").between(max(2, LEAST_SHARE * total), max(2, MOST_SHARE * total)))
-    return sorted(r.word for r in band.select("word").toLocalIterator())
+    seen = count_words(docs.select(F.col(text_col).alias("text"), F.lit(True).alias("counts")), lambda text: set(byte_words(text)))
+    band = seen.where(F.col("n").between(max(2, LEAST_SHARE * total), max(2, MOST_SHARE * total)))
+    return sorted(r.word for r in band.select("word").collect())
 
 
 class Lexicon:
     """Words with their hashes and, as bits, the subsets that hold them."""
 
     def __init__(self, joined: str):
-        found = joined.split("\n") if joined else []
+        found = joined.encode("utf-8", "replace").split()
         self.place = {w: i for i, w in enumerate(found)}
-        self.hashes = np.array(
-            [int.from_bytes(blake2b(w.encode("utf-8", "replace"), digest_size=8).digest()) for w in found], np.uint64
-        )
+        self.hashes = np.array([int.from_bytes(blake2b(w, digest_size=8).digest()) for w in found], np.uint64)
         self.held = []
         for k, density in enumerate(d for d in DENSITIES for _ in range(SUBSETS)):
-            mixed = (self.hashes ^ np.uint64(k + 1)) * np.uint64(0x9E3779B97F4A7C15)
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            mixed = (self.hashes ^ np.uint64(k + 1)) * ODD
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX
             self.held.append(mixed >> np.uint64(64 - 2 * density) == 0)
         self.subsets = len(self.held)
         self.held = np.ascontiguousarray(np.array(self.held).reshape(self.subsets, len(found)).T)  # a row for each word
+        self.powers = np.cumprod(np.full(len(found), ODD))
 
     def fingerprint(self, text: str | None) -> str:
         """DIGITS hexadecimal digits for each subset; dashes where the text has no word of it."""
         text = text or ""
-        known = {self.place[w] for w in set(WORD.findall(text)) & self.place.keys()}
-        if not known:
+        terms = np.unique(np.fromiter(map(self.place.get, byte_words(text), repeat(-1)), np.int32))
+        terms = terms[terms >= 0]
+        if not len(terms):
             return blake2b(text.encode("utf-8", "replace"), digest_size=DIGITS // 2).hexdigest() * self.subsets
-        terms = np.array(sorted(known))
-        hashes, held = self.hashes[terms], self.held[terms].T
-        return "".join(blake2b(hashes[own].tobytes(), digest_size=DIGITS // 2).hexdigest() if own.any() else EMPTY for own in held)
+        subset, term = np.nonzero(self.held[terms].T)
+        first = np.flatnonzero(np.diff(subset, prepend=-1))
+        place = np.arange(len(subset)) - np.repeat(first, np.diff(first, append=len(subset)))
+        codes = np.full(self.subsets, EMPTY.encode())
+        if len(first):
+            # Hash of each subset's sorted words: a polynomial of their hashes, cut to its upper bits.
+            mixed = np.add.reduceat(self.hashes[terms[term]] * self.powers[place], first)
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX >> np.uint64(64 - 4 * DIGITS)
+            codes[subset[first]] = [b"%0*x" % (DIGITS, code) for code in mixed.tolist()]
+        return codes.tobytes().decode()
 
 
 @lru_cache(maxsize=1)
@@ -92,10 +99,13 @@ def fingerprints(text: Column, lexicon_words: list[str]) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the subsets with equal hashes, among those with a word in either text."""
-    places = F.sequence(F.lit(0), F.lit(len(DENSITIES) * SUBSETS - 1))
-    part = lambda text, i: F.substr(text, DIGITS * i + 1, F.lit(DIGITS))
-    pairs = F.transform(places, lambda i: F.struct(part(a, i).alias("a"), part(b, i).alias("b")))
-    told = F.filter(pairs, lambda p: (p["a"] != EMPTY) | (p["b"] != EMPTY))
-    same = F.size(F.filter(told, lambda p: p["a"] == p["b"]))
-    return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_divide(same, F.size(told)), F.lit(0.0)))
+    """Share of the subsets with equal hashes, among those with a word in either text; 0 if one is missing."""
+
+    @F.pandas_udf("double")
+    def share(one: pd.Series, other: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer("".join(s).encode(), f"S{DIGITS}").reshape(len(s), -1) for s in (one, other))
+        told = (x != EMPTY.encode()) | (y != EMPTY.encode())
+        return pd.Series(((x == y) & told).sum(axis=1) / np.maximum(told.sum(axis=1), 1))
+
+    nothing = F.lit(EMPTY * len(DENSITIES) * SUBSETS)
+    return F.when(a == b, 1.0).otherwise(share(F.coalesce(a, nothing), F.coalesce(b, nothing)))

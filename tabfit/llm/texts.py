@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 #: White space between words: blank and the control characters from tab to carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
+#: Distinct words that a task counts before it passes them on.
+COUNTED = 300_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,6 +24,34 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def byte_words(text: str | None) -> list[bytes]:
+    """Words of a text in UTF-8. Bytes are split at the white space above and no other."""
+    return (text or "").encode("utf-8", "replace").split()
+
+
+def count_words(texts: DataFrame, find: Callable[[str | None], Iterable[bytes]]) -> DataFrame:
+    """Each ``word`` that ``find`` sees in a text, with ``n``, how often it is seen where ``counts`` is true.
+
+    ``texts`` has the columns text and counts. Tasks add up what they see, so a frequent word is shuffled rarely.
+    """
+
+    def table(seen: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"word": pd.Series([w.decode() for w in seen], dtype=object), "n": pd.Series(list(seen.values()), dtype="int64")})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter = Counter()
+        for batch in batches:
+            for text, counts in zip(batch["text"], batch["counts"]):
+                found = find(text)
+                seen.update(found if counts else dict.fromkeys(found, 0))
+                if len(seen) > COUNTED:
+                    yield table(seen)
+                    seen.clear()
+        yield table(seen)
+
+    return texts.select("text", "counts").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is worked out once, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
