@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tabfit.llm import fingerprint
+from tabfit.llm.texts import byte_words, count_words
 
 
 def test_alike_texts_share_hashes(spark):
@@ -28,3 +29,15 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert fingerprint.build_lexicon(docs) == []
     assert docs.select(fingerprint.fingerprints(F.col("text"), [])).count() == 0
+
+
+def test_missing_fingerprint_is_like_nothing(spark):
+    held = "12ab" * len(fingerprint.DENSITIES) * fingerprint.SUBSETS
+    pairs = spark.createDataFrame([(held, None), (None, held), (None, None), (held, held)], "a string, b string")
+    assert [r[0] for r in pairs.select(fingerprint.likeness(F.col("a"), F.col("b"))).collect()] == [0, 0, 0, 1]
+
+
+def test_word_counts(spark):
+    rows = [("a b\x0ba\xa0a", True), ("b c d", False), (None, True), ("", False), ("b b", True)]
+    found = count_words(spark.createDataFrame(rows, "text string, counts boolean"), byte_words)
+    assert {r.word: r.n for r in found.collect()} == {"a": 1, "b": 3, "a\xa0a": 1, "b c": 0, "d": 0}
