@@ -162,9 +162,12 @@ def run_year_regression(
     iterations: int = song_plan.BASE_ITERATIONS,
     ledger: FitLedger | None = None,
     stop_after: int | None = None,
+    width: int = song_plan.WIDTH,
 ) -> DataFrame:
-    """Parse, quarantine, profile, split, fit, tune, sweep and write all report tables to ``out``."""
-    width = song_plan.WIDTH
+    """Parse, quarantine, profile, split, fit, tune, sweep and write all report tables to ``out``.
+
+    A line is valid when it has ``width`` features after the label.
+    """
     classified = song_source.classify_song_lines(song_lines, width)
     classified = _write(classified, f"{out}/classified")
     _write(classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason"), f"{out}/song_line_rejects")
