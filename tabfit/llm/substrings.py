@@ -11,6 +11,8 @@ smaller id, or earlier in the same one. Windows of that length are compared in t
    runs has its Burrows-Wheeler transform, and the transforms are merged by refining their interleaving
    by a few letters at a time. Once ``LENGTH`` letters are used, the suffixes that still lie together are
    equal windows.
+4. A common line marks many runs that all differ. Where the runs of one mark are too much for a task, each of
+   their windows is looked up by its own hash instead, so that they spread over all tasks.
 
 Marks meet in joins and sums over all documents. Tasks receive only bitmaps of a fixed size, which say
 which marks may be worth a look; a wrong yes costs work and no result.
@@ -34,7 +36,7 @@ from tabfit.llm.texts import documents
 
 #: Bytes of a repeated string, of the grams that mark it, and letters in one step of a merge.
 LENGTH, GRAM, STEP = 100, 32, 4
-#: Bits of a bitmap as a power of 2; bytes of runs that one task merges, on average, and in one shard.
+#: Bits of a bitmap as a power of 2; bytes of runs that one task merges, on average, and at most for one mark; bytes in one shard.
 BITMAP_BITS, GROUP_BYTES, SHARD_BYTES = 27, 300_000, 100_000
 ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -193,6 +195,35 @@ def repeated_windows(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": group["doc_id"].to_numpy()[owner[later]], "start": start, "n": np.ones(len(start), np.int64)})
 
 
+def window_hashes(pieces: DataFrame) -> DataFrame:
+    """Each window of the runs by doc_id and start, with its mark and the hash of its content."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), 2000):
+                part = batch.iloc[first : first + 2000]
+                text, n = b"".join(part["content"]), part["n"].to_numpy()
+                power, inverse = _powers(max(1 << 17, 1 << len(text).bit_length()))
+                summed = np.zeros(len(text) + 1, np.uint64)
+                np.cumsum((np.frombuffer(text, np.uint8) + np.uint64(1)) * power[: len(text)], out=summed[1:])
+                offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                size = n + LENGTH - 1
+                at = np.repeat(np.cumsum(size) - size, n) + offset
+                content = mixed((summed[at + LENGTH] - summed[at]) * inverse[at]).view(np.int64)
+                own = {c: np.repeat(part[c].to_numpy(), n) for c in ("doc_id", "start", "mark")}
+                yield pd.DataFrame(own | {"content": content}).assign(start=own["start"] + offset)
+
+    return pieces.select("doc_id", "start", "n", "mark", "content").mapInPandas(run, "doc_id long, start long, mark long, content long")
+
+
+def later_windows(pieces: DataFrame) -> DataFrame:
+    """Windows of the runs that also start earlier, found by their hashes."""
+    found = stored(window_hashes(pieces), "windows")
+    firsts = found.groupBy("mark", "content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
+    later = found.join(firsts.where("copies > 1"), ["mark", "content"]).where(F.struct("doc_id", "start") > F.col("first"))
+    return later.select("doc_id", "start", F.lit(1).cast("long").alias("n"))
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Runs of ``n`` windows from ``start`` on, by doc_id, whose text also starts earlier in the corpus."""
     context = docs.sparkSession.sparkContext
@@ -228,10 +259,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         return [np.full(at.sum(), doc_id), start[at], n[at], mark[at], cut]
 
     pieces = stored(_each_text(docs, "doc_id long, start long, n long, mark long, content binary", contents), "open-runs")
-    volume = pieces.agg(F.coalesce(F.sum(F.length("content")), F.lit(0))).first()[0]
+    volumes = stored(pieces.groupBy("mark").agg(F.sum(F.length("content")).alias("volume")), "volumes")
+    large = F.broadcast(volumes.where(F.col("volume") > GROUP_BYTES).select("mark"))  # at most one for each GROUP_BYTES
+    volume = volumes.where(F.col("volume") <= GROUP_BYTES).agg(F.coalesce(F.sum("volume"), F.lit(0))).first()[0]
     groups = 1 + volume // GROUP_BYTES
-    windows = pieces.groupBy(F.pmod(F.xxhash64("mark"), F.lit(groups))).applyInPandas(repeated_windows, "doc_id long, start long, n long")
-    return copies.select("doc_id", "start", "n").union(windows)
+    windows = pieces.join(large, "mark", "left_anti").groupBy(F.pmod(F.xxhash64("mark"), F.lit(groups))).applyInPandas(repeated_windows, "doc_id long, start long, n long")
+    return copies.select("doc_id", "start", "n").union(windows).union(later_windows(pieces.join(large, "mark", "left_semi")))
 
 
 def spans(ranges: np.ndarray) -> list[tuple[int, int]]:

@@ -49,6 +49,24 @@ def test_removal_equals_brute_force(spark, rows, monkeypatch, tmp_path, small):
     assert {i: (got[i], want[i]) for i in want if got[i] != want[i]} == {} and len(got) == len(rows)
 
 
+def test_runs_of_a_common_line_are_split(spark, monkeypatch, tmp_path):
+    random.seed(7)
+    text = lambda n: "".join(random.choices("abcdefgh ", k=n))
+    line, longer = "one made-up line in very many documents", text(90)
+    rows = [(i, text(120) + line + (longer if i % 40 == 0 else "") + text(120)) for i in range(1500)]
+    merge = substrings.repeated_windows
+
+    def bounded(group):
+        assert group["content"].map(len).sum() < 100_000
+        return merge(group)
+
+    monkeypatch.setattr(substrings, "GROUP_BYTES", 20_000)
+    monkeypatch.setattr(substrings, "repeated_windows", bounded)
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: tuple(r)[1:] for r in substrings.document_repeats(spark, str(tmp_path)).collect()}
+    assert got == brute(rows) and sum(r[1] for r in got.values()) > 0
+
+
 def test_rows_keep_their_columns(spark):
     line = "the same long line of made-up text, which is over a hundred bytes long, stands in both of these documents. "
     docs = spark.createDataFrame([(2, line + "tail", 9), (1, line, 9), (3, None, 9)], "doc_id long, text string, n_chars long")
