@@ -29,7 +29,7 @@ from tabfit.sources.landing import SPARSE_LINES, read_table, upload_date
 
 GMM_K = 5
 GMM_TOL = 1e-3
-GMM_MAX_ITER = 100
+GMM_MAX_ITER = 1000
 GMM_UNIT = 3.0
 GMM_STARTS = 3
 SEED = 42

@@ -75,3 +75,11 @@ def test_error_slices_count_each_test_record_once_a_field(spark, data_dir):
     slices = census.census_error_slices(spark, tables).groupBy("field").agg(F.sum("rows").alias("rows"), F.sum("wrong").alias("wrong")).collect()
     rows, wrong = census.census_naive_bayes_predictions(spark, tables).count(), census.census_misclassified(spark, tables).count()
     assert len(slices) == 8 and {(r["rows"], r["wrong"]) for r in slices} == {(rows, wrong)}
+
+
+def test_mixture_fits_may_take_a_thousand_steps(monkeypatch):
+    asked = []
+    monkeypatch.setattr(sparse, "unit_variance", lambda spark, tables: (None, None))
+    monkeypatch.setattr(sparse, "fit_gmm", lambda points, k, tol, steps, *rest, **named: asked.append((tol, steps)))
+    sparse.fitted_mixture(None, "")
+    assert asked == [(1e-3, 1000)]
