@@ -9,7 +9,10 @@ subsets whose hashes agree. Subsets of several densities serve short and long te
 The lexicon is sent to all tasks. At most (mean distinct words of a document) / LEAST_SHARE words can
 reach the lower bound of the band, so its size does not grow with the number of documents.
 
-Defined results: a null text counts as empty. A text without a word of the lexicon is hashed whole. Equal
+Copies of a text count once in the document frequencies. A text with fewer than LEAST_WORDS words of the lexicon, as in a
+rare language or a large group of near copies, is told by all of its own words, under the same subsets.
+
+Defined results: a null text counts as empty. A text without words is hashed whole. Equal
 texts get equal fingerprints, and repeated rows and extra columns do no harm.
 """
 
@@ -24,10 +27,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tabfit.llm.storage import stored
 from tabfit.llm.texts import byte_words, count_words
 
 #: Band of document frequency, as shares of all documents; words of a single document never count.
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
+#: Distinct words of the lexicon that a text needs to be told by them.
+LEAST_WORDS = 8
 #: A subset of density d holds one in 4^d words of the lexicon; so many subsets have each density.
 DENSITIES, SUBSETS = (1, 2, 3, 4, 5, 6), 8
 #: Hexadecimal digits of one subset's hash.
@@ -37,43 +43,60 @@ ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 def build_lexicon(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """Sorted words whose document frequency over all documents lies in the band."""
-    total = docs.count()
-    seen = count_words(docs.select(F.col(text_col).alias("text"), F.lit(True).alias("counts")), lambda text: set(byte_words(text)))
+    """Sorted words whose document frequency over all distinct texts lies in the band."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(text.alias("text"), F.xxhash64(text).alias("hash"), F.length(text).alias("size"))
+    kinds = stored(texts.groupBy("hash", "size").count(), "text-hashes")
+    total, copied = kinds.count(), kinds.where("count > 1").select("hash", "size")
+    once = texts.join(copied, ["hash", "size"], "left_anti")
+    distinct = once.unionByName(texts.join(copied, ["hash", "size"], "left_semi").dropDuplicates(["hash", "size"]))
+    seen = count_words(distinct.select("text", F.lit(True).alias("counts")), lambda text: set(byte_words(text)))
     band = seen.where(F.col("n").between(max(2, LEAST_SHARE * total), max(2, MOST_SHARE * total)))
     return sorted(r.word for r in band.select("word").collect())
 
 
+def word_hashes(found: list[bytes]) -> np.ndarray:
+    return np.array([int.from_bytes(blake2b(w, digest_size=8).digest()) for w in found], np.uint64)
+
+
+def subsets(hashes: np.ndarray) -> np.ndarray:
+    """A row for each word, which tells the subsets that hold it."""
+    held = []
+    for k, density in enumerate(d for d in DENSITIES for _ in range(SUBSETS)):
+        mixed = (hashes ^ np.uint64(k + 1)) * ODD
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX
+        held.append(mixed >> np.uint64(64 - 2 * density) == 0)
+    return np.ascontiguousarray(np.array(held).T)
+
+
 class Lexicon:
     """Words with their hashes and, as bits, the subsets that hold them."""
 
     def __init__(self, joined: str):
         found = joined.encode("utf-8", "replace").split()
         self.place = {w: i for i, w in enumerate(found)}
-        self.hashes = np.array([int.from_bytes(blake2b(w, digest_size=8).digest()) for w in found], np.uint64)
-        self.held = []
-        for k, density in enumerate(d for d in DENSITIES for _ in range(SUBSETS)):
-            mixed = (self.hashes ^ np.uint64(k + 1)) * ODD
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX
-            self.held.append(mixed >> np.uint64(64 - 2 * density) == 0)
-        self.subsets = len(self.held)
-        self.held = np.ascontiguousarray(np.array(self.held).reshape(self.subsets, len(found)).T)  # a row for each word
-        self.powers = np.cumprod(np.full(len(found), ODD))
+        self.hashes = word_hashes(found)
+        self.held = subsets(self.hashes)
+        self.subsets = len(DENSITIES) * SUBSETS
 
     def fingerprint(self, text: str | None) -> str:
         """DIGITS hexadecimal digits for each subset; dashes where the text has no word of it."""
         text = text or ""
         terms = np.unique(np.fromiter(map(self.place.get, byte_words(text), repeat(-1)), np.int32))
         terms = terms[terms >= 0]
-        if not len(terms):
+        hashes, held = self.hashes[terms], self.held[terms]
+        if len(terms) < LEAST_WORDS:
+            hashes = word_hashes(sorted(set(byte_words(text))))
+            held = subsets(hashes)
+        if not len(hashes):
             return blake2b(text.encode("utf-8", "replace"), digest_size=DIGITS // 2).hexdigest() * self.subsets
-        subset, term = np.nonzero(self.held[terms].T)
+        subset, term = np.nonzero(held.T)
         first = np.flatnonzero(np.diff(subset, prepend=-1))
         place = np.arange(len(subset)) - np.repeat(first, np.diff(first, append=len(subset)))
         codes = np.full(self.subsets, EMPTY.encode())
         if len(first):
             # Hash of each subset's sorted words: a polynomial of their hashes, cut to its upper bits.
-            mixed = np.add.reduceat(self.hashes[terms[term]] * self.powers[place], first)
+            mixed = np.add.reduceat(hashes[term] * np.cumprod(np.full(len(hashes), ODD))[place], first)
             mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX >> np.uint64(64 - 4 * DIGITS)
             codes[subset[first]] = [b"%0*x" % (DIGITS, code) for code in mixed.tolist()]
         return codes.tobytes().decode()

@@ -25,6 +25,25 @@ def test_alike_texts_share_hashes(spark):
     assert same == 1 and alike > 0.4 and other < 0.2 and none == 0
 
 
+def test_near_copies_in_large_groups_and_rare_languages(spark):
+    random.seed(3)
+    text = lambda kind: " ".join(f"{kind}{random.randint(0, 3000)}" for _ in range(120))
+    copied, rare = text("c"), text("r")
+    edited = lambda t, i: t.rsplit(" ", 4)[0] + f" e{i} f{i}"
+    rows = [text("w") for _ in range(100)] + [copied] * 30 + [edited(copied, i) for i in range(40)] + [rare]
+    docs = spark.createDataFrame([(t,) for t in rows], "text string")
+    known = fingerprint.build_lexicon(docs)
+    pairs = spark.createDataFrame([(copied, edited(copied, 1)), (rare, edited(rare, 1)), (copied, rare)], "a string, b string")
+    a, b = (fingerprint.fingerprints(F.col(c), known) for c in "ab")
+    one, two, other = [r[0] for r in pairs.select(fingerprint.likeness(a, b)).collect()]
+    assert one > 0.4 and two > 0.4 and other < 0.2
+
+
+def test_copies_count_once(spark):
+    docs = spark.createDataFrame([("a b",)] * 50 + [("a c",), ("d",), (None,)], "text string")
+    assert fingerprint.build_lexicon(docs) == ["a"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert fingerprint.build_lexicon(docs) == []
