@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tabfit.llm.texts import SPACES, documents, fresh_names, let, words
 
 SYMBOLS = r"[#*$%&|<>]+"
+#: Words that a document needs.
+LEAST_WORDS = 50
 
 #: Name and condition of each rule; the conditions take the text column.
 Rules = dict[str, Callable[[Column], Column]]
@@ -39,6 +41,7 @@ def _repeated_line_share(text: Column) -> Column:
 
 #: Thresholds follow public web-text filters, widened for languages with long compound words.
 DEFAULT_RULES: Rules = {
+    "few words": lambda text: F.size(words(text)) < LEAST_WORDS,
     "symbols": lambda text: share(text, SYMBOLS) > 0.05,
     "digits and marks": lambda text: share(text, r"[!-@\[-`{-~]+") > 0.3,
     "repeated lines": lambda text: _repeated_line_share(text) > 0.3,
@@ -143,16 +146,17 @@ def keep_good(docs: DataFrame, text_col: str = "text", rules: Rules | None = Non
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the verdict of the rules for every document.
 
-    A document with under 50 words, or with over half of its words in repeated three-word windows,
+    A document with under LEAST_WORDS words, or with over half of its words in repeated three-word windows,
     fails before the cascade starts.
     """
     docs = documents(spark, tables_dir).select("doc_id", "text")
     order = order_rules(docs, DEFAULT_RULES)
-    counted = {  # two rules can use what is counted anyway
+    counted = {  # three rules can use what is counted anyway
+        "few words": lambda text: F.col("base_failed"),
         "symbols": lambda text: F.col("n_symbols") > 0.05 * F.length(text),
         "repeated words": lambda text: F.col("base_failed"),
     }
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     verdict = cascade(F.col("text"), DEFAULT_RULES | counted, order)
     return (
         text_statistics(docs)

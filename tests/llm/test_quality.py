@@ -53,3 +53,9 @@ def test_cascade_keeps_clean_rows_whatever_the_order(spark):
         assert kept.count() == 2
     assert quality.keep_good(docs.limit(0)).count() == 0
     assert sorted(quality.order_rules(docs, quality.DEFAULT_RULES)) == sorted(names)
+
+
+def test_short_documents_go(spark):
+    rows = [(n, " ".join(f"word{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for i in range(n))) for n in (3, 49, 50, 90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {50, 90}
