@@ -27,7 +27,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tabfit.llm.texts import documents
+from tabfit.llm.texts import documents, fresh_names, slices
 
 #: What the vocabulary's files call the words that are encoded one by one; white space is dropped.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -146,18 +146,18 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
-    """Adds token_ids and decoded, the text that the ids stand for, to the documents."""
+    """Adds token_ids and decoded, the text that the ids stand for; a name that is taken gets a ``_`` at its end."""
 
-    @F.pandas_udf("token_ids array<int>, decoded string")
+    @F.pandas_udf("ids array<int>, decoded string")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(vocabulary)
-        for batch in texts:
-            ids = [own.encode(text) for text in batch]
-            yield pd.DataFrame({"token_ids": ids, "decoded": [own.decode(i.tolist()) for i in ids]})
+        for part in slices(texts):
+            ids = [own.encode(text) for text in part]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [own.decode(i.tolist()) for i in ids]})
 
-    return docs.withColumn("token_ids", encode(text_col)).withColumns(
-        {"decoded": F.col("token_ids.decoded"), "token_ids": F.col("token_ids.token_ids")}
-    )
+    found, ids, decoded = fresh_names(docs, "found", "token_ids", "decoded")
+    coded = docs.withColumn(found, encode(text_col))
+    return coded.select(*(F.col(f"`{c}`") for c in docs.columns), F.col(f"{found}.ids").alias(ids), F.col(f"{found}.decoded").alias(decoded))
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:

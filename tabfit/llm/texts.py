@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 #: Distinct words that a task counts before it passes them on.
 COUNTED = 300_000
+#: Letters of text that a task turns into tokens at a time.
+SLICE = 2_000_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,14 +31,14 @@ def byte_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").split()
 
 
-def count_words(texts: DataFrame, find: Callable[[str | None], Iterable[bytes]]) -> DataFrame:
+def count_words(texts: DataFrame, find: Callable[[str | None], Iterable[bytes | str]]) -> DataFrame:
     """Each ``word`` that ``find`` sees in a text, with ``n``, how often it is seen where ``counts`` is true.
 
     ``texts`` has the columns text and counts. Tasks add up what they see, so a frequent word is shuffled rarely.
     """
 
     def table(seen: Counter) -> pd.DataFrame:
-        return pd.DataFrame({"word": pd.Series([w.decode() for w in seen], dtype=object), "n": pd.Series(list(seen.values()), dtype="int64")})
+        return pd.DataFrame({"word": pd.Series([w.decode() if isinstance(w, bytes) else w for w in seen], dtype=object), "n": pd.Series(list(seen.values()), dtype="int64")})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
@@ -52,6 +54,20 @@ def count_words(texts: DataFrame, find: Callable[[str | None], Iterable[bytes]])
     return texts.select("text", "counts").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def slices(batches: Iterable[pd.Series]) -> Iterator[list[str | None]]:
+    """The texts of some batches in order, in lists of about ``SLICE`` letters, so that results stay small."""
+    for batch in batches:
+        part, held = [], 0
+        for text in batch:
+            part.append(text)
+            held += len(text or "")
+            if held >= SLICE:
+                yield part
+                part, held = [], 0
+        if part:
+            yield part
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is worked out once, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -43,3 +43,9 @@ def test_documents_with_odd_rows(spark, library):
     assert digests[3].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
     assert digests[0].n_tokens == 0 and digests[0].decoded_sha256 == hashlib.sha256(b"").hexdigest()
     assert bpe.token_digests(docs.limit(0), bpe.read_vocabulary()).count() == 0
+
+
+def test_documents_keep_their_columns(spark):
+    docs = spark.createDataFrame([(1, "Two words", "mine"), (2, None, None)], "doc_id long, text string, decoded string")
+    rows = bpe.encode_documents(docs, bpe.read_vocabulary()).orderBy("doc_id").collect()
+    assert [(r.decoded, len(r.token_ids), r.decoded_) for r in rows] == [("mine", 2, "two</w> words</w>"), (None, 0, "")]
