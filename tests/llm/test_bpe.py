@@ -37,7 +37,7 @@ def test_documents_with_odd_rows(spark, library):
     rows = [(1, None, "x"), (2, "", "y"), (2, "", "y"), (None, "Two words", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
     got = bpe.encode_documents(docs, bpe.read_vocabulary()).collect()
-    assert [(len(r.token_ids), r.decoded) for r in got] == [(0, ""), (0, ""), (0, ""), (2, "two</w> words</w>")]
+    assert [(len(r.token_ids_), r.decoded) for r in got] == [(0, ""), (0, ""), (0, ""), (2, "two</w> words</w>")]
     digests = bpe.token_digests(docs, bpe.read_vocabulary()).collect()
     ids = library.encode("Two words", add_special_tokens=False).ids
     assert digests[3].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
