@@ -1,8 +1,8 @@
 """Multinomial naive Bayes with Laplace smoothing.
 
-Fitting is one grouped aggregate keyed by class: row counts and per-position feature sums
-(partially aggregated in every task), so only classes x features numbers reach the Spark driver. Scoring inlines the log-probabilities as
-literals: a per-row expression with no join.
+Fitting is a grouped aggregate keyed by class and position (partially aggregated in every task), so plans stay small
+at any width and only classes x features numbers reach the Spark driver. Scoring dense vectors inlines the
+log-probabilities as literals: a per-row expression with no join. Sparse vectors are scored by their stored entries.
 
     log_prior_c = ln((n_c + lambda) / (N + C * lambda))
     log_prob_cj = ln((S_cj + lambda) / (sum_j S_cj + d * lambda))
@@ -35,25 +35,37 @@ class NaiveBayesModel:
         return spark.createDataFrame(rows, "label double, feature int, log_prior double, log_prob double")
 
 
+#: Position whose class sums are the numbers of rows.
+ROWS = -1
+
+
+def class_sums(df: DataFrame, label: str, indices: Column, values: Column) -> tuple[dict[float, int], dict[float, dict[int, float]]]:
+    """Rows of each class, and the sum of its values by position, from one pass.
+
+    Raises ValueError when a value is negative.
+    """
+    entries = F.arrays_zip(
+        F.concat(F.array(F.lit(ROWS)), indices).alias("at"), F.concat(F.array(F.lit(1.0)), values).alias("value")
+    )
+    found = df.select(F.col(label).alias("class"), F.explode(entries).alias("e")).groupBy("class", "e.at")
+    counts, sums = {}, {}
+    for r in found.agg(F.sum("e.value").alias("total"), F.min("e.value").alias("least")).collect():
+        if r["least"] < 0:
+            raise ValueError("naive Bayes needs non-negative feature values")
+        if r["at"] == ROWS:
+            counts[float(r["class"])] = int(r["total"])
+        else:
+            sums.setdefault(float(r["class"]), {})[r["at"]] = float(r["total"])
+    return counts, sums
+
+
 def fit_naive_bayes(df: DataFrame, width: int, smoothing: float = 1.0, label: str = "label", col: str = "features") -> NaiveBayesModel:
     """Fit from one aggregate pass; raises ValueError when a feature value is negative."""
-    x = F.col(col)
-    rows = (
-        df.groupBy(F.col(label).alias("_c"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.sum(x.getItem(j)).alias(f"s{j}") for j in range(width)],
-            *[F.min(x.getItem(j)).alias(f"lo{j}") for j in range(width)],
-        )
-        .collect()
-    )
-    if any(r[f"lo{j}"] is not None and r[f"lo{j}"] < 0 for r in rows for j in range(width)):
-        raise ValueError("naive Bayes needs non-negative feature values")
-    counts = {float(r["_c"]): int(r["n"]) for r in rows}
+    counts, sums = class_sums(df, label, F.slice(F.sequence(F.lit(0), F.size(col)), 1, F.size(col)), F.col(col))
     labels = sorted(counts)
     total = sum(counts.values())
     k = len(labels)
-    s = {float(r["_c"]): [float(r[f"s{j}"] or 0.0) for j in range(width)] for r in rows}
+    s = {lab: [sums.get(lab, {}).get(j, 0.0) for j in range(width)] for lab in labels}
     log_prior = [math.log((counts[lab] + smoothing) / (total + k * smoothing)) for lab in labels]
     log_prob = []
     for lab in labels:

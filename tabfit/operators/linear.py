@@ -25,6 +25,8 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -322,3 +324,37 @@ def _iteration_frame(df: DataFrame) -> DataFrame:
 
 def predict_logistic_score(model: LinearModel, features: Column) -> Column:
     return sigmoid(dot(features, list(model.weights)))
+
+
+def standardized_ridge(g: Gram, constant: np.ndarray, reg: float) -> LinearModel:
+    """Minimiser of (1/2n)|Zw + b - y|^2 + (reg/2)|w|^2, where Z holds the standardised features; b has no penalty.
+
+    Means and sample deviations follow from the same summary, so no pass over the data is needed. Positions
+    where ``constant`` is true count as 0. The model takes features that are not standardised.
+    """
+    d, n = g.width, g.n
+    mean = g.matrix[d] / n
+    spread = g.matrix / n - np.outer(mean, mean)
+    std = np.sqrt(np.maximum(np.diag(spread)[:d], 0) * n / max(n - 1, 1))
+    used = np.flatnonzero(~constant & (std > 0))
+    s, weights = std[used], np.zeros(d)
+    weights[used] = np.linalg.solve(spread[np.ix_(used, used)] / np.outer(s, s) + reg * np.eye(len(used)), spread[used, d + 1] / s) / s
+    return LinearModel(weights, float(mean[d + 1] - weights @ mean[:d]), 0, 0.0, reg, 0)
+
+
+def fit_converged_logistic(df: DataFrame, reg: float = 0.01, label: str = "label", col: str = "features") -> LinearModel:
+    """Minimiser of the mean logistic loss + (reg/2)|w|^2 with an intercept that has no penalty.
+
+    Spark's own L-BFGS takes one aggregate for each step and stops when the loss stays the same. Raises ValueError
+    when there are not both labels, as the loss then has no minimum.
+    """
+    data = df.select(F.col(label).alias("label"), array_to_vector(col).alias("vector"))
+    if data.select("label").distinct().count() != 2:
+        raise ValueError("a logistic fit needs rows of both labels")
+    fit = LogisticRegression(featuresCol="vector", regParam=reg, standardization=False, tol=1e-14, maxIter=1000).fit(data)
+    return LinearModel(fit.coefficients.toArray(), fit.intercept, fit.summary.totalIterations, 0.0, reg, 1000)
+
+
+def logistic_loss(label: Column, z: Column) -> Column:
+    """ln(1 + e^z) - label * z, finite for any finite z."""
+    return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - label * z

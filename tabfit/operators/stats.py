@@ -44,8 +44,8 @@ def vector_moments(df: DataFrame, width: int, col: str = "features") -> DataFram
     return out.select("feature", "mean", "std")
 
 
-def sparse_moments(points: DataFrame, rows: int, width: int) -> DataFrame:
-    """``feature, mean, std`` of sparse points (``indices``, ``values``) as if dense, absent entries being 0.
+def entry_moments(points: DataFrame, rows: int) -> DataFrame:
+    """``feature, mean, std`` of the positions that sparse points (``indices``, ``values``) fill, absent entries being 0.
 
     Only stored entries are read. The zeros of each position follow from ``rows``, the number of points.
     """
@@ -56,11 +56,16 @@ def sparse_moments(points: DataFrame, rows: int, width: int) -> DataFrame:
     n, m = F.col("n"), F.col("m")
     same = (F.col("low") == F.col("high")) & ((n == rows) | (F.col("low") == 0))
     spread = n * F.col("v") + m * m * n * (rows - n) / rows
-    found = per.select(
+    return per.select(
         "feature",
         F.when(same, F.col("low")).otherwise(m * n / rows).alias("mean"),
         F.when(same, 0.0).otherwise(F.sqrt(spread / max(rows - 1, 1))).alias("std"),
     )
+
+
+def sparse_moments(points: DataFrame, rows: int, width: int) -> DataFrame:
+    """``entry_moments`` with a row for every position up to ``width``."""
+    found = entry_moments(points, rows)
     std = F.coalesce("std", F.lit(0.0)) if rows > 1 else F.lit(None).cast("double")
     return _positions(points, width).join(found, "feature", "left").select("feature", F.coalesce("mean", F.lit(0.0)).alias("mean"), std.alias("std"))
 

@@ -14,12 +14,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.functions.vectors import dot
 from tabfit.operators import stats
 from tabfit.operators.bayes import fit_naive_bayes, predict_naive_bayes
 from tabfit.operators.cluster import fit_gmm, gmm_components, gmm_probabilities, most_probable
 from tabfit.operators.encoding import encode_census
 from tabfit.operators.features import keyed_split
-from tabfit.operators.linear import Gram, LinearModel, fit_linear_from_gram, gram_mse
+from tabfit.operators.linear import Gram, LinearModel, fit_converged_logistic, fit_linear_from_gram, gram_mse, logistic_loss, sigmoid
 from tabfit.operators.metrics import accuracy, confusion_counts
 from tabfit.operators.tree import fit_tree, predict_tree, tree_rules
 from tabfit.operators.tuning import Candidate, pick_best
@@ -198,6 +199,18 @@ def song_year_regression_job(spark: SparkSession, tables: str, iterations: int =
     return run_year_regression(spark, read_table(spark, tables, SONG_LINES), out, iterations)
 
 
+def regression_report(spark: SparkSession, song_lines: DataFrame, iterations: int = song_plan.BASE_ITERATIONS, out: str | None = None) -> DataFrame:
+    """The year regression on lines of any width, which is found from the lines: the number of ``features``, then the fits.
+
+    Without any numeric line there are no rows.
+    """
+    width = song_source.find_width(song_lines)
+    if width is None:
+        return spark.createDataFrame([], f"features int, {_JOB_SCHEMA}")
+    fits = run_year_regression(spark, song_lines, out or fresh_path(spark, "regression"), iterations, width=width)
+    return fits.select(F.lit(width).alias("features"), "*")
+
+
 def input_fingerprint(df: DataFrame) -> str:
     """A content fingerprint of a landing table (row count and an order-free hash sum)."""
     row = df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("line_id", "line")).alias("h")).first()
@@ -278,6 +291,26 @@ def census_logistic_job(spark: SparkSession, tables: str, out: str | None = None
     return spark.createDataFrame([(tr, te, err)], "train_rows bigint, test_rows bigint, test_error double")
 
 
+def census_converged_logistic_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Logistic fit with an intercept until it has converged; writes rejects, coefficients and test predictions.
+
+    Returns the rows and the mean loss of each split, and the share of wrong test predictions.
+    """
+    out = out or fresh_path(spark, "census_converged_logistic")
+    enc = _census_encoded(spark, read_table(spark, tables, CENSUS_LINES), out)
+    model = fit_converged_logistic(enc.where(F.col("split") == "train"), census_plan.LOGISTIC_REG)
+    _write(spark.createDataFrame(model.terms(), "term string, value double"), f"{out}/coefficients")
+    z = dot(F.col("features"), list(model.weights)) + model.intercept
+    scored = enc.select("line_id", "split", "label", z.alias("z")).withColumn("prediction", F.when(F.col("z") > 0, 1.0).otherwise(0.0))
+    _write(scored.where("split = 'test'").select("line_id", "label", sigmoid(F.col("z")).alias("probability"), "prediction"), f"{out}/predictions")
+    train, test = F.col("split") == "train", F.col("split") == "test"
+    loss, wrong = logistic_loss(F.col("label"), F.col("z")), (F.col("label") != F.col("prediction")).cast("double")
+    return scored.agg(
+        F.count_if(train).alias("train_rows"), F.count_if(test).alias("test_rows"),
+        F.avg(F.when(train, loss)).alias("train_loss"), F.avg(F.when(test, loss)).alias("test_loss"), F.avg(F.when(test, wrong)).alias("test_error"),
+    )
+
+
 def census_score_upsert(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
     """Score the test lines present and merge the predictions into a table keyed by line_id.
 

@@ -31,13 +31,17 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def classify_census_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct ``line_id`` with ``reason`` (null when valid) and the typed fields.
+    """``judge_census_lines`` for a landing table, in which a ``line_id`` may stand more than once."""
+    return judge_census_lines(distinct_lines(lines.select("line_id", "split", "file_name", "line_no", "line")))
+
+
+def judge_census_lines(base: DataFrame) -> DataFrame:
+    """Each line with ``reason`` (null when valid) and the typed fields.
 
     reason: 'empty' (null or white space), 'wrong_field_count' (not exactly 15 comma-separated
     fields; comment lines land here), 'bad_number' (a numeric field is not a finite decimal once
     surrounding ASCII white space is removed). Text fields are kept exactly as written.
     """
-    base = distinct_lines(lines.select("line_id", "split", "file_name", "line_no", "line"))
     parts = F.split(F.col("line"), ",", -1)
     staged = base.select("line_id", "split", "file_name", "line_no", "line", parts.alias("_p"))
     # One projection extracts every field once (numeric ones stripped), so later expressions

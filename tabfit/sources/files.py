@@ -26,10 +26,13 @@ def read_census(spark: SparkSession, path: str, split: str, rejects: bool = Fals
     return census.census_line_rejects(lines) if rejects else census.census_records(lines)
 
 
-def read_libsvm(spark: SparkSession, path: str, rejects: bool = False) -> DataFrame:
-    """LIBSVM lines: ``line_id, label, indices, values`` (0-based indices)."""
+def read_libsvm(spark: SparkSession, path: str, rejects: bool = False, num_features: int | None = None) -> DataFrame:
+    """LIBSVM lines: ``line_id, label, indices, values`` (0-based indices).
+
+    With ``num_features``, lines with a higher index are rejected, so that several files share one width.
+    """
     lines = read_text_lines(spark, path)
-    return libsvm.sparse_line_rejects(lines) if rejects else libsvm.sparse_points(lines)
+    return libsvm.sparse_line_rejects(lines, num_features) if rejects else libsvm.sparse_points(lines, num_features)
 
 
 def read_vectors(spark: SparkSession, path: str, width: int = vectors.DEFAULT_WIDTH, rejects: bool = False) -> DataFrame:

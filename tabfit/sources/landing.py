@@ -35,9 +35,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_id`` is unique per run (partition-based) and ``line_no`` is not known for a distributed
     text read, so it is null. Use this to feed the parsers from raw files rather than a landing table.
+    Only ``\\n`` ends a line; a ``\\r`` belongs to it.
     """
     return (
-        spark.read.text(path)
+        spark.read.text(path, lineSep="\n")
         .select(
             F.monotonically_increasing_id().alias("line_id"),
             F.input_file_name().alias("file_name"),

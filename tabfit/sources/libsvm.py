@@ -18,11 +18,12 @@ _GAP = r"[ \t\r]+"
 _ITEM = r"[0-9]+:" + NUMBER
 
 
-def classify_sparse_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
+def classify_sparse_lines(lines: DataFrame, keep_skipped: bool = False, num_features: int | None = None) -> DataFrame:
     """One row per non-skipped line: ``line_id, file_name, line_no, reason, label, indices, values``.
 
     reason: 'bad_label' (first item not a finite decimal), 'bad_item' (an item is not ``i:v`` with
-    an integer i >= 1 and a finite decimal v), 'unordered' (indices not strictly ascending). With
+    an integer i >= 1 and a finite decimal v), 'unordered' (indices not strictly ascending),
+    'beyond_width' (an index above ``num_features``, where that is given). With
     ``keep_skipped`` blank and comment lines stay too, with reason 'skipped'.
     """
     text = strip_chars(F.col("line"), ASCII_SPACE)
@@ -59,6 +60,8 @@ def classify_sparse_lines(lines: DataFrame, keep_skipped: bool = False) -> DataF
         .when(~items_ok, F.lit("bad_item"))
         .when(~ascending, F.lit("unordered"))
     )
+    if num_features is not None:
+        reason = reason.when(F.array_max(idx_c) > num_features, F.lit("beyond_width"))
     staged = staged.select("*", reason.alias("reason"))
     valid = F.col("reason").isNull()
     return staged.select(
@@ -72,13 +75,13 @@ def classify_sparse_lines(lines: DataFrame, keep_skipped: bool = False) -> DataF
     )
 
 
-def sparse_points(lines: DataFrame) -> DataFrame:
+def sparse_points(lines: DataFrame, num_features: int | None = None) -> DataFrame:
     """Valid lines as ``line_id, label, indices, values``."""
-    c = classify_sparse_lines(lines)
+    c = classify_sparse_lines(lines, num_features=num_features)
     return c.where(F.col("reason").isNull()).select("line_id", "label", "indices", "values")
 
 
-def sparse_line_rejects(lines: DataFrame) -> DataFrame:
+def sparse_line_rejects(lines: DataFrame, num_features: int | None = None) -> DataFrame:
     """Invalid (not skipped) lines as ``line_id, reason``."""
-    c = classify_sparse_lines(lines)
+    c = classify_sparse_lines(lines, num_features=num_features)
     return c.where(F.col("reason").isNotNull()).select("line_id", "reason")

@@ -60,6 +60,12 @@ def song_line_rejects(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame
     return c.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
 
 
+def find_width(lines: DataFrame) -> int | None:
+    """Number of features of most all-numeric lines (the larger on a tie); None without such lines."""
+    found = numeric_width_profile(lines).orderBy(F.desc("lines"), F.desc("width")).first()
+    return found and found["width"]
+
+
 def numeric_width_profile(lines: DataFrame) -> DataFrame:
     """Count all-numeric lines by feature count (fields minus one), whatever that count is.
 
