@@ -13,5 +13,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Use it for rows that several later steps need, so that none of them repeats the work before it.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

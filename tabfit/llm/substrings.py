@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tabfit.llm.storage import stored
-from tabfit.llm.texts import documents
+from tabfit.llm.texts import documents, fresh_names
 
 #: Bytes of a repeated string, of the grams that mark it, and letters in one step of a merge.
 LENGTH, GRAM, STEP = 100, 32, 4
@@ -145,40 +145,45 @@ def transform(group: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def equal_windows(fragments: list[bytes], shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each suffix in merged order, its place in the joined fragments and the number of its block.
+    """For suffixes that share a block, in merged order: the place in the joined fragments and the number of the block.
 
     ``shard`` numbers the fragments' shards in rising order. Suffixes share a block when their first LENGTH
-    letters are equal and none of them is an end.
+    letters are equal and none of them is an end. One that is alone in its block is dropped at once: whatever stands
+    before it, the longer suffix is alone, too.
     """
     group, left = letter_groups(fragments)
     cuts = np.cumsum([len(f) + 1 for f in fragments])[np.flatnonzero(np.diff(shard, append=-1))]
     parts = [transform(group[a:b], left[a:b]) for a, b in zip([0, *cuts], cuts)]
-    sizes = np.array([len(order) for order, _ in parts])
     before = np.concatenate([b for _, b in parts])
-    before = before.astype(np.uint16 if before.max() < 1 << 16 else np.uint32)
-    shards = np.arange(len(parts), dtype=np.uint8 if len(parts) < 256 else np.uint16)
-    source = np.repeat(shards, sizes)
-    last = np.flatnonzero(left <= STEP)  # suffixes that no other one continues
-    last_source, last_group = source[last], group[last].astype(before.dtype) + 1
-    last_block = len(group) + np.arange(len(last), dtype=np.int32)
-    block, seen = np.zeros(len(group), np.int32), np.empty_like(before)
+    before = before.astype(np.uint16 if before.max() < 1 << 16 else np.uint32)  # small numbers sort in linear time
+    places = np.concatenate([order + start for (order, _), start in zip(parts, [0, *cuts])]).astype(np.int32)
+    # From a suffix's row in the transforms to the row of the one that starts STEP letters earlier.
+    row = np.empty(len(places), np.int32)
+    row[places] = np.arange(len(places), dtype=np.int32)
+    ahead = row[places - STEP]
+    row, block = np.arange(len(places), dtype=np.int32), np.zeros(len(places), np.int32)
     for _ in range(LENGTH // STEP):
-        seen[np.argsort(source, kind="stable")] = before
-        go = np.flatnonzero(seen)
-        letters = np.concatenate([last_group, seen[go]])
-        moved = np.argsort(letters, kind="stable")
-        letters = letters[moved]
-        source = np.concatenate([last_source, source[go]])[moved]
-        block = np.concatenate([last_block, block[go]])[moved]
-        new = (block[1:] != block[:-1]) | (letters[1:] != letters[:-1])
-        block = np.concatenate([[0], np.cumsum(new, dtype=np.int32)]).astype(np.int32)
-    places = np.empty(len(group), np.int64)
-    places[np.argsort(source, kind="stable")] = np.concatenate([o + s for (o, _), s in zip(parts, np.cumsum(sizes) - sizes)])
-    return places, block
+        letters = before[row]
+        go = np.flatnonzero(letters)
+        go = go[np.argsort(letters[go], kind="stable")]
+        letters, block, row = letters[go], block[go], ahead[row[go]]
+        new = np.ones(len(row) + 1, bool)  # where a block begins, and behind the last
+        new[1:-1] = (block[1:] != block[:-1]) | (letters[1:] != letters[:-1])
+        kept = ~(new[:-1] & new[1:])
+        row, block = row[kept], np.cumsum(new[:-1], dtype=np.int32)[kept]
+    return places[row].astype(np.int64), block
+
+
+def joined(doc_id: np.ndarray, start: np.ndarray) -> pd.DataFrame:
+    """Windows as runs of neighbours: doc_id, start and their number n."""
+    order = np.lexsort((start, doc_id))
+    doc_id, start = doc_id[order], start[order]
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(start)), bool), (np.diff(start) != 1) | (np.diff(doc_id) != 0)]))
+    return pd.DataFrame({"doc_id": doc_id[first], "start": start[first], "n": np.diff(first, append=len(start))})
 
 
 def repeated_windows(group: pd.DataFrame) -> pd.DataFrame:
-    """Windows of the group's runs that also start earlier, as doc_id, start and n = 1."""
+    """Windows of the group's runs that also start earlier, as doc_id, start and number of neighbours."""
     group = group.sort_values(["doc_id", "start"], ignore_index=True)
     fragments = list(group["content"])
     size = np.array([len(f) + 1 for f in fragments])
@@ -192,7 +197,7 @@ def repeated_windows(group: pd.DataFrame) -> pd.DataFrame:
     np.minimum.at(first, block, places)  # places follow document and start
     later = places > first[block]
     start = group["start"].to_numpy()[owner[later]] + offset[later]
-    return pd.DataFrame({"doc_id": group["doc_id"].to_numpy()[owner[later]], "start": start, "n": np.ones(len(start), np.int64)})
+    return joined(group["doc_id"].to_numpy()[owner[later]], start)
 
 
 def window_hashes(pieces: DataFrame) -> DataFrame:
@@ -279,8 +284,8 @@ def spans(ranges: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
-def with_spans(docs: DataFrame) -> DataFrame:
-    """Adds removed, an array of byte spans (start and end) to take out, to each document."""
+def with_spans(docs: DataFrame, name: str = "removed") -> DataFrame:
+    """Adds a column with an array of byte spans (start and end) to take out of each document."""
 
     @F.pandas_udf("array<struct<start:long,end:long>>")
     def join(ranges: pd.Series) -> pd.Series:
@@ -288,7 +293,7 @@ def with_spans(docs: DataFrame) -> DataFrame:
 
     texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ranges = repeated_ranges(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
-    return docs.join(ranges.select("doc_id", join("ranges").alias("removed")), "doc_id", "left")
+    return docs.join(ranges.select("doc_id", join("ranges").alias(name)), "doc_id", "left")
 
 
 def cut(text: str | None, removed: list | None) -> bytes:
@@ -310,8 +315,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def shorten(texts: pd.Series, removed: pd.Series) -> pd.Series:
         return pd.Series([cut(t, r).decode("utf-8", "ignore") for t, r in zip(texts, removed)], dtype=object)
 
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(shorten("text", "removed"))
-    found = with_spans(docs).withColumn("text", text).select(docs.columns)
+    name = fresh_names(docs, "removed")[0]
+    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(shorten("text", name))
+    found = with_spans(docs, name).withColumn("text", text).select(docs.columns)
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else found
 
 
