@@ -32,9 +32,9 @@ def byte_words(text: str | None) -> list[bytes]:
 
 
 def count_words(texts: DataFrame, find: Callable[[str | None], Iterable[bytes | str]]) -> DataFrame:
-    """Each ``word`` that ``find`` sees in a text, with ``n``, how often it is seen where ``counts`` is true.
+    """Each ``word`` that ``find`` sees in a text, with ``n``, how often, each text counting ``counts`` times.
 
-    ``texts`` has the columns text and counts. Tasks add up what they see, so a frequent word is shuffled rarely.
+    ``texts`` has the columns text and counts, a number or boolean. Tasks add up what they see, so a frequent word is shuffled rarely.
     """
 
     def table(seen: Counter) -> pd.DataFrame:
@@ -45,7 +45,11 @@ def count_words(texts: DataFrame, find: Callable[[str | None], Iterable[bytes |
         for batch in batches:
             for text, counts in zip(batch["text"], batch["counts"]):
                 found = find(text)
-                seen.update(found if counts else dict.fromkeys(found, 0))
+                if counts == 1:
+                    seen.update(found)
+                else:
+                    for word in found:
+                        seen[word] += counts
                 if len(seen) > COUNTED:
                     yield table(seen)
                     seen.clear()

@@ -39,6 +39,14 @@ def test_near_copies_in_large_groups_and_rare_languages(spark):
     assert one > 0.4 and two > 0.4 and other < 0.2
 
 
+def test_one_changed_word_leaves_a_text_alike():
+    words = [f"w{i}" for i in range(68)]
+    for known in (0, 7, 8, 40, 68):
+        own = fingerprint.Lexicon("\n".join(sorted(words[:known])))
+        changed = [own.fingerprint(" ".join([*words[:i], "other", *words[i + 1 :]])) for i in range(68)]
+        assert fingerprint.shares([own.fingerprint(" ".join(words))] * 68, changed).min() > 0.3
+
+
 def test_copies_count_once(spark):
     docs = spark.createDataFrame([("a b",)] * 50 + [("a c",), ("d",), (None,)], "text string")
     assert fingerprint.build_lexicon(docs) == ["a"]
@@ -51,7 +59,7 @@ def test_empty_table(spark):
 
 
 def test_missing_fingerprint_is_like_nothing(spark):
-    held = "12ab" * len(fingerprint.DENSITIES) * fingerprint.SUBSETS
+    held = "12ab" * 2 * len(fingerprint.NUMBERS)
     pairs = spark.createDataFrame([(held, None), (None, held), (None, None), (held, held)], "a string, b string")
     assert [r[0] for r in pairs.select(fingerprint.likeness(F.col("a"), F.col("b"))).collect()] == [0, 0, 0, 1]
 
