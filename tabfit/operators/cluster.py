@@ -16,12 +16,13 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import argmin_index, squared_distance
 
-#: k-means fits that run side by side.
+#: Fits from different starts that run side by side.
 PARALLEL_FITS = 4
 
 
@@ -41,22 +42,34 @@ def _in_units(col: str, unit: float) -> Column:
     return array_to_vector(F.transform(col, lambda x: x / unit)).alias("vector")
 
 
+def density_unit(df: DataFrame, col: str = "features") -> float:
+    """The unit in which a Gaussian as wide as the data has a typical density of 1, whatever the number of features.
+
+    That is sqrt(2 pi e) times the root of the features' mean variance; 1 if no feature varies.
+    """
+    variance = df.select(Summarizer.variance(array_to_vector(col))).first()[0].toArray()
+    return float(np.sqrt(2 * np.pi * np.e * variance.mean())) if variance.any() else 1.0
+
+
 def fit_gmm(
     df: DataFrame, k: int = 5, tol: float = 1e-3, max_iter: int = 1000, seed: int = 42, col: str = "features",
-    unit: float = 8.0, starts: int = 5,
+    unit: float | None = None, starts: int = 3,
 ) -> Mixture:
-    """The likeliest of several Gaussian mixtures with full covariances, fitted from different seeds.
+    """The likeliest of several Gaussian mixtures with full covariances, fitted side by side from different seeds.
 
-    Values are divided by ``unit`` for the fit. Spark adds about 2e-16 to each density, and with dozens of
-    features densities can lie far below that, so that all components look alike. A larger unit raises
-    them; one that is too large slows fits of components that are flat in some direction.
+    Values are divided by ``unit`` for the fit, by default ``density_unit``. Spark adds about 2e-16 to each
+    density, and with dozens of features densities can lie far below that, so that all components look alike.
     """
+    unit = density_unit(df, col) if unit is None else unit
     data = df.select(_in_units(col, unit)).persist()
+
+    def fit(start: int) -> GaussianMixtureModel:
+        return GaussianMixture(featuresCol="vector", k=k, tol=tol, maxIter=max_iter, seed=seed + start).fit(data)
+
     try:
-        fits = [
-            GaussianMixture(featuresCol="vector", k=k, tol=tol, maxIter=max_iter, seed=seed + i).fit(data)
-            for i in range(starts)
-        ]
+        data.count()  # fills the cache once, before the fits share it
+        with ThreadPool(PARALLEL_FITS) as pool:
+            fits = pool.map(fit, range(starts), chunksize=1)
         return Mixture(max(fits, key=lambda m: m.summary.logLikelihood), unit)
     finally:
         data.unpersist()

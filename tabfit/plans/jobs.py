@@ -344,8 +344,6 @@ def sparse_clustering_job(spark: SparkSession, tables: str, k: int = sparse_plan
     rows, width = sparse_plan.point_shape(pts)
     moments = _write(stats.sparse_moments(pts, rows, width), f"{out}/feature_moments")
     uv = _write(sparse_plan.scaled(pts, moments, width), f"{out}/unit_variance")
-    model = fit_gmm(
-        uv, k, sparse_plan.GMM_TOL, sparse_plan.GMM_MAX_ITER, sparse_plan.SEED, unit=sparse_plan.GMM_UNIT, starts=sparse_plan.GMM_STARTS
-    )
+    model = fit_gmm(uv, k, sparse_plan.GMM_TOL, sparse_plan.GMM_MAX_ITER, sparse_plan.SEED, starts=sparse_plan.GMM_STARTS)
     _write(stats.value_counts(most_probable(gmm_probabilities(model, uv)), "component", "points"), f"{out}/cluster_sizes")
     return _write(gmm_components(spark, model), f"{out}/components")

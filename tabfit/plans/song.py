@@ -330,13 +330,13 @@ def song_feature_drift(spark: SparkSession, tables: str) -> DataFrame:
 
     The month comes from the date folder before the file's name; points without a real date form one group.
     """
-    months = spark.read.parquet(f"{tables}/song_lines.parquet").select(
-        "line_id", F.date_format(upload_date("file_name"), "yyyy-MM").alias("upload_month")
-    )
     return (
-        song_points(spark, tables)
-        .join(months, "line_id")
-        .select("upload_month", F.posexplode("features").alias("feature", "x"))
+        song_source.classify_song_lines(lines(spark, tables), WIDTH)
+        .where("reason is null")
+        .select(
+            F.date_format(upload_date("file_name"), "yyyy-MM").alias("upload_month"),
+            F.posexplode("features").alias("feature", "x"),
+        )
         .groupBy("upload_month", "feature")
         .agg(F.avg("x").alias("mean"))
     )

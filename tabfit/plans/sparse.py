@@ -30,7 +30,6 @@ from tabfit.sources.landing import SPARSE_LINES, read_table, upload_date
 GMM_K = 5
 GMM_TOL = 1e-3
 GMM_MAX_ITER = 1000
-GMM_UNIT = 3.0
 GMM_STARTS = 3
 SEED = 42
 KMEANS_K = 5
@@ -161,7 +160,7 @@ def sparse_label_centroid_cost(spark: SparkSession, tables: str) -> DataFrame:
 def fitted_mixture(spark: SparkSession, tables: str, k: int = GMM_K) -> tuple[Mixture, DataFrame]:
     """A mixture fitted to the unit-variance vectors, and those vectors."""
     points, _ = unit_variance(spark, tables)
-    return fit_gmm(points, k, GMM_TOL, GMM_MAX_ITER, SEED, unit=GMM_UNIT, starts=GMM_STARTS), points
+    return fit_gmm(points, k, GMM_TOL, GMM_MAX_ITER, SEED, starts=GMM_STARTS), points
 
 
 def sparse_gmm_components(spark: SparkSession, tables: str) -> DataFrame:
@@ -218,9 +217,8 @@ def sparse_new_upload_clusters(
 
     Points without an upload date or with an index above ``num_features`` are left out.
     """
-    dates = lines(spark, tables).select("line_id", upload_date("file_name").alias("day"))
-    fitting = F.coalesce(F.array_max("indices"), F.lit(-1)) < num_features
-    points = sparse_points(spark, tables).where(fitting).join(dates.where("day is not null"), "line_id")
+    judged = libsvm.classify_sparse_lines(lines(spark, tables), num_features=num_features).where("reason is null")
+    points = judged.withColumn("day", upload_date("file_name"))
     old, new = points.where(F.col("day") < F.lit(cut).cast("date")), points.where(F.col("day") >= F.lit(cut).cast("date"))
     with persisted(old) as known:
         moments = stats.sparse_moments(known, known.count(), num_features)

@@ -6,6 +6,7 @@ import pytest
 from tabfit.operators.cluster import (
     best_run,
     cluster_costs,
+    density_unit,
     fit_gmm,
     gmm_components,
     gmm_probabilities,
@@ -16,6 +17,7 @@ from tabfit.operators.cluster import (
     ordered_centres,
 )
 from tabfit.operators.tree import fit_tree, predict_tree, tree_rules
+from tabfit.plans import sparse
 
 SQUARE = [(0.0, 0.0), (0.0, 4.0), (20.0, 0.0), (20.0, 4.0)]
 
@@ -86,6 +88,22 @@ def test_gmm_beats_a_single_gaussian(spark, width):
     assert sorted(r["count"] for r in found) == sizes
 
 
+def test_known_clusters_of_unit_variance_with_the_settings_of_the_job(spark):
+    rng = np.random.RandomState(3)
+    means = rng.choice([-1.5, 1.5], (5, 40))
+    sizes = [100, 150, 200, 250, 300]
+    pts = np.vstack([rng.normal(m, 1, (n, 40)) for m, n in zip(means, sizes)])
+    pts /= pts.std(axis=0, ddof=1)
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(pts)], "line_id bigint, features array<double>")
+    assert density_unit(df) == pytest.approx(np.sqrt(2 * np.pi * np.e))
+    model = fit_gmm(df, sparse.GMM_K, sparse.GMM_TOL, sparse.GMM_MAX_ITER, sparse.SEED, starts=sparse.GMM_STARTS)
+    parts = gmm_components(spark, model).collect()
+    joint = [np.log(p["weight"]) + log_density(pts, np.array(p["mean"]), np.array(p["covariance"])) for p in parts]
+    single = log_density(pts, pts.mean(axis=0), np.cov(pts.T, bias=True))
+    assert np.logaddexp.reduce(joint).mean() > single.mean() + 1
+    assert len({tuple(np.round(p["mean"], 3)) for p in parts}) == 5
+
+
 def test_tree_stump(spark):
     df = spark.createDataFrame([(i, float(l), [float(x)]) for i, (x, l) in enumerate([(1, 0), (2, 0), (3, 1), (4, 1)])], "line_id bigint, label double, features array<double>")
     model = fit_tree(df, "gini", 10, 32)
