@@ -23,6 +23,8 @@ from tabfit.llm.texts import SPACES, documents, fresh_names, let, words
 SYMBOLS = r"[#*$%&|<>]+"
 #: Words that a document needs.
 LEAST_WORDS = 50
+#: Rows on which rules are measured.
+SAMPLE_ROWS = 2000
 
 #: Name and condition of each rule; the conditions take the text column.
 Rules = dict[str, Callable[[Column], Column]]
@@ -51,18 +53,35 @@ DEFAULT_RULES: Rules = {
 }
 
 
-def order_rules(docs: DataFrame, rules: Rules, text_col: str = "text", sample_rows: int = 500) -> list[str]:
-    """Rule names by falling rejections per second of work, measured on ``sample_rows`` rows."""
-    sample = docs.select(F.col(text_col).alias("text")).limit(sample_rows).persist()
+def draw(docs: DataFrame, rows: int = SAMPLE_ROWS, seed: int = 7) -> DataFrame:
+    """About ``rows`` random rows from all over the table."""
+    return docs.sample(min(1.0, rows / max(1, docs.count())), seed)
+
+
+def order_rules(sample: DataFrame, rules: Rules, text_col: str = "text") -> list[str]:
+    """Rule names by falling rejections per second of work, measured on a sample.
+
+    The cost of a rule is the fastest of three runs, less that of a run without a rule.
+    """
+    sample = sample.persist()
     try:
         rows = sample.count()
         if not rows:
             return list(rules)
+
+        def measure(condition: Column) -> tuple[float, int]:
+            runs = []
+            for _ in range(3):
+                began = time.perf_counter()
+                rejected = sample.agg(F.count_if(condition)).first()[0]
+                runs.append(time.perf_counter() - began)
+            return min(runs), rejected
+
+        idle, _ = measure(F.col(text_col).isNull())
         gain = {}
         for name, rule in rules.items():
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule(F.col("text")))).first()[0]
-            gain[name] = (rejected + 1) / (rows + 1) / (time.perf_counter() - began)
+            seconds, rejected = measure(rule(F.col(text_col)))
+            gain[name] = (rejected + 1) / (rows + 1) / max(seconds - idle, 0.001)
     finally:
         sample.unpersist()
     return sorted(rules, key=gain.get, reverse=True)
@@ -140,7 +159,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def keep_good(docs: DataFrame, text_col: str = "text", rules: Rules | None = None) -> DataFrame:
     """Rows of the documents that pass every rule, with their columns unchanged."""
     rules = DEFAULT_RULES if rules is None else rules
-    return docs.where(cascade(F.col(text_col), rules, order_rules(docs, rules, text_col)))
+    return docs.where(cascade(F.col(text_col), rules, order_rules(draw(docs), rules, text_col)))
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,18 +168,13 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     A document with under LEAST_WORDS words, or with over half of its words in repeated three-word windows,
     fails before the cascade starts.
     """
-    docs = documents(spark, tables_dir).select("doc_id", "text")
-    order = order_rules(docs, DEFAULT_RULES)
-    counted = {  # three rules can use what is counted anyway
+    counted = DEFAULT_RULES | {  # three rules can use what is counted anyway
         "few words": lambda text: F.col("base_failed"),
         "symbols": lambda text: F.col("n_symbols") > 0.05 * F.length(text),
         "repeated words": lambda text: F.col("base_failed"),
     }
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    verdict = cascade(F.col("text"), DEFAULT_RULES | counted, order)
-    return (
-        text_statistics(docs)
-        .withColumn("base_failed", failed)
-        .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(verdict))
-        .drop("text")
-    )
+    judged = lambda rows: text_statistics(rows).withColumn("base_failed", failed)
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    verdict = cascade(F.col("text"), counted, order_rules(judged(draw(docs)), counted))
+    return judged(docs).withColumn("kept", F.when(F.col("base_failed"), False).otherwise(verdict)).drop("text")

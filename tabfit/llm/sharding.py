@@ -60,12 +60,16 @@ def _slice(seed: int, key: Column, slices: int) -> Column:
 
 
 def into_shards(rows: DataFrame, id_col: str, shards: int, seed: int = 11) -> DataFrame:
-    """Adds shard (from 0) and slot (place in the shard, from 0) to every row."""
+    """Adds shard (from 0) and slot (place in the shard, from 0) to every row.
+
+    Where the table has columns of these names, the new ones get an underscore more.
+    """
     total = rows.count()
     blocks = min(MOST_BLOCKS, 1 + total // BLOCK_ROWS)
     slices = 1 + total // shards // BLOCK_ROWS
-    block, part, place, cuts = fresh_names(rows, "block", "part", "place", "cuts")
-    key, content = F.col(id_col), [F.col(c) for c in rows.columns]
+    shard, slot, block, part, place, cuts = fresh_names(rows, "shard", "slot", "block", "part", "place", "cuts")
+    # Maps have no order of their own.
+    key, content = F.col(id_col), [F.col(f.name).cast("string") if "map<" in f.dataType.simpleString() else F.col(f.name) for f in rows.schema]
 
     held = rows.groupBy(_slice(seed, key, blocks).alias("block")).count().collect()  # one row for each block
     by_block = {r["block"]: r["count"] for r in held}
@@ -78,22 +82,22 @@ def into_shards(rows: DataFrame, id_col: str, shards: int, seed: int = 11) -> Da
         rows.withColumn(block, _slice(seed, key, blocks))
         .withColumn(place, F.row_number().over(local))
         .withColumn(cuts, F.get(upto, F.col(block).cast("int")))
-        .withColumn("shard", F.size(F.filter(cuts, lambda n: n < F.col(place))))
+        .withColumn(shard, F.size(F.filter(cuts, lambda n: n < F.col(place))))
         .drop(block, place, cuts)
         .withColumn(part, _slice(seed + 2, key, slices))
     )
-    earlier = Window.partitionBy("shard").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(shard).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        sent.groupBy("shard", part)
+        sent.groupBy(shard, part)
         .count()
-        .select("shard", part, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(place))
+        .select(shard, part, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(place))
     )
-    again = Window.partitionBy("shard", part).orderBy(F.xxhash64(F.lit(seed + 3), key), *content)
+    again = Window.partitionBy(shard, part).orderBy(F.xxhash64(F.lit(seed + 3), key), *content)
     return (
         sent.withColumn(cuts, F.row_number().over(again))
-        .join(F.broadcast(starts), ["shard", part])
-        .withColumn("slot", F.col(place) + F.col(cuts) - 1)
-        .select(*rows.columns, "shard", "slot")
+        .join(F.broadcast(starts), [shard, part])
+        .withColumn(slot, F.col(place) + F.col(cuts) - 1)
+        .select(*rows.columns, shard, slot)
     )
 
 

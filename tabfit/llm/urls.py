@@ -2,14 +2,15 @@
 
 Spam hosts often run words together. Each part of a host is split by a Viterbi search for its most
 probable sequence of words, with word frequencies from the text of all pages. A multinomial naive Bayes
-model then weighs the words of host and path. It learns from weak labels: a page counts as unwanted when
-its host holds one of ``UNWANTED``. The model carries that over to the words found beside them.
+model then weighs the words of host and path. It learns from the urls that a rule judges, and carries their
+verdicts over to urls with the same words. Words that no such url has say nothing.
 
 All counts cover all pages. Parts of hosts meet the word counts in joins, so no vocabulary has to
 fit into one place.
 
 Defined results: a null url, or one without ``://``, has an empty host and path, and the larger class
-decides. Repeated urls get equal verdicts. An empty table stays empty.
+decides. Repeated urls get equal verdicts, whatever their page_id. If no rule fits any url, all are allowed. An
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from math import log
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tabfit.llm.storage import stored
+
 #: Host and path prefix with verdict; a rule covers its host and all hosts below it.
 RULES = (
     ("com/", "allow"),
@@ -28,8 +31,6 @@ RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-#: Words that mark a host as unwanted when the model learns.
-UNWANTED = ("adult", "ads", "bets", "bingo", "casino", "malware", "pills", "poker", "porn", "spam", "warez", "xxx")
 #: Longest word that segmentation looks up.
 MOST_LETTERS = 24
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -96,61 +97,49 @@ def segment(parts: DataFrame, word_counts: DataFrame) -> DataFrame:
 
 
 def count_words(pages: DataFrame) -> DataFrame:
-    """How often each lower-case word stands in the pages' text; unwanted words count at least once."""
+    """How often each lower-case word stands in the pages' text."""
     text = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     found = pages.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).where(
         F.length("word").between(1, MOST_LETTERS)
     )
-    marked = pages.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, UNWANTED))).alias("word"))
-    return found.union(marked).groupBy("word").agg(F.count("*").alias("n"))
+    return found.groupBy("word").agg(F.count("*").alias("n"))
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """Adds host, path, rule, verdict and log_odds (above 0: unwanted) to page_id, url and html."""
     parsed = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
-    hosts = parsed.groupBy("host").agg(F.count("*").alias("n"))
-    parts = hosts.select("host", "n", F.explode(F.split("host", r"[^\p{L}]+")).alias("part")).where("part <> ''")
-    words = segment(parts.select("part").distinct(), count_words(pages))
-    host_words = parts.join(words, "part").select("host", "n", F.explode("words").alias("word"))
-    marked = hosts.join(
-        host_words.groupBy("host").agg(F.max(F.col("word").isin(*UNWANTED)).alias("unwanted")), "host", "left"
-    ).select("host", "n", F.coalesce("unwanted", F.lit(False)).alias("unwanted"))
-
-    path_words = parsed.select(
-        "page_id", "host", F.explode(F.split(F.regexp_replace(F.lower("path"), r"[0-9]+", "0"), r"[^\p{L}0]+")).alias("word")
-    ).where("word <> ''")
-    tokens = (
-        host_words.select("host", "n", F.concat(F.lit("host "), "word").alias("token"))
-        .union(path_words.groupBy("host", "word").count().select("host", "count", F.concat(F.lit("path "), "word")))
-        .join(marked.select("host", "unwanted"), "host")
-        .groupBy("token")
-        .agg(
-            F.coalesce(F.sum(F.when(F.col("unwanted"), F.col("n"))), F.lit(0)).alias("bad"),
-            F.coalesce(F.sum(F.when(~F.col("unwanted"), F.col("n"))), F.lit(0)).alias("good"),
-        )
+    fits = matching_rule(F.col("host"), F.col("path"), rules)
+    # Rows get numbers of their own, as a page_id may be missing or stand twice.
+    parsed = stored(parsed.select(F.monotonically_increasing_id().alias("row"), "*", fits.alias("fits")), "urls")
+    blocked, allowed = (F.coalesce(F.col("fits.verdict") == verdict, F.lit(False)).cast("long") for verdict in ("block", "allow"))
+    classes = [F.coalesce(F.sum(n), F.lit(0)).alias(name) for n, name in ((blocked, "bad"), (allowed, "good"))]
+
+    hosts = parsed.groupBy("host").agg(*classes)
+    parts = hosts.select("*", F.explode(F.split("host", r"[^\p{L}]+")).alias("part")).where("part <> ''")
+    words = segment(parts.select("part").distinct(), stored(count_words(pages), "word-counts"))
+    host_words = stored(
+        parts.join(words, "part").select("host", "bad", "good", F.explode("words").alias("word")), "host-words"
+    ).select("host", "bad", "good", F.concat(F.lit("host "), "word").alias("token"))
+    pieces = F.split(F.regexp_replace(F.lower("path"), r"[0-9]+", "0"), r"[^\p{L}0]+")
+    path_words = parsed.select("row", "fits", F.explode(F.array_remove(pieces, "")).alias("word")).select(
+        "row", "fits", F.concat(F.lit("path "), "word").alias("token")
     )
-    seen = tokens.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
-    pages_by_class = {r.unwanted: r.n for r in marked.groupBy("unwanted").agg(F.sum("n").alias("n")).collect()}
-    prior = log((1 + pages_by_class.get(True, 0)) / (1 + pages_by_class.get(False, 0)))
-    bad, good, kinds = ((x or 0) for x in seen)
-    weight = F.log((F.col("bad") + 1) / F.lit(bad + kinds + 1.0)) - F.log((F.col("good") + 1) / F.lit(good + kinds + 1.0))
+
+    taught = path_words.where("fits is not null").groupBy("token").agg(*classes)
+    tokens = host_words.select("token", "bad", "good").union(taught).where("bad + good > 0")
+    tokens = stored(tokens.groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "url-words")
+    kinds, bad, good = ((n or 0) for n in tokens.agg(F.count("*"), F.sum("bad"), F.sum("good")).first())
+    weight = F.log((F.col("bad") + 1) / F.lit(bad + kinds + 0.0)) - F.log((F.col("good") + 1) / F.lit(good + kinds + 0.0))
     weights = tokens.select("token", weight.alias("weight"))
+    pages_bad, pages_good = parsed.agg(*classes).first()
 
-    by_host = (
-        host_words.select("host", F.concat(F.lit("host "), "word").alias("token"))
-        .join(weights, "token").groupBy("host").agg(F.sum("weight").alias("host_odds"))
-    )
-    by_path = (
-        path_words.select("page_id", F.concat(F.lit("path "), "word").alias("token"))
-        .join(weights, "token").groupBy("page_id").agg(F.sum("weight").alias("path_odds"))
-    )
-    odds = F.lit(prior) + F.coalesce("host_odds", F.lit(0.0)) + F.coalesce("path_odds", F.lit(0.0))
-    fits = matching_rule(F.col("host"), F.col("path"), rules)
+    by_host = host_words.join(weights, "token").groupBy("host").agg(F.sum("weight").alias("host_odds"))
+    by_path = path_words.join(weights, "token").groupBy("row").agg(F.sum("weight").alias("path_odds"))
+    odds = F.lit(log((1 + pages_bad) / (1 + pages_good))) + F.coalesce("host_odds", F.lit(0.0)) + F.coalesce("path_odds", F.lit(0.0))
     return (
         parsed.join(by_host, "host", "left")
-        .join(by_path, "page_id", "left")
+        .join(by_path, "row", "left")
         .withColumn("log_odds", odds)
-        .withColumn("fits", fits)
         .select(
             "page_id", "host", "path", "fits.rule",
             F.coalesce("fits.verdict", F.when(F.col("log_odds") > 0, "block").otherwise("allow")).alias("verdict"),

@@ -70,3 +70,12 @@ def test_shards_have_exact_sizes_and_gapless_slots(spark, monkeypatch):
     assert {len(x) for x in slots.values()} == {143, 144}
     assert sharding.into_shards(rows.limit(0), "doc_id", 7).count() == 0
     assert sharding.into_shards(rows.limit(3), "doc_id", 7).count() == 3
+
+
+def test_shards_leave_other_columns_alone(spark):
+    rows = spark.sql("select id % 4 as doc_id, 'own' as shard, map('a', id) as slot from range(30)")
+    dealt = sharding.into_shards(rows, "doc_id", 3)
+    assert dealt.columns == ["doc_id", "shard", "slot", "shard_", "slot_"]
+    got = dealt.collect()
+    assert {r.shard for r in got} == {"own"} and sorted(r.slot["a"] for r in got) == list(range(30))
+    assert sorted((r.shard_, r.slot_) for r in got) == [(s, i) for s in range(3) for i in range(10)]

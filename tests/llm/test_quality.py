@@ -55,6 +55,27 @@ def test_cascade_keeps_clean_rows_whatever_the_order(spark):
     assert sorted(quality.order_rules(docs, quality.DEFAULT_RULES)) == sorted(names)
 
 
+def test_productive_rules_run_first(spark):
+    docs = spark.createDataFrame([(f"text {i} " * 200,) for i in range(400)], "text string").repartition(2)
+    slow = lambda text: F.length(F.regexp_replace(F.repeat(text, 40), "[a-t]+", "")) > 0
+    rules = {"slow": slow, "seldom": lambda text: text.startswith("text 7 "), "cheap": lambda text: F.length(text) > 0}
+    order = quality.order_rules(quality.draw(docs), rules)
+    assert order[0] == "cheap" and set(order) == set(rules)
+    assert quality.order_rules(docs, {"slow": slow, "cheap": rules["cheap"]}) == ["cheap", "slow"]
+
+
+def test_query_judges_every_document(spark, tmp_path):
+    clean = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)} other" for i in range(100))
+    texts = [*TEXTS, clean, clean, clean.replace("other", "***$$$")]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in quality.quality_rules(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        words, *_, repeated = plain(text)
+        assert got[i].base_failed == (words < 50 or 100 * repeated > 50 * words)
+    assert [i for i, r in got.items() if r.kept and i >= len(TEXTS)] == [len(TEXTS), len(TEXTS) + 1]
+    assert not any(r.kept and r.base_failed for r in got.values())
+
+
 def test_short_documents_go(spark):
     rows = [(n, " ".join(f"word{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for i in range(n))) for n in (3, 49, 50, 90)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -1,5 +1,11 @@
 """Url rules, word segmentation and the verdicts of the model on made-up urls."""
 
+from collections import Counter
+from math import log
+from urllib.parse import urlsplit
+
+from pytest import approx
+
 from tabfit.llm import urls
 
 
@@ -15,11 +21,8 @@ def test_rules_and_model(spark):
         (1, "HTTP://A.Example.COM/en/x?y#z"), (2, "https://www.example.com/en/1"), (3, "http://b.net/es/"), (4, "x.com/"),
         (5, None), (6, "http://notcom/"), (7, "http://com"), (8, "ftp://z.com?u=http://q.net/es/"), (9, "http://b.net/ES/"),
     ]
-    spam = [(100 + i, f"http://freecasino{'win' * (i % 2)}.example.org/bonus/{i}") for i in range(30)]
-    good = [(200 + i, f"http://{['garden', 'gardenfree', 'train'][i % 3]}.example.org/news/{i}") for i in range(90)]
     html = "<p>free garden casino win train</p><script>var x</script>"
-    tail = [(300, "http://winwin.example.org/bonus/7")]
-    pages = spark.createDataFrame([(i, u, html) for i, u in odd + spam + good + tail], "page_id long, url string, html string")
+    pages = spark.createDataFrame([(i, u, html) for i, u in odd], "page_id long, url string, html string")
     got = {r.page_id: r for r in urls.judge(pages).collect()}
     assert len(got) == pages.count()
     assert [tuple(got[i])[1:4] for i in range(1, 10)] == [
@@ -28,6 +31,32 @@ def test_rules_and_model(spark):
         ("z.com", "", None), ("b.net", "/ES/", None),
     ]
     assert [got[i].verdict for i in (1, 2, 3)] == ["block", "allow", "block"]
-    assert all(got[i].verdict == "block" for i, _ in spam) and all(got[i].verdict == "allow" for i, _ in good)
-    assert got[300].verdict == "block"  # no marked word, but the company it keeps
     assert urls.judge(pages.limit(0)).count() == 0
+    assert {r.verdict for r in urls.judge(pages, []).collect()} == {"allow"}
+
+
+def test_odds_equal_a_plain_count(spark):
+    rules = [("bad.org/", "block"), ("good.org/", "allow")]
+    taught = [(["free", "casino", "bad", "org"], ["bonus", "0"], "http://freecasino.bad.org/bonus/1")] * 7
+    taught += [(["garden", "good", "org"], ["news", "free"], "http://garden.good.org/news/free")] * 12
+    asked = [
+        (["casino", "win", "de"], ["bonus"], "http://casinowin.de/bonus"), (["garden", "free", "de"], [], "http://gardenfree.de"),
+        (["casino", "garden", "de"], ["new"], "http://casinogarden.de/new"), ([], [], None),
+    ]
+    html = "free casino garden bad good org win de " * 3
+    ids = [None, 5, 5] + list(range(100))  # missing and repeated ones
+    rows = [(i, u, html) for i, (_, _, u) in zip(ids, taught + asked + asked)]
+    found = urls.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()
+    assert len(found) == len(rows)
+
+    seen = {"block": Counter(), "allow": Counter()}
+    mark = lambda host, path: [f"host {w}" for w in host] + [f"path {w}" for w in path]
+    for host, path, url in taught:
+        seen["block" if "bad.org" in url else "allow"].update(mark(host, path))
+    known = set(seen["block"]) | set(seen["allow"])
+    chance = lambda word, side: (seen[side][word] + 1) / (seen[side].total() + len(known))
+    for host, path, url in taught + asked:
+        odds = log(8 / 13) + sum(log(chance(w, "block") / chance(w, "allow")) for w in mark(host, path) if w in known)
+        got = [r for r in found if (r.host, r.path) == (urlsplit(url or "").netloc, urlsplit(url or "").path)]
+        assert got and all(r.log_odds == approx(odds) for r in got)
+        assert {r.verdict for r in got} == {"block" if odds > 0 else "allow"}
