@@ -1,5 +1,4 @@
-"""Clustering: Gaussian mixtures and k-means by Spark's estimators with several starts, and
-distance-based scoring.
+"""Clustering: Gaussian mixtures by Spark's estimator and k-means, both from several starts, and distance-based scoring.
 
 Around the fits sit exact costs of final centres, nearest-centre assignment and per-label
 centroids. Centres are model-sized (k x d numbers) and are shipped to tasks as small NumPy arrays;
@@ -14,16 +13,21 @@ from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans
+from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.vectors import argmin_index, squared_distance
+from tabfit.operators.passes import summed
 
 #: Fits from different starts that run side by side.
 PARALLEL_FITS = 4
+#: Random draws that run side by side.
+PARALLEL_DRAWS = 4
+#: k-means ends when no centre moves further.
+STILL = 1e-4
 
 
 # ---------------------------------------------------------------------------------------------
@@ -113,36 +117,46 @@ class KMeansRun:
     sum_distance: float = 0.0
 
 
+def nearest_rows(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Index of the centre closest to each row of ``x``."""
+    return (x @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+
 def cluster_costs(df: DataFrame, centre_sets: Sequence[np.ndarray], col: str = "features") -> list[tuple[float, float]]:
-    """(sse, sum of distances) to the nearest centre, for every centre set, in one pass.
+    """(sse, sum of distances) to the nearest centre, for every centre set, in one pass."""
+    sets = [np.asarray(c, dtype=float) for c in centre_sets]
+
+    def fold(x: np.ndarray) -> np.ndarray:
+        squares = [((x - c[nearest_rows(x, c)]) ** 2).sum(axis=1) for c in sets]
+        return np.array([(s.sum(), np.sqrt(s).sum()) for s in squares]).ravel()
+
+    return [(float(sse), float(distance)) for sse, distance in summed(df.select(col), fold, 2 * len(sets)).reshape(-1, 2)]
+
+
+def random_points(df: DataFrame, count: int, seeds: Sequence[int], col: str = "features") -> list[np.ndarray]:
+    """For each seed, ``count`` rows drawn at random, or all if there are fewer."""
+
+    def draw(seed: int) -> np.ndarray:
+        return np.array([r[0] for r in df.select(col).orderBy(F.rand(seed)).limit(count).collect()])
+
+    with ThreadPool(PARALLEL_DRAWS) as pool:
+        return pool.map(draw, seeds, chunksize=1)
 
-    Each task computes all distances with NumPy and emits one partial per centre set; the
-    partials are summed by a grouped aggregate.
+
+def moved_centres(df: DataFrame, centre_sets: Sequence[np.ndarray], col: str = "features") -> list[np.ndarray]:
+    """Each centre moved to the mean of the points closest to it, for every centre set, in one pass.
+
+    A centre without points stays.
     """
-    sets = [np.asarray(c, dtype=float) for c in centre_sets]
+    width, ends = centre_sets[0].shape[1], np.cumsum([len(c) for c in centre_sets])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sse = np.zeros(len(sets))
-        dist = np.zeros(len(sets))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf[col].to_numpy())
-            for i, c in enumerate(sets):
-                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1)
-                sse[i] += float(d2.sum())
-                dist[i] += float(np.sqrt(d2).sum())
-        yield pd.DataFrame({"run": np.arange(len(sets)), "sse": sse, "dist": dist})
+    def fold(x: np.ndarray) -> np.ndarray:
+        x1 = np.column_stack([x, np.ones(len(x))])
+        closest = [nearest_rows(x, c)[:, None] == np.arange(len(c)) for c in centre_sets]
+        return np.concatenate([(own.T.astype(float) @ x1).ravel() for own in closest])
 
-    rows = (
-        df.select(col)
-        .mapInPandas(run, "run long, sse double, dist double")
-        .groupBy("run")
-        .agg(F.sum("sse").alias("sse"), F.sum("dist").alias("dist"))
-        .collect()
-    )
-    got = {int(r["run"]): (float(r["sse"]), float(r["dist"])) for r in rows}
-    return [got.get(i, (0.0, 0.0)) for i in range(len(sets))]
+    sums = np.split(summed(df.select(col), fold, ends[-1] * (width + 1)).reshape(-1, width + 1), ends[:-1])
+    return [np.where(s[:, -1:] > 0, s[:, :-1] / np.maximum(s[:, -1:], 1), c) for s, c in zip(sums, centre_sets)]
 
 
 def kmeans_restarts(
@@ -150,21 +164,25 @@ def kmeans_restarts(
 ) -> list[KMeansRun]:
     """k-means for every k from ``starts`` random starts (seed, seed + 1, ...), with exact final costs.
 
-    The fits share one cached copy of the points and run a few at a time. The costs of all final
-    centres take one more pass. Without points, every run has no centres and costs 0.
+    All runs share each pass over the points, so more starts or sizes take no more passes. A run ends when no centre
+    moves by more than ``STILL``. Without points, every run has no centres and costs 0.
     """
-    data = df.select(col, array_to_vector(col).alias("vector")).persist()
-
-    def fit(run: KMeansRun) -> None:
-        model = KMeans(featuresCol="vector", k=run.k, initMode="random", maxIter=max_iter, seed=run.seed).fit(data)
-        run.centres = np.array(model.clusterCenters())
-
+    data = df.select(col).persist()
     runs = [KMeansRun(s + 1, seed + s, k, np.zeros((0, 0))) for k in ks for s in range(starts)]
     try:
         if data.count() == 0:
             return runs
-        with ThreadPool(PARALLEL_FITS) as pool:
-            pool.map(fit, runs, chunksize=1)
+        drawn = random_points(data, max(ks), range(seed, seed + starts), col)
+        for run in runs:
+            run.centres = np.unique(drawn[run.start - 1][: run.k], axis=0)
+        moving = runs
+        for _ in range(max_iter):
+            before = [run.centres for run in moving]
+            for run, centres in zip(moving, moved_centres(data, before, col)):
+                run.centres = centres
+            moving = [run for run, old in zip(moving, before) if np.linalg.norm(run.centres - old, axis=1).max() > STILL]
+            if not moving:
+                break
         for run, (sse, distance) in zip(runs, cluster_costs(data, [r.centres for r in runs], col)):
             run.sse, run.sum_distance = sse, distance
         return runs

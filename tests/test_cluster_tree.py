@@ -42,6 +42,16 @@ def test_kmeans_restarts_find_the_best(square):
     assert all(r.sse >= best.sse for r in runs)
 
 
+def test_more_kmeans_sizes_take_no_more_passes(spark, square):
+    def jobs(sizes):
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        runs = kmeans_restarts(square, sizes, starts=2, max_iter=1)
+        assert [(r.k, len(r.centres)) for r in runs] == [(k, k) for k in sizes for _ in range(2)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before
+
+    assert jobs([4]) == jobs([1, 2, 3, 4])
+
+
 def test_nearest_centre_ties_go_to_first(spark):
     df = spark.createDataFrame([(1, 5.0, [1.0]), (2, 1.0, [0.0]), (3, 5.0, [3.0])], "line_id bigint, label double, features array<double>")
     labels, centres = label_centroids(df, 1)
