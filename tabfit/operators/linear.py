@@ -13,7 +13,7 @@ For the linear model the full-batch gradient depends on the data only through th
 ``[x, 1, y]``, so one distributed pass (per-partition NumPy products, summed by a grouped
 aggregate on the cluster) serves every iteration, step size and penalty; only that
 (d+2) x (d+2) matrix reaches the Spark driver. The logistic gradient has no such summary and
-takes one aggregate pass per iteration over a persisted frame, with the weights inlined as literals.
+takes one pass per iteration over a persisted frame, in which tasks add up NumPy arrays.
 """
 
 from __future__ import annotations
@@ -32,8 +32,11 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.numbers import finite_or_null
 from tabfit.functions.vectors import dot
+from tabfit.operators.passes import summed
 
 STOP_TOLERANCE = 1e-3
+#: Parts of a gradient term that is summed exactly, and bits of each.
+LIMBS, LIMB_BITS = 3, 25
 
 
 @dataclass
@@ -254,52 +257,34 @@ def fit_logistic(
 
     Unscaled descent with a large step is chaotic: the rounding of a floating-point sum, which
     depends on how rows are partitioned, changes the final weights. Each gradient term is
-    therefore rounded once to 18 decimals and summed exactly, which makes every iteration -- and
-    the fit -- independent of partitioning and row order.
+    therefore cut into whole numbers (see ``limbs``), which are summed exactly. This makes every
+    iteration -- and the fit -- independent of partitioning and row order.
 
     The training frame is persisted for the iterations (recomputed from its source if an executor
-    is lost) and released afterwards; each iteration is one aggregate over it.
+    is lost) and released afterwards; each iteration is one pass over it.
     """
-    # Identical (label, features) rows contribute identical terms, so they are collapsed to one row
-    # with a count before iterating: every pass then scans distinct rows only, and because each
-    # term is rounded the same way and summed exactly, the gradient is unchanged bit for bit.
-    # A count is cut into parts of at most nine digits, which keeps its products exact.
-    most = 10**9 - 1
-    distinct = (
-        df.select(F.col(label).alias("label"), F.col(col).alias("features"))
-        .groupBy("label", "features")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .selectExpr(
-            "label", "features",
-            f"explode(transform(sequence(0, (cnt - 1) DIV {most}), i -> least({most}, cnt - i * {most}))) AS cnt",
-        )
-    )
-    data = _iteration_frame(distinct)
+    data = _iteration_frame(df.select(F.col(label).cast("double").alias("label"), F.col(col).alias("features")))
     try:
         tops = [F.max(F.abs(F.get("features", F.lit(j)))).alias(f"top{j}") for j in range(width)]
-        sizes = data.agg(F.sum("cnt").alias("n"), *tops).first()
-        n = int(sizes["n"] or 0)
-        # Features beyond a million are divided by a power of two, so that their terms fit the decimals.
-        scales = [2.0 ** max(0, math.frexp((sizes[f"top{j}"] or 0.0) / 1e6)[1]) for j in range(width)]
+        sizes = data.agg(F.count(F.lit(1)).alias("n"), *tops).first()
+        n = sizes["n"]
+        # Powers of two above the largest value of each feature, so that terms lie between -1 and 1.
+        scales = np.array([2.0 ** math.frexp(sizes[f"top{j}"] or 0.0)[1] for j in range(width)])
 
         def grad(w: np.ndarray) -> np.ndarray:
             if n == 0 or not np.all(np.isfinite(w)):
                 return np.full(width, np.nan)
-            weights = "array(" + ", ".join(repr(float(v)) for v in w) + ")"
-            z = f"aggregate(zip_with(features, {weights}, (a, b) -> a * b), 0D, (acc, x) -> acc + x)"
-            # Terms are rounded to 18 decimals and multiplied by their row count exactly.
-            resid = data.selectExpr(
-                f"(1D / (1D + exp(-({z}))) - label) AS r",
-                "features",
-                "CAST(cnt AS DECIMAL(9,0)) AS cnt",
-            )
-            terms = [f"try_cast(r * (features[{j}] / {s!r}D) AS DECIMAL(28,18))" for j, s in enumerate(scales)]
-            any_null = " OR ".join(f"{t} IS NULL" for t in terms)
-            aggs = [f"sum({t} * cnt) AS s{j}" for j, t in enumerate(terms)]
-            row = resid.selectExpr(*aggs, f"count_if({any_null}) AS bad").first()
-            if row["bad"]:
-                return np.full(width, np.nan)
-            return np.array([float(row[f"s{j}"]) * s / n for j, s in enumerate(scales)], dtype=float)
+
+            def fold(labels: np.ndarray, x: np.ndarray) -> np.ndarray:
+                # Added up feature by feature, as a matrix product may round differently in blocks of other sizes.
+                z = sum(x[:, j] * w[j] for j in range(width))
+                with np.errstate(over="ignore"):
+                    residuals = 1 / (1 + np.exp(-z)) - labels
+                return limbs(residuals[:, None] * (x / scales)).sum(axis=1).ravel()
+
+            sums = summed(data, fold, LIMBS * width, int).reshape(LIMBS, width)
+            total = [sum(int(v) << LIMB_BITS * (LIMBS - 1 - i) for i, v in enumerate(part)) for part in sums.T]
+            return np.array([t / (n << LIMB_BITS * LIMBS) for t in total]) * scales
 
         path: list[np.ndarray] = []
         w, ran = descend(grad, np.zeros(width), iterations, step, reg, path)
@@ -308,6 +293,19 @@ def fit_logistic(
     return LinearModel(w, None, ran, step, reg, iterations, {"path": path})
 
 
+def limbs(terms: np.ndarray) -> np.ndarray:
+    """Numbers between -1 and 1 as ``LIMBS`` whole numbers of ``LIMB_BITS`` bits, the highest first.
+
+    Together they hold ``LIMB_BITS * LIMBS`` binary places, more than a double has. Sums of 2^38 such numbers are exact.
+    """
+    found = []
+    for _ in range(LIMBS):
+        terms = terms * 2.0**LIMB_BITS
+        found.append(np.rint(terms))
+        terms = terms - found[-1]
+    return np.array(found).astype(np.int64)
+
+
 def _iteration_frame(df: DataFrame) -> DataFrame:
     """The input of an iterative fit, with its lineage cut.
 

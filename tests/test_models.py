@@ -1,6 +1,7 @@
 """Models, statistics and metrics checked against hand-worked values and brute-force NumPy."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tabfit.functions.hashing import unit_hash
 from tabfit.operators import stats
 from tabfit.operators.bayes import fit_naive_bayes, predict_naive_bayes
-from tabfit.operators.linear import fit_linear, fit_linear_from_gram, fit_logistic, gram, gram_mse, ridge_closed_form
+from tabfit.operators.linear import LIMB_BITS, fit_linear, fit_linear_from_gram, fit_logistic, gram, gram_mse, limbs, ridge_closed_form
 from tabfit.operators.metrics import accuracy, confusion_counts, error_rate, min_max_scaled
 from tabfit.operators.tuning import Candidate, pick_best
 
@@ -92,6 +93,13 @@ def test_logistic_is_partition_independent(six):
     assert list(a.weights) == list(b.weights)
 
 
+def test_gradient_terms_add_up_exactly():
+    terms = np.random.RandomState(2).uniform(-1, 1, 1000) * 2.0 ** -np.arange(1000).clip(0, 20)
+    whole = limbs(terms).sum(axis=1).tolist()
+    total = sum(Fraction(part, 2 ** (LIMB_BITS * (i + 1))) for i, part in enumerate(whole))
+    assert total == sum(map(Fraction, terms.tolist()))
+
+
 def test_naive_bayes(spark, six):
     df = six.where("id < 5").select(F.col("cls").alias("label"), "features")
     m = fit_naive_bayes(df, 2, 1.0)
