@@ -31,12 +31,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions.numbers import finite_or_null
+from tabfit.functions.plan import persisted
 from tabfit.functions.vectors import dot
-from tabfit.operators.passes import summed
+from tabfit.operators.passes import packed, summed
 
 STOP_TOLERANCE = 1e-3
 #: Parts of a gradient term that is summed exactly, and bits of each.
 LIMBS, LIMB_BITS = 3, 25
+#: Rows of an iterative fit in one partition.
+PART_ROWS = 200_000
 
 
 @dataclass
@@ -260,9 +263,10 @@ def fit_logistic(
     therefore cut into whole numbers (see ``limbs``), which are summed exactly. This makes every
     iteration -- and the fit -- independent of partitioning and row order.
 
-    The training frame is persisted for the iterations (recomputed from its source if an executor
-    is lost) and released afterwards; each iteration is one pass over it.
+    The training frame is persisted in blocks of rows for the iterations (recomputed from its source if an
+    executor is lost) and released afterwards; each iteration is one pass over them.
     """
+    context = df.sparkSession.sparkContext
     data = _iteration_frame(df.select(F.col(label).cast("double").alias("label"), F.col(col).alias("features")))
     try:
         tops = [F.max(F.abs(F.get("features", F.lit(j)))).alias(f"top{j}") for j in range(width)]
@@ -271,23 +275,28 @@ def fit_logistic(
         # Powers of two above the largest value of each feature, so that terms lie between -1 and 1.
         scales = np.array([2.0 ** math.frexp(sizes[f"top{j}"] or 0.0)[1] for j in range(width)])
 
+        scaled = F.transform("features", lambda x, j: x / F.get(F.lit(scales.tolist()), j))
+        blocks = packed(data.select("label", scaled.alias("features")), context.defaultParallelism + n // PART_ROWS)
+
         def grad(w: np.ndarray) -> np.ndarray:
             if n == 0 or not np.all(np.isfinite(w)):
                 return np.full(width, np.nan)
 
             def fold(labels: np.ndarray, x: np.ndarray) -> np.ndarray:
+                x = x.reshape(width, len(labels))
                 # Added up feature by feature, as a matrix product may round differently in blocks of other sizes.
-                z = sum(x[:, j] * w[j] for j in range(width))
+                z = sum(x[j] * (w[j] * scales[j]) for j in range(width))
                 with np.errstate(over="ignore"):
                     residuals = 1 / (1 + np.exp(-z)) - labels
-                return limbs(residuals[:, None] * (x / scales)).sum(axis=1).ravel()
+                return limbs(residuals * x).sum(axis=2).ravel()
 
-            sums = summed(data, fold, LIMBS * width, int).reshape(LIMBS, width)
+            sums = summed(blocks, fold, LIMBS * width, int).reshape(LIMBS, width)
             total = [sum(int(v) << LIMB_BITS * (LIMBS - 1 - i) for i, v in enumerate(part)) for part in sums.T]
             return np.array([t / (n << LIMB_BITS * LIMBS) for t in total]) * scales
 
         path: list[np.ndarray] = []
-        w, ran = descend(grad, np.zeros(width), iterations, step, reg, path)
+        with persisted(blocks):
+            w, ran = descend(grad, np.zeros(width), iterations, step, reg, path)
     finally:
         data.unpersist()
     return LinearModel(w, None, ran, step, reg, iterations, {"path": path})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabfit.functions.hashing import unit_hash
-from tabfit.operators import stats
+from tabfit.operators import passes, stats
 from tabfit.operators.bayes import fit_naive_bayes, predict_naive_bayes
 from tabfit.operators.linear import LIMB_BITS, fit_linear, fit_linear_from_gram, fit_logistic, gram, gram_mse, limbs, ridge_closed_form
 from tabfit.operators.metrics import accuracy, confusion_counts, error_rate, min_max_scaled
@@ -169,3 +169,17 @@ def test_pick_best_keeps_earlier_on_ties_and_skips_nulls():
     assert pick_best(c) == 1
     c = [Candidate("baseline", 1, None, 3.0), Candidate("reg", 2, None, 3.0)]
     assert pick_best(c) == 0
+
+
+def test_packed_rows_keep_all_numbers_in_few_blocks(spark):
+    df = spark.range(0, 5000, 1, 2).selectExpr("double(id) AS label", "array(double(id), 1d, -double(id)) AS features")
+    blocks = passes.packed(df, 3)
+    assert blocks.count() == 4  # 2,500 rows in each of two partitions
+
+    def fold(label, features):
+        x = features.reshape(3, len(label))
+        assert (x[0] == label).all() and (x[2] == -label).all()
+        return np.append(x.sum(axis=1), len(label))
+
+    total = 4999 * 2500
+    assert passes.summed(blocks, fold, 4).tolist() == [total, 5000, -total, 5000]
