@@ -5,14 +5,18 @@ more frequent words, and the model guesses these bits one by one. Three predicto
 no context, the last letter of the word before, and that word itself. Logistic mixing combines them: the guesses are
 summed on the logit scale, with weights that depend on how much the two longer contexts have seen. The weights are
 refined over one in ``FOLDS`` training texts, which are left out of these counts: so they learn how far counts can be
-trusted on new texts. While a text is read, the guess also moves towards the words that this text has used so far.
+trusted on new texts.
+
+This guess is what a word gets where it never followed the word before. The counts of all pairs of neighbours stand above
+it, by absolute discounting: each distinct pair yields ``DISCOUNT`` of its count to the guess. While a text is read, the
+result also moves towards the words that this text has used so far.
 
 A rare word is guessed as one of the rare words by its count, or spelled by a second model of the same kind, whose
 symbols are letters and whose contexts are the last none to three letters of the word.
 
 What grows with the corpus stays in Spark tables: the counts of all words, to which rare words are joined, and the
-counts of all words after each context. Tasks get words and bits that make up at least ``FREQUENT`` of the training
-text, so at most 1 / ``FREQUENT`` words, and a table of a fixed number of slots.
+counts of all pairs, to which rare pairs are joined. Tasks get words and bits that make up at least ``FREQUENT`` of the
+training text, so at most 1 / ``FREQUENT`` words, pairs likewise by ``FREQUENT_PAIR``, and a table of a fixed number of slots.
 
 Defined results: a null or empty text is just its end and has no bits per byte. Repeated rows get equal scores.
 Without training text, counts are zero and all bits are equally likely. An empty table stays empty. A text is held
@@ -33,14 +37,18 @@ from tabfit.llm.language import held_out
 from tabfit.llm.storage import stored
 from tabfit.llm.texts import byte_words, count_words, documents
 
-#: Share of the training text from which a word, or a bit in its context, is known to all tasks.
-FREQUENT = 1e-6
+#: Share of the training text from which a word, or a bit in its context, is known to all tasks, and that for pairs of words.
+FREQUENT, FREQUENT_PAIR = 1e-6, 2e-7
 #: Slots for counted bits, as a power of 2.
 SLOT_BITS = 23
 #: Letters of text that a task reads at a time, and symbols that it counts before it passes them on.
 READ, COUNTED = 1 << 18, 1 << 21
 #: Room for a symbol's number beside its context, in bits.
 SYMBOL_BITS = 20
+#: What the count of each distinct pair yields to words that never followed its first word.
+DISCOUNT = 0.75
+#: A joined pair's weight goes with its key in one number: its bits, its steps to a unit of the log scale, and its limit.
+WEIGHT_BITS, WEIGHT_STEPS, WEIGHT_LIMIT = 19, 256, 600
 #: How many words of a text weigh as much as what the model knew before, to choose from.
 STRENGTHS = 4.0 ** np.arange(2, 10)
 #: One in so many training texts teaches the weights; the others are counted.
@@ -262,10 +270,39 @@ def teaches_weights(text: Column) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(FOLDS)) == 0
 
 
-def learn(texts: DataFrame, alphabet: Words | Letters, contexts: int, total: int) -> Model:
-    """A model of a column ``text`` with about ``total`` symbols."""
-    context = texts.sparkSession.sparkContext
-    shared, least = context.broadcast(alphabet), max(1.0, FREQUENT * total)
+class Followers:
+    """How often each symbol was followed, by how many distinct ones, and the counts of frequent pairs.
+
+    ``pairs`` has ``key``, the symbol before and the symbol in one number, and ``n``.
+    """
+
+    def __init__(self, pairs: DataFrame, symbols: int, least: float):
+        sums = pairs.groupBy(F.shiftright("key", SYMBOL_BITS).alias("before")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow()
+        self.total, self.kinds = np.zeros(symbols), np.zeros(symbols)
+        before = sums["before"].to_numpy()
+        self.total[before], self.kinds[before] = sums["n"].to_numpy(), sums["kinds"].to_numpy()
+        frequent = pairs.where(F.col("n") >= least).select("key", "n").toArrow().sort_by("key")
+        self.keys, self.n = np.append(frequent["key"].to_numpy(), np.iinfo(np.int64).max), np.append(frequent["n"].to_numpy(), 0)
+
+    def discounted(self, guess: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log probabilities of pairs, and how often the first symbol was followed, or 0 where the pair's count is known here."""
+        before = keys >> SYMBOL_BITS
+        total, kinds = self.total[before], self.kinds[before]
+        at = np.searchsorted(self.keys, keys)
+        n = np.where(self.keys[at] == keys, self.n[at], 0)
+        share = np.maximum(total, 1)
+        guess = guess + np.log(np.where(total > 0, DISCOUNT * kinds / share, 1))
+        met = n > 0
+        guess[met] = np.logaddexp(guess[met], np.log((n[met] - DISCOUNT) / share[met]))
+        return guess, np.where(met, 0, total)
+
+
+def sum_contexts(texts: DataFrame, alphabet, total: int) -> DataFrame:
+    """Frequent bits by ``slot``, with their ``zeros`` and ``ones``, and all pairs of words by ``key``, with their number ``n``.
+
+    A row has either; the other's slot or key is -1.
+    """
+    least = max(1.0, FREQUENT * total)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, n, held, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
@@ -275,11 +312,26 @@ def learn(texts: DataFrame, alphabet: Words | Letters, contexts: int, total: int
             if size > max(COUNTED, len(keys)):
                 keys, n = add_up(*map(np.concatenate, zip((keys, n), *held)))
                 held, size = [], 0
-        yield from frequent_bits(*add_up(*map(np.concatenate, zip((keys, n), *held))), shared.value, least)
+        keys, n = add_up(*map(np.concatenate, zip((keys, n), *held)))
+        for bits in frequent_bits(keys, n, alphabet.value, least):
+            yield bits.assign(key=-1, n=0)
+        if isinstance(alphabet.value, Words):
+            pair = keys >> SYMBOL_BITS + 40 == 2
+            yield pd.DataFrame({"slot": -1, "zeros": 0, "ones": 0, "key": keys[pair], "n": n[pair]})
 
-    parts = 8 + total // (2 * COUNTED)
-    counted = count_contexts(texts.where(~teaches_weights(F.col("text"))), shared).repartition(parts, F.shiftright("key", SYMBOL_BITS))
-    found = counted.mapInPandas(find, "slot int, zeros long, ones long").toArrow()
+    counted = count_contexts(texts.where(~teaches_weights(F.col("text"))), alphabet)
+    return counted.repartition(partitions(total), F.shiftright("key", SYMBOL_BITS)).mapInPandas(find, "slot int, zeros long, ones long, key long, n long")
+
+
+def partitions(total: int) -> int:
+    return 8 + total // (2 * COUNTED)
+
+
+def learn(texts: DataFrame, alphabet: Words | Letters, contexts: int, total: int, summed: DataFrame | None = None) -> Model:
+    """A model of a column ``text`` with about ``total`` symbols; ``summed`` are its sums by context, if at hand."""
+    context = texts.sparkSession.sparkContext
+    summed = summed or sum_contexts(texts, context.broadcast(alphabet), total)
+    found = summed.where("slot >= 0").select("slot", "zeros", "ones").toArrow()
     slot = found["slot"].to_numpy()
     zeros, ones = (small(np.bincount(slot, found[name].to_numpy(), 1 << SLOT_BITS)) for name in ("zeros", "ones"))
     model = Model(alphabet, zeros | ones.astype(np.uint16) << 8, contexts)
@@ -328,24 +380,36 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     words = Words(known | {END: ends, RARE: rare})
     base = np.array([log((n + 0.1) / (total + 0.1 * (kinds + 1))) / log(10) for n in (known | {END: ends, RARE: 0}).values()])
     base = base[np.argsort([words.ids[word] for word in (*known, END, RARE)])]
-    texts = context.broadcast((learn(docs.where(training), words, 3, total), base))
+    least = max(1.0, FREQUENT_PAIR * total)
+    summed = stored(sum_contexts(docs.where(training), context.broadcast(words), total), "contexts")
+    pairs = summed.where("key >= 0").select((F.col("key").bitwiseAND(F.lit((1 << 2 * SYMBOL_BITS) - 1))).alias("key"), "n")
+    texts = context.broadcast((learn(docs.where(training), words, 3, total, summed), Followers(pairs, len(words.ids), least), base))
     spelling = context.broadcast(learn(vocabulary.where(seen).select(F.col("word").alias("text")), Letters(), 4, letters))
 
-    @F.pandas_udf("n_tokens long, n_known long, base double, n_bytes long, score double, rare array<string>")
+    @F.pandas_udf("n_tokens long, n_known long, base double, n_bytes long, score double, rare array<string>, pairs array<long>")
     def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, base = texts.value
+        model, followers, base = texts.value
         ids = model.alphabet.ids
         for batch in batches:
             rows = []
             for part in pieces(batch, model.alphabet):
                 symbols, before, sizes = model.alphabet.read(part)
-                guess = adapted(model.guess(symbols, before)[0], *used_before(symbols, sizes), model.strength) / log(10)
+                keys, first, again = np.unique((before[-1] & (1 << SYMBOL_BITS) - 1) << SYMBOL_BITS | symbols, return_index=True, return_inverse=True)
+                guess, total = followers.discounted(model.guess(symbols[first], [c[first] for c in before])[0], keys)
+                times, place = used_before(symbols, sizes)
+                guess = adapted(guess[again], times, place, model.strength)
+                # A count that is joined later adds to the probability; its weight is on the log scale.
+                rest = np.flatnonzero(total[again] > 0) if least > 1 else np.zeros(0, np.int64)
+                weight = -guess[rest] - np.log(total[again[rest]] * (1 + place[rest] / model.strength))
+                steps = np.rint((np.clip(weight, -WEIGHT_LIMIT, WEIGHT_LIMIT) + WEIGHT_LIMIT) * WEIGHT_STEPS).astype(np.int64)
+                open_pairs = np.split(keys[again[rest]] << WEIGHT_BITS | steps, np.searchsorted(rest, np.cumsum(sizes)[:-1]))
+                guess /= log(10)
                 opens, common = np.cumsum(sizes) - sizes, symbols != ids[RARE]
                 in_count = common & ((symbols != ids[END]) | (ends > 0))
                 sums = [np.add.reduceat(x, opens).tolist() for x in (in_count.astype(np.int64), np.where(common, base[symbols], 0), guess)]
                 odd = [[w.decode() for w in tokens if w not in ids] for tokens in part]
-                rows += zip(sizes.tolist(), *sums, odd)
-            result = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "score", "rare"])
+                rows += zip(sizes.tolist(), *sums, odd, open_pairs)
+            result = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "score", "rare", "pairs"])
             result.insert(3, "n_bytes", [len((text or "").encode("utf-8", "replace")) for text in batch])
             yield result
 
@@ -371,9 +435,16 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     # Rows get numbers of their own, as an id may be missing or stand twice.
     row = F.monotonically_increasing_id().alias("row")
     first = stored(docs.select(row, "doc_id", (~training).alias("held_out"), look_up("text").alias("f")), "looked-up")
-    joined = first.select("row", F.explode("f.rare").alias("word")).join(rest, "word").groupBy("row").agg(
-        F.count_if(seen).alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score")
-    )
+    found = first.select("row", F.explode("f.rare").alias("word")).join(rest, "word").select("row", seen.cast("long").alias("n_known"), "base", "score")
+    if least > 1:
+        parts, key = partitions(total), F.shiftright("pair", WEIGHT_BITS)
+        opened = first.select("row", F.explode("f.pairs").alias("pair")).repartition(parts, key)
+        counted = pairs.where(F.col("n") < least).repartition(parts, "key").hint("shuffle_hash")
+        weight = F.col("pair").bitwiseAND(F.lit((1 << WEIGHT_BITS) - 1)) / WEIGHT_STEPS - WEIGHT_LIMIT
+        gain = F.log1p((F.col("n") - DISCOUNT) * F.exp(weight)) / log(10)
+        gains = opened.join(counted, key == F.col("key")).select("row", F.lit(0).cast("long"), F.lit(0.0), gain)
+        found = found.union(gains)
+    joined = found.groupBy("row").agg(F.sum("n_known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score"))
     plus = lambda name: (F.col(f"f.{name}") + F.coalesce(F.col(f"o.{name}"), F.lit(0)))
     return first.alias("d").join(joined.alias("o"), F.expr("d.row = o.row"), "left").select(
         "d.doc_id", "held_out", "f.n_tokens", plus("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),

@@ -110,3 +110,28 @@ def test_repeated_rows_and_case(spark):
     got = perplexity.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.coalesce("doc_id", F.lit(0)) < 3).collect()
     same = [(r.n_known, round(r.base_score, 9), round(r.score, 4)) for r in got if r.n_tokens == 4]
     assert len(got) == 7 and len(same) == 4 and len(set(same)) == 1
+
+
+def test_rare_pairs_count_as_frequent_ones(spark, monkeypatch):
+    """Each word has four followers; no pair is frequent enough for the tasks' own tables, or all are."""
+    random.seed(7)
+    names = [f"{a}{b}a" for a in "bcdfgh" for b in "eiouy"]
+    after = {name: [names[(i + step) % 30] for step in (1, 7, 12, 22)] for i, name in enumerate(names)}
+
+    def text(n):
+        found = [random.choice(names)]
+        while len(found) < n:
+            found.append(random.choice(after[found[-1]]))
+        return found
+
+    rows = [(i, " ".join(text(50))) for i in range(200)]
+    ordered = text(50)
+    rows += [(200, " ".join(ordered)), (201, " ".join(random.sample(ordered, 50)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = lambda: {r.doc_id: r.score for r in perplexity.score_texts(docs, F.col("doc_id") < 200).collect()}
+    full = score()
+    monkeypatch.setattr(perplexity, "FREQUENT", 0.018)
+    monkeypatch.setattr(perplexity, "FREQUENT_PAIR", 0.018)
+    rare = score()
+    assert rare[200] == pytest.approx(full[200], rel=0.1)
+    assert rare[200] > 0.6 * rare[201]
