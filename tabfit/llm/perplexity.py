@@ -442,8 +442,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         counted = pairs.where(F.col("n") < least).repartition(parts, "key").hint("shuffle_hash")
         weight = F.col("pair").bitwiseAND(F.lit((1 << WEIGHT_BITS) - 1)) / WEIGHT_STEPS - WEIGHT_LIMIT
         gain = F.log1p((F.col("n") - DISCOUNT) * F.exp(weight)) / log(10)
-        gains = opened.join(counted, key == F.col("key")).select("row", F.lit(0).cast("long"), F.lit(0.0), gain)
-        found = found.union(gains)
+        gains = opened.join(counted, key == F.col("key")).groupBy("row").agg(F.sum(gain).alias("gain"))
+        found = found.union(gains.select("row", F.lit(0).cast("long"), F.lit(0.0), "gain"))
     joined = found.groupBy("row").agg(F.sum("n_known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score"))
     plus = lambda name: (F.col(f"f.{name}") + F.coalesce(F.col(f"o.{name}"), F.lit(0)))
     return first.alias("d").join(joined.alias("o"), F.expr("d.row = o.row"), "left").select(
