@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.operators.bayes import class_sums
-from tabfit.operators.cluster import PARALLEL_FITS
 from tabfit.operators.stats import entry_moments
 
+#: Fits from different starts that run side by side.
+PARALLEL_FITS = 4
+
 
 def _flat(lists: pd.Series, dtype) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype), *lists]).astype(dtype)

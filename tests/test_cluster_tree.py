@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tabfit.operators import cluster
 from tabfit.operators.cluster import (
     best_run,
     cluster_costs,
@@ -114,6 +115,27 @@ def test_known_clusters_of_unit_variance_with_the_settings_of_the_job(spark):
     assert len({tuple(np.round(p["mean"], 3)) for p in parts}) == 5
 
 
+def test_mixture_fits_from_several_starts_share_their_passes(spark, monkeypatch):
+    pts = np.random.RandomState(1).normal(size=(60, 2)) * (1, 5) + (0, 100)
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(pts)], "line_id bigint, features array<double>")
+    passes, pass_over = [], cluster.mixture_sums
+    monkeypatch.setattr(cluster, "mixture_sums", lambda *given: passes.append(1) or pass_over(*given))
+    model = fit_gmm(df, 2, -np.inf, 3, starts=4)
+    assert len(passes) == 3
+    parts = gmm_components(spark, model).collect()
+    joint = np.array([np.log(p["weight"]) + log_density(pts, np.array(p["mean"]), np.array(p["covariance"])) for p in parts])
+    found = [r["probabilities"] for r in gmm_probabilities(model, df).orderBy("line_id").collect()]
+    assert np.allclose(found, np.exp(joint - np.logaddexp.reduce(joint)).T, atol=1e-9)
+
+
+def test_mixture_of_equal_or_no_points(spark):
+    for count in (0, 1, 4):
+        df = spark.createDataFrame([(i, [2.0, 0.0]) for i in range(count)], "line_id bigint, features array<double>")
+        model = fit_gmm(df, 2)
+        assert [r["mean"] for r in gmm_components(spark, model).collect()] == [[2.0, 0.0]] * (2 if count else 0)
+        assert all(sum(r["probabilities"]) == pytest.approx(1) for r in gmm_probabilities(model, df).collect())
+
+
 def test_tree_stump(spark):
     df = spark.createDataFrame([(i, float(l), [float(x)]) for i, (x, l) in enumerate([(1, 0), (2, 0), (3, 1), (4, 1)])], "line_id bigint, label double, features array<double>")
     model = fit_tree(df, "gini", 10, 32)
